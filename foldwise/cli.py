@@ -73,11 +73,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one analysis, store what it returns as the table `result`, and show the first rows."""
+    """Run one analysis and show its first rows. One that writes no tables itself is stored as `result`."""
     options = vars(_parser().parse_args(arguments))
+    analysis = options["analysis"]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
-    analysis = options["analysis"]
-    spark = SparkSession.builder.appName(f"foldwise {analysis.__name__}").config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName(f"foldwise {analysis.__name__}")
+    spark = builder.config("spark.ui.enabled", False).getOrCreate()
     accepted = {name: options[name] for name in inspect.signature(analysis).parameters if name in options}
-    Store(spark, options["output_dir"]).write("result", analysis(spark, **accepted)).show()
+    result = analysis(spark, **accepted)
+    if "output_dir" not in accepted:
+        result = Store(spark, options["output_dir"]).write("result", result)
+    result.show()

@@ -30,24 +30,24 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def finite_sql(name: str) -> str:
-    """The predicate that a number is present, in a form that reaches the Parquet scan."""
-    return f"({quoted(name)} > double('-inf') AND {quoted(name)} < double('inf'))"
-
-
 def present_sql(field: StructField) -> str:
     """The predicate that a value of any type is present. It is never null, so it can be negated."""
-    is_float = isinstance(field.dataType, DoubleType | FloatType)
-    return f"({quoted(field.name)} IS NOT NULL AND {finite_sql(field.name) if is_float else 'true'})"
+    value = quoted(field.name)
+    if isinstance(field.dataType, DoubleType | FloatType):
+        return f"({value} IS NOT NULL AND abs({value}) < double('inf'))"
+    return f"({value} IS NOT NULL)"
 
 
-def _finite_value_sql(name: str) -> str:
-    return f"if({finite_sql(name)}, double({quoted(name)}), NULL)"
+def finite_sql(name: str) -> str:
+    """`finite` as SQL text."""
+    # The remainder leaves finite values alone and turns infinities into NaN. Unlike a test and a branch it
+    # names the column once, which keeps generated code small when Catalyst inlines one use into another.
+    return f"nanvl({quoted(name)} % double('inf'), NULL)"
 
 
 def finite(name: str) -> Column:
     """A numeric column as a double, null where it is missing."""
-    return F.expr(_finite_value_sql(name))
+    return F.expr(finite_sql(name))
 
 
 def log10_of_positive(name: str) -> Column:
@@ -71,7 +71,7 @@ def linear_combination(
 ) -> Column:
     """`offset + sum(weight * (column - center))`; null if a column is missing or a figure is NaN."""
     terms = [
-        f"{number_sql(weight)} * ({_finite_value_sql(name)} - {number_sql(centers[name] if centers else 0)})"
+        f"{number_sql(weight)} * ({finite_sql(name)} - {number_sql(centers[name] if centers else 0)})"
         for name, weight in weights.items()
     ]
     return F.expr(f"nanvl({' + '.join([number_sql(offset), *terms])}, NULL)")

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A difference this small a share of what it was taken from is floating-point noise.
+NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -36,6 +39,16 @@ class Moments:
         shifted -= offset
         return cls(n, values[0] + offset, (shifted.T * weights) @ shifted)
 
+    @classmethod
+    def from_sums(cls, sums: np.ndarray, center: np.ndarray) -> Moments:
+        """From the summed products of a column of ones followed by the columns less `center`."""
+        n, totals, products = float(sums[0, 0]), sums[0, 1:], sums[1:, 1:]
+        if n == 0:
+            return cls.empty(len(center))
+        scatter = products - np.outer(totals, totals) / n
+        varies = np.diag(scatter) > NOISE * np.diag(products)
+        return cls(n, center + totals / n, scatter * np.outer(varies, varies))
+
     @classmethod
     def unpack(cls, packed: Sequence[float]) -> Moments:
         width = int(np.sqrt(len(packed) - 1))

@@ -10,13 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from foldwise.functions.moments import Moments
+from foldwise.functions.moments import NOISE, Moments
 
 # A column is a linear combination of earlier ones when they leave less than this share of its variance.
 COLLINEAR = 1e-11
-# A sum of squares this small a share of what it was subtracted from is floating-point noise.
-NOISE = 1e-13
-MAX_SWEEPS = 100_000
+MAX_STEPS_PER_PREDICTOR = 100
 
 
 def orthonormalize(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,33 +115,28 @@ def elastic_net(moments: Moments, penalty: float, mixture: float) -> np.ndarray:
     """Slopes on standardised predictors that minimise
     `RSS / 2n + penalty * (mixture * sum|b| + (1 - mixture) * sum(b^2) / 2)`.
 
-    Coordinate descent (Friedman, Hastie and Tibshirani, 2010) only has to find the signs. Given those,
-    one linear solve lands on the exact minimum.
+    An active-set search (Osborne, Presnell and Turlach, 2000): the predictor that most violates optimality
+    enters, and one whose slope would cross zero leaves. It ends at the exact minimum, with exact zeros.
     """
     gram, cross = _standardized(moments)
     lasso = penalty * mixture
-    curvature = gram + penalty * (1 - mixture) * np.eye(len(gram))
-    slopes = np.zeros(len(gram))
-    for _ in range(MAX_SWEEPS):
-        previous = slopes.copy()
-        for j in np.flatnonzero(np.diag(gram)):
-            pull = cross[j] - curvature[j] @ slopes + curvature[j, j] * slopes[j]
-            slopes[j] = (pull - min(max(pull, -lasso), lasso)) / curvature[j, j]
-        exact = _minimum_with_signs(curvature, cross, lasso, np.sign(slopes))
-        if exact is not None:
-            return exact
-        if np.abs(slopes - previous).max() <= NOISE * moments.sd[-1]:
+    curvature = gram + max(penalty * (1 - mixture), NOISE) * np.eye(len(gram))
+    slopes, signs = np.zeros(len(gram)), np.zeros(len(gram))
+    for _ in range(MAX_STEPS_PER_PREDICTOR * len(gram)):
+        active = signs != 0
+        target = np.zeros(len(gram))
+        target[active] = np.linalg.solve(curvature[np.ix_(active, active)], (cross - lasso * signs)[active])
+        crossing = np.flatnonzero(target * signs < 0)
+        if len(crossing):
+            shares = slopes[crossing] / (slopes - target)[crossing]
+            slopes += shares.min() * (target - slopes)
+            leaving = crossing[shares.argmin()]
+            slopes[leaving] = signs[leaving] = 0
+            continue
+        slopes = target
+        pull = np.where(active, 0, cross - curvature @ slopes)
+        entering = np.abs(pull).argmax()
+        if abs(pull[entering]) <= lasso + NOISE * (np.abs(cross).max() + np.abs(slopes).sum()):
             return slopes
+        signs[entering] = np.sign(pull[entering])
     raise ArithmeticError(f"The elastic net did not converge at penalty {penalty} and mixture {mixture}.")
-
-
-def _minimum_with_signs(
-    curvature: np.ndarray, cross: np.ndarray, lasso: float, signs: np.ndarray
-) -> np.ndarray | None:
-    """The solution with these signs if it meets the optimality conditions, else None."""
-    active = signs != 0
-    slopes = np.zeros(len(signs))
-    slopes[active] = np.linalg.lstsq(curvature[np.ix_(active, active)], (cross - lasso * signs)[active])[0]
-    signs_hold = lasso == 0 or (np.sign(slopes) == signs).all()
-    zeros_hold = (np.abs(cross - curvature @ slopes) <= lasso + NOISE * np.abs(cross).max(initial=0)).all()
-    return slopes if signs_hold and zeros_hold else None

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.aggregates import varies_sql
 from foldwise.functions.columns import column, linear_combination, quoted
-from foldwise.functions.moments import Moments
-from foldwise.functions.solvers import COLLINEAR, NOISE, determined_estimates, orthonormalize
+from foldwise.functions.equations import solve_by_row
+from foldwise.functions.moments import NOISE
+from foldwise.functions.solvers import COLLINEAR, determined_estimates, orthonormalize
 from foldwise.models.linear import INTERCEPT, LeastSquaresModel
-from foldwise.operators.aggregation import moments_by, moments_of
+from foldwise.operators.aggregation import moments_of, reweighted_moments
 from foldwise.operators.cleaning import drop_incomplete
-from foldwise.operators.resampling import bootstrap
-from foldwise.runtime import run_concurrently, small_table
+from foldwise.operators.resampling import with_bootstrap_weights
+from foldwise.runtime import small_table
 
 # A row whose leverage comes this close to 1 is alone in determining some coefficient.
 FULL_LEVERAGE = 1e-9
@@ -33,39 +34,29 @@ def least_squares_by_group(
     """
     names = [quoted(name) for name in (*predictors, outcome)]
     last = len(predictors)
-    pairs = list(combinations_with_replacement(range(last + 1), 2))
+    pairs = combinations_with_replacement(range(last + 1), 2)
     aggregates = [
         "count(*) AS n",
         f"{' AND '.join(map(varies_sql, predictors))} AS predictors_vary",
         f"{varies_sql(outcome)} AS outcome_varies",
         *(f"avg({name}) AS mean_{i}" for i, name in enumerate(names)),
-        *(f"covar_pop({names[i]}, {names[j]}) AS c0_{i}_{j}" for i, j in pairs),
+        *(f"covar_pop({names[i]}, {names[j]}) AS covariance_{i}_{j}" for i, j in pairs),
     ]
-    table = drop_incomplete(rows, [*predictors, outcome]).groupBy(*by).agg(*map(F.expr, aggregates))
+    groups = drop_incomplete(rows, [*predictors, outcome]).groupBy(*by).agg(*map(F.expr, aggregates))
+    solved = solve_by_row(groups, last, lambda i, j: f"covariance_{i}_{j}")
 
-    # Gaussian elimination: c<k>_<i>_<j> is the covariance left after regressing out the first k predictors.
-    for k in range(last):
-        left = (
-            f"c{k}_{i}_{j} - try_divide(c{k}_{k}_{i} * c{k}_{k}_{j}, c{k}_{k}_{k}) AS c{k + 1}_{i}_{j}"
-            for i, j in pairs
-            if i > k
-        )
-        table = table.selectExpr("*", *left)
-    for k in reversed(range(last)):
-        known = "".join(f" - c{k}_{k}_{j} * slope_{j}" for j in range(k + 1, last))
-        table = table.selectExpr("*", f"try_divide(c{k}_{k}_{last}{known}, c{k}_{k}_{k}) AS slope_{k}")
-
-    total, unexplained = f"c0_{last}_{last}", f"c{last}_{last}_{last}"
-    residual = f"if(outcome_varies AND {unexplained} > {NOISE} * {total}, {unexplained}, 0)"
+    total = f"covariance_{last}_{last}"
+    residual = f"if(outcome_varies AND unexplained > {NOISE} * {total}, unexplained, 0)"
     figures = {
-        "intercept": f"mean_{last}" + "".join(f" - mean_{k} * slope_{k}" for k in range(last)),
-        **{f"{name}_slope": f"slope_{k}" for k, name in enumerate(predictors)},
+        "intercept": f"mean_{last}" + "".join(f" - mean_{k} * solution_{k}" for k in range(last)),
+        **{f"{name}_slope": f"solution_{k}" for k, name in enumerate(predictors)},
         "r_squared": f"if(outcome_varies, 1 - try_divide({residual}, {total}), NULL)",
         "sigma": f"sqrt(try_divide({residual} * n, n - {last + 1}))",
     }
-    independent = (f"c{k}_{k}_{k} > {COLLINEAR} * c0_{k}_{k}" for k in range(last))
+    independent = (f"pivot_{k} > {COLLINEAR} * covariance_{k}_{k}" for k in range(last))
     defined = " AND ".join([f"n >= {min_rows}", "predictors_vary", *independent])
-    return table.select(*by, "n", *(F.expr(f"if({defined}, {sql}, NULL)").alias(n) for n, sql in figures.items()))
+    reported = (F.expr(f"if({defined}, {sql}, NULL)").alias(name) for name, sql in figures.items())
+    return solved.select(*by, "n", *reported)
 
 
 def leave_one_out_predictions(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> DataFrame:
@@ -91,15 +82,12 @@ def bootstrap_coefficients(
     """Each `term`'s `estimate` on every bootstrap resample `rep`, beside its `full_estimate` on all rows."""
     columns = [*predictors, outcome]
     complete = drop_incomplete(rows.select(key, *columns))
-    full, resampled = run_concurrently(
-        rows.sparkSession,
-        [
-            lambda: determined_estimates(moments_of(complete, columns)),
-            lambda: moments_by(bootstrap(complete, key, seed, times), columns, ["rep"], "weight"),
-        ],
-    )
-    estimates = []
-    for rep in range(1, times + 1):
-        refit = determined_estimates(resampled.get((rep,), Moments.empty(len(columns))))
-        estimates += [(rep, *row) for row in zip([INTERCEPT, *predictors], refit.tolist(), full.tolist())]
+    moments = moments_of(complete, columns)
+    full = determined_estimates(moments).tolist()
+    drawn = with_bootstrap_weights(complete, key, seed, times)
+    estimates = [
+        (rep, *figures)
+        for rep, resampled in enumerate(reweighted_moments(drawn, columns, "weights", times, moments.mean), start=1)
+        for figures in zip([INTERCEPT, *predictors], determined_estimates(resampled).tolist(), full)
+    ]
     return small_table(rows.sparkSession, estimates, "rep int, term string, estimate double, full_estimate double")

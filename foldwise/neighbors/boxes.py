@@ -14,7 +14,7 @@ import numpy as np
 from foldwise.functions.arrays import rows_by_code
 from foldwise.neighbors.distance import Queries
 
-SMALLEST_LEAF_LIMIT = 64
+SMALLEST_LEAF_LIMIT = 128
 
 
 class Box(NamedTuple):

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import lists_to_matrix, split_into_lists, to_vector
+from foldwise.functions.columns import constant
 from foldwise.neighbors.boxes import Box, BoxTree
 from foldwise.neighbors.distance import Metric, queries_by_formula
-from foldwise.runtime import materialize, small_table
+from foldwise.runtime import materialize
 
 # The cuts are learned from a sample of at most about the product of these two.
 MAX_CELLS = 2**15
@@ -90,7 +91,5 @@ def divide_into_cells(
     boxes = placed.groupBy("cell").agg(F.count("*"), limits("min"), limits("max"), F.bit_and("tags"))
     tree.enclose(Box(*box) for box in boxes.collect())
     cells = Cells(tree, part_rows)
-    layout = zip(range(len(cells.parts)), cells.first_part.tolist(), cells.parts.tolist())
-    lookup = small_table(candidates.sparkSession, layout, "cell int, first_part int, parts int")
-    part = F.expr("int(first_part + pmod(hash(key), parts)) AS part")
-    return placed.join(F.broadcast(lookup), "cell").select(*candidates.columns, part), cells
+    first, count = (constant(v.tolist(), "array<int>")[F.col("cell")] for v in (cells.first_part, cells.parts))
+    return placed.withColumn("part", first + F.pmod(F.hash("key"), count)).drop("cell"), cells

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from foldwise.functions.arrays import lists_to_matrix, split_into_lists, to_vector
-from foldwise.functions.columns import column, finite
+from foldwise.functions.columns import column, constant, finite, quoted
 from foldwise.neighbors.boxes import Block
 from foldwise.neighbors.cells import divide_into_cells
 from foldwise.neighbors.distance import Metric, queries_by_formula
-from foldwise.runtime import materialize, shuffle_width, small_table, task_slots
+from foldwise.runtime import materialize, shuffle_width, task_slots
 
 # The number of candidates that a cell aims at, and the most that one task may hold.
 CELL_ROWS = 50_000
@@ -58,14 +58,13 @@ class NeighborIndex:
         tags: Column | int = 0,
     ):
         self.columns, self.scales, self.k = list(columns), np.asarray(scales, dtype=float), k
-        candidates = rows.select(
-            column(key).alias("key"),
-            point_of(columns).alias("point"),
-            F.lit(value).alias("value"),
-            F.lit(tags).cast("bigint").alias("tags"),
+        axes = [f"x{position}" for position in range(len(columns))]
+        chosen = rows.select(column(key), F.lit(value), F.lit(tags).cast("bigint"), *map(finite, columns))
+        numbered = chosen.toDF("key", "value", "tags", *axes).withColumn(
+            "copy_no", F.row_number().over(Window.partitionBy(*axes, "tags").orderBy("key"))
         )
-        copy_no = F.row_number().over(Window.partitionBy("point", "tags").orderBy("key"))
-        kept = materialize(candidates.withColumn("copy_no", copy_no).filter(f"copy_no <= {k}").drop("copy_no"))
+        point = F.array(*axes).alias("point")
+        kept = materialize(numbered.filter(f"copy_no <= {k}").select("key", point, "value", "tags"))
         self.candidates, self.cells = kept.withColumn("part", F.lit(0)), None
         if (n := kept.count()) > CELL_ROWS:
             self.candidates, self.cells = divide_into_cells(kept, n, self.scales, CELL_ROWS, PART_ROWS)
@@ -75,25 +74,22 @@ class NeighborIndex:
     ) -> DataFrame:
         """Add `neighbors`: up to `k` structs of `distance`, `key` and `value`, nearest first.
 
-        `metric_number` picks each row's metric. A `slack` above 0 makes the search approximate: it skips
-        the boxes that could not bring the k-th neighbour nearer by the factor `1 + slack` (Arya and others,
-        1998).
+        `metric_number` picks each row's metric. A `slack` above 0 makes the search approximate: it skips the
+        boxes that could not bring the k-th neighbour nearer by the factor `1 + slack` (Arya and others, 1998).
         """
-        asked = queries.withColumns(
-            {"_point": point_of(self.columns), "_metric": F.lit(metric_number), "_radius": F.lit(math.inf)}
-        )
-        if self.cells is None:
-            found = self._meet_parts(asked.withColumn("_part", F.lit(0)), metrics, slack)
-        else:
-            found = self._search_cells(asked, metrics, slack)
-        return found.select(*map(column, queries.columns), "neighbors")
-
-    def _search_cells(self, asked: DataFrame, metrics: Sequence[Metric], slack: float) -> DataFrame:
-        home = self.cells.home_part("_point", "_metric", metrics)
-        homed = materialize(asked.withColumns({"_part": home, "_query": F.monotonically_increasing_id()}))
+        asked = queries.withColumns({"_point": point_of(self.columns), "_metric": F.lit(metric_number)})
+        home = F.lit(0) if self.cells is None else self.cells.home_part("_point", "_metric", metrics)
+        # The checkpoint pins the query numbers, which would otherwise change when a task is retried.
+        bookkeeping = {"_part": home, "_radius": F.lit(math.inf), "_query": F.monotonically_increasing_id()}
+        found = self._meet_parts(materialize(asked.withColumns(bookkeeping)), metrics, slack)
+        if self.cells is not None:
+            found = self._visit_other_parts(found, metrics, slack)
+        return found.select(*map(quoted, queries.columns), "neighbors")
+
+    def _visit_other_parts(self, found: DataFrame, metrics: Sequence[Metric], slack: float) -> DataFrame:
         radius = F.coalesce(F.get("neighbors", self.k - 1)["distance"], "_radius")
         reached = self.cells.parts_in_reach("_point", "_metric", metrics, F.col("_radius") / (1 + slack))
-        first = self._meet_parts(homed, metrics, slack).withColumn("_radius", radius)
+        first = found.withColumn("_radius", radius)
         first = materialize(first.withColumn("_others", F.array_remove(reached, F.col("_part"))))
 
         visits = first.select("_query", "_point", "_metric", "_radius", F.explode("_others").alias("_part"))
@@ -110,20 +106,19 @@ class NeighborIndex:
     def _meet_parts(self, asked: DataFrame, metrics: Sequence[Metric], slack: float) -> DataFrame:
         """Add the `neighbors` that each row has within `_radius` in its `_part`."""
         spark = asked.sparkSession
-        demand = dict(asked.groupBy("_part").count().collect())
-        fair_share = max(math.ceil(sum(demand.values()) / task_slots(spark)), SMALLEST_TILE)
-        tiles = [math.ceil(count / min(fair_share, TILE_NEIGHBORS / self.k)) for count in demand.values()]
-        layout = zip(demand, np.cumsum([0, *tiles]).tolist(), tiles)
-        lookup = F.broadcast(small_table(spark, layout, "_part int, _first int, _tiles int"))
+        demand = np.zeros(1 if self.cells is None else self.cells.parts.sum())
+        for part, count in asked.groupBy("_part").count().collect():
+            demand[part] = count
+        tiles = _tiles_per_part(demand, TILE_NEIGHBORS / self.k, task_slots(spark))
+        starts = constant(np.cumsum([0, *tiles]).tolist(), "array<int>")
+        bounds = {"_first": starts[F.col("_part")], "_end": starts[F.col("_part") + 1]}
 
         def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-            placed = rows.join(lookup, "_part").select(*map(column, rows.columns), tile.alias("_tile"))
-            return placed.repartitionById(max(1, min(sum(tiles), 4 * shuffle_width(spark))), "_tile")
+            placed = rows.withColumns(bounds).filter("_end > _first").withColumn("_tile", tile).drop(*bounds)
+            return placed.repartitionById(max(1, min(int(tiles.sum()), 4 * shuffle_width(spark))), "_tile")
 
-        one_tile = F.col("_first") + F.pmod(F.hash(*map(column, asked.columns)), "_tiles")
-        every_tile = F.expr("explode(sequence(_first, _first + _tiles - 1))")
-        left = tiled(asked, one_tile)
-        right = tiled(self.candidates.withColumnRenamed("part", "_part"), every_tile)
+        left = tiled(asked, F.expr("_first + pmod(hash(_query), _end - _first)"))
+        right = tiled(self.candidates.withColumnRenamed("part", "_part"), F.expr("explode(sequence(_first, _end - 1))"))
         carried = [StructField(name, right.schema[name].dataType) for name in ("key", "value")]
         neighbors = ArrayType(StructType([StructField("distance", DoubleType()), *carried]))
         scales, k = self.scales, self.k
@@ -137,6 +132,16 @@ class NeighborIndex:
         )
 
 
+def _tiles_per_part(demand: np.ndarray, largest: float, slots: int) -> np.ndarray:
+    """Enough tiles that none exceeds `largest` queries, and then more until the last wave of tasks is full."""
+    tiles = np.ceil(demand / largest).astype(int)
+    for _ in range(-tiles.sum() % slots):
+        loads = demand / np.maximum(tiles, 1)
+        if loads.max() >= 2 * SMALLEST_TILE:
+            tiles[loads.argmax()] += 1
+    return tiles
+
+
 def _search_tile(
     asked: pa.Table, candidates: pa.Table, metrics: Sequence[Metric], scales: np.ndarray, k: int, slack: float
 ) -> pa.Table:

@@ -11,12 +11,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from foldwise.functions.arrays import columns_to_matrix, rows_by_code, to_vector
+from foldwise.functions.arrays import columns_to_matrix, lists_to_matrix, rows_by_code, to_vector
 from foldwise.functions.columns import quoted
 from foldwise.functions.moments import Moments
 from foldwise.runtime import collect_bounded
@@ -93,20 +92,35 @@ def _pooled(parts: Iterable[tuple[tuple, Moments]], schema: pa.Schema) -> pa.Rec
     return pa.RecordBatch.from_pylist(records, schema)
 
 
-def sum_over_rows(
-    rows: DataFrame,
-    columns: Sequence[str | Column],
-    contribution: Callable[[np.ndarray], np.ndarray],
-    shape: tuple[int, ...],
+def sum_over_batches(
+    rows: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up `contribution(batch)`, an array of fixed shape, over all batches of rows."""
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotal = sum((contribution(columns_to_matrix(batch.columns)) for batch in batches), np.zeros(shape))
+        subtotal = sum(map(contribution, batches), np.zeros(shape))
         yield pa.record_batch({"position": np.arange(subtotal.size), "value": subtotal.ravel()})
 
-    subtotals = rows.select(*columns).mapInArrow(reduce_rows, "position bigint, value double")
-    positions, values = subtotals.groupBy("position").agg(F.sum("value")).toArrow().columns
+    subtotals = rows.mapInArrow(reduce_rows, "position bigint, value double")
+    positions, values = subtotals.groupBy("position").sum("value").toArrow().columns
     total = np.zeros(shape)
     total.flat[to_vector(positions)] = to_vector(values)
     return total
+
+
+def reweighted_moments(
+    rows: DataFrame, columns: Sequence[str], weights: str, count: int, center: np.ndarray
+) -> list[Moments]:
+    """The moments of complete rows under each of the `count` weightings in the array column `weights`.
+
+    All weightings come out of one matrix product per batch. `center` should be near the columns' means.
+    """
+    size = len(columns) + 1
+
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
+        values = np.insert(columns_to_matrix(batch.columns[:-1]) - center, 0, 1, axis=1)
+        weightings = lists_to_matrix(batch.columns[-1], count)
+        return np.stack([weightings @ (values * factor[:, None]) for factor in values.T], axis=1)
+
+    selected = rows.select(*map(quoted, columns), weights)
+    return [Moments.from_sums(sums, center) for sums in sum_over_batches(selected, contribution, (count, size, size))]

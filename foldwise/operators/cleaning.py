@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import column, finite, present_sql, quoted
+from foldwise.functions.columns import column, constant, finite, label_codes, present_sql, quoted
+from foldwise.runtime import collect_bounded
+
+# A column with more levels than this is a key or free text rather than a category.
+MAX_LEVELS = 10_000
 
 
 class RowKeyError(ValueError):
@@ -64,6 +68,22 @@ def columns_of_type(rows: DataFrame, *types: str) -> list[str]:
     return [name for name, data_type in rows.dtypes if data_type in types]
 
 
+def distinct_levels(rows: DataFrame, category: str) -> list:
+    """The values that a category takes, in ascending order; text goes by code points."""
+    seen = drop_incomplete(rows.select(column(category))).distinct()
+    return sorted(level for (level,) in collect_bounded(seen, MAX_LEVELS, f"levels of {category}"))
+
+
+def label_levels(rows: DataFrame, category: str, labels: Sequence[str]) -> DataFrame:
+    """Give the i-th smallest value of a column the i-th label, for codes that are not known beforehand."""
+    codes = distinct_levels(rows, category)
+    if len(codes) != len(labels):
+        raise ValueError(f"{category} has {len(codes)} levels, but {len(labels)} labels were given.")
+    listed = constant(codes, f"array<{rows.schema[category].dataType.simpleString()}>")
+    numbered = rows.withColumn(category, F.array_position(listed, column(category)).cast("int"))
+    return numbered.withColumn(category, label_codes(category, labels))
+
+
 def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric columns as `variable` and `value`, with missing values as null."""
     present = missing_to_null(rows, columns)

@@ -75,7 +75,16 @@ def top_n_per_group(rows: DataFrame, key: str, by: Sequence[str], score: str, n:
 
 
 def head_rows(rows: DataFrame, key: str, n: int = 6, skip: int = 0) -> DataFrame:
-    """`n` rows in key order, after the first `skip`, numbered by `row_no`."""
-    first = rows.orderBy(key).limit(skip + n)
-    numbered = first.select(F.row_number().over(Window.orderBy(key)).alias("row_no"), "*")
-    return numbered.filter(F.col("row_no") > skip)
+    """`n` distinct rows in key order, after the first `skip`, numbered by `row_no`.
+
+    The lowest keys of a few hash buckets are distinct, so they bound the last key needed. That bound reaches
+    the scan, and only the rows below it are compared for copies.
+    """
+    wanted = skip + n
+    lowest = rows.groupBy(F.pmod(F.hash(key), F.lit(16 * wanted))).agg(F.min(key).alias(key)).dropna()
+    bound = lowest.orderBy(key).offset(wanted - 1).first()
+    candidates = rows.filter(F.isnotnull(key) if bound is None else F.col(key) <= bound[key])
+    first = candidates.distinct().orderBy(key).limit(wanted)
+    in_order = F.sort_array(F.collect_list(F.struct(key, F.struct("*").alias("_row"))))
+    numbered = first.select(F.posexplode(in_order)).filter(F.col("pos") >= skip)
+    return numbered.selectExpr("pos + 1 AS row_no", "col._row.*")

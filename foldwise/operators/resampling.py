@@ -54,14 +54,17 @@ def with_seeded_rank(rows: DataFrame, key: str, seed: int, reps: Sequence[int])
     """
     wanted = math.ceil(math.log(8 * shuffle_width(rows.sparkSession), 16))
     digits = max(1, min(wanted, math.floor(math.log(MAX_RANK_BUCKETS / len(reps), 16))))
+    digest = seeded_digest(key, seed, F.col("rep"))
     repeated = rows.select("*", F.explode(constant(list(reps), "array<int>")).alias("rep"))
-    ordered = repeated.withColumn("_digest", seeded_digest(key, seed, F.col("rep")))
-    bucketed = ordered.withColumn("_bucket", F.substring("_digest", 1, digits))
-    earlier = F.sum("count").over(Window.partitionBy("rep").orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy("rep", "_bucket").count().select("rep", "_bucket", earlier.alias("_earlier"))
-    place = F.row_number().over(Window.partitionBy("rep", "_bucket").orderBy("_digest", key))
-    placed = bucketed.withColumn("_place", place).join(F.broadcast(offsets), ["rep", "_bucket"], "left")
-    return placed.select(*rows.columns, "rep", (F.col("_earlier") + F.col("_place")).alias("rank"))
+    bucketed = repeated.withColumn("_bucket", F.substring(digest, 1, digits))
+    offsets = bucketed.groupBy("_bucket", "rep").count().selectExpr(
+        "_bucket", "rep", "sum(count) OVER (PARTITION BY rep ORDER BY _bucket) - count AS _earlier"
+    )
+    # The digest is computed anew after the shuffle, where it would outweigh the rest of the row.
+    place = F.row_number().over(Window.partitionBy("_bucket", "rep").orderBy(digest, key))
+    placed = bucketed.repartition(shuffle_width(rows.sparkSession), "_bucket", "rep").withColumn("_place", place)
+    ranked = placed.join(F.broadcast(offsets), ["_bucket", "rep"], "left")
+    return ranked.select(*rows.columns, "rep", F.expr("_earlier + _place AS rank"))
 
 
 def vfold_cv(rows: DataFrame, key: str, seed: int, folds: int = 10, repeats: int = 1) -> Resamples:
@@ -92,7 +95,14 @@ def leave_one_out(rows: DataFrame, key: str, seed: int) -> Resamples:
 
 
 def bootstrap(rows: DataFrame, key: str, seed: int, times: int) -> DataFrame:
-    """Every row once per resample, with `rep` and `weight`: how often it fell among exactly n draws.
+    """Every row once per resample, with `rep` and `weight`: how often it fell among exactly n draws."""
+    drawn = with_bootstrap_weights(rows, key, seed, times)
+    long = drawn.select(*rows.columns, F.posexplode("weights").alias("rep", "weight"))
+    return long.withColumn("rep", F.col("rep") + 1)
+
+
+def with_bootstrap_weights(rows: DataFrame, key: str, seed: int, times: int) -> DataFrame:
+    """Add `weights`, the array of a row's weights in all the resamples.
 
     Only the n rows are shuffled, never the draws. Each block of rows works out its share of a resample's
     draws from the seed alone, and then spreads that share over its own rows.
@@ -104,13 +114,12 @@ def bootstrap(rows: DataFrame, key: str, seed: int, times: int) -> DataFrame:
 
     def draw(block: pa.Table) -> pa.Table:
         weights = block_weights(n, block["_block"][0].as_py(), seed, times)
-        return block.sort_by("rank").append_column("_weights", matrix_to_lists(weights))
+        return block.sort_by("rank").append_column("weights", matrix_to_lists(weights))
 
-    schema = StructType([*blocked.schema, StructField("_weights", ArrayType(IntegerType()))])
+    schema = StructType([*blocked.schema, StructField("weights", ArrayType(IntegerType()))])
     tasks = min(blocks, shuffle_width(rows.sparkSession))
     drawn = blocked.repartitionById(tasks, "_block").groupBy("_block").applyInArrow(draw, schema)
-    long = drawn.select(*rows.columns, F.posexplode("_weights").alias("rep", "weight"))
-    return long.withColumn("rep", F.col("rep") + 1)
+    return drawn.select(*rows.columns, "weights")
 
 
 def block_weights(n: int, block: int, seed: int, times: int) -> np.ndarray:

@@ -32,8 +32,7 @@ def publish_wage_table(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def head_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview the wage table repeatably: its first six records in key order."""
-    columns = ["year", "age", "education", "wage"]
-    records = wage_records(load_table(spark, input_dir, "wages"), required=(), also=columns)
+    records = load_table(spark, input_dir, "wages").select("record_id", "year", "age", "education", "wage")
     return nan_to_null(ordering.head_rows(records, "record_id"))
 
 

@@ -50,13 +50,17 @@ def delivered_schema(schema: StructType) -> StructType:
     return StructType([*map(StructField, DELIVERY_ORDER, types), *schema])
 
 
+def _decoded_schema(schema: StructType) -> StructType:
+    return delivered_schema(schema).add("reason", StringType())
+
+
 def decode_files(deliveries: DataFrame, read_file: FileReader, schema: StructType) -> DataFrame:
     """Read every file against `schema`, matching columns by name whatever their case and order.
 
     The result holds the files' rows, and for each file a receipt: a row without `row_no` whose `reason`
     says why the file could not be read, if so. An unreadable file gives nothing but its receipt.
     """
-    decoded = delivered_schema(schema).add("reason", StringType())
+    decoded = _decoded_schema(schema)
     arrow_schema, declared = to_arrow_schema(decoded), to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,14 +120,10 @@ def ingest_files(deliveries: DataFrame, read_file: FileReader, schema: StructTyp
 
     Rows and receipts share one commit, so a stop never leaves rows whose file still counts as unread.
     """
-    table = store.table("decoded")
-    if table.newest() is not None:
-        receipts = table.read_all().filter("kind = 'receipt'").select("file_id")
-        deliveries = deliveries.join(receipts, "file_id", "left_anti")
-    decoded = decode_files(deliveries, read_file, schema)
-    if not deliveries.isEmpty():
-        kind = F.when(F.isnull("row_no"), "receipt").otherwise("row")
-        table.write(decoded.withColumn("kind", kind), "batch", partition_by=["kind"])
-    rows, quarantine = accept_rows(table.read_all().drop("kind") if table.newest() else decoded)
+    table = store.table("decoded", _decoded_schema(schema))
+    unread = deliveries.join(table.read_all().filter("row_no IS NULL"), "file_id", "left_anti")
+    if not unread.isEmpty():
+        table.write(decode_files(unread, read_file, schema), "batch")
+    rows, quarantine = accept_rows(table.read_all())
     store.write("quarantine", quarantine.select("file_id", "reason"))
     return rows.select("file_id", "row_no", *schema.names)

@@ -109,9 +109,9 @@ def load_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def table_fingerprint(spark: SparkSession, input_dir: str, name: str) -> str:
     """Text that changes whenever a file of the table is added, removed or rewritten."""
-    identity = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
-    listing = load_table(spark, input_dir, name).selectExpr(identity).distinct()
-    return listing.selectExpr("hex(coalesce(bit_xor(file), 0))").first()[0]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load(table_path(spark, input_dir, name))
+    return listing.selectExpr("hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 def stream_table(

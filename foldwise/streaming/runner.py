@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldwise.functions.arrays import to_vector
 from foldwise.sources.store import Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,6 +30,20 @@ def _state_off_heap(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
+def once_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+    """The first arrival of each id. A copy can come any time later, so no watermark may expire the ids seen.
+
+    Streaming deduplication has no map-side step of its own. Each task therefore thins out its copies first,
+    so that a storm of them does not all travel to one partition.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(to_vector(batch[id_column]), return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([id_column])
+
+
 def catch_up(writer: DataStreamWriter, store: Store) -> None:
     """Process all input that has arrived since the store's checkpoint, then return."""
     with _state_off_heap(store.spark):

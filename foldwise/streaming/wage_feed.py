@@ -16,16 +16,15 @@ from foldwise.runtime import materialize
 from foldwise.sources.keyed_table import KeyedTable
 from foldwise.sources.store import Store
 from foldwise.sources.tables import load_table, stream_table
-from foldwise.streaming.runner import catch_up, maintain_summary
+from foldwise.streaming.runner import catch_up, maintain_summary, once_per_id
 from foldwise.streaming.running_fit import RunningFit
 
 SENT_DATE = "date(coalesce(sent_at, received_at)) AS sent_date"
 
 
 def _messages(spark: SparkSession, input_dir: str, files_per_batch: int | None, *columns: str) -> DataFrame:
-    """Each message once. A copy can come any time later, so no watermark may expire the ids seen."""
     feed = stream_table(spark, input_dir, "wage_feed", files_per_batch)
-    return feed.selectExpr("message_id", *columns).dropDuplicates(["message_id"])
+    return once_per_id(feed.selectExpr("message_id", *columns), "message_id")
 
 
 def _frozen_model(store: Store, input_dir: str, workflow: Pipeline) -> PipelineModel:
