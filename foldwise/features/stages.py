@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from foldwise.functions.columns import column
+from foldwise.functions.columns import column, quoted
 from foldwise.runtime import small_table
 
 
@@ -50,7 +50,7 @@ class Roles(FittedStage):
     ids: Sequence[str] = ()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        others = [column(name) for name in dataset.columns if name not in self.predictors]
+        others = [quoted(name) for name in dataset.columns if name not in self.predictors]
         return dataset.select(*others, *(_marked(column(name), name, name) for name in self.predictors))
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -81,16 +81,15 @@ def chosen_predictors(rows: DataFrame, columns: Sequence[str] | None, numeric: b
 
 def replace_predictors(rows: DataFrame, retired: Sequence[str], made: Mapping[str, Column]) -> DataFrame:
     """Append new predictors. The columns that they replace stay in the table, but lose their role."""
-    kept = [column(n).alias(n, metadata={"role": "input"}) if n in retired else column(n) for n in rows.columns]
+    kept = [column(n).alias(n, metadata={"role": "input"}) if n in retired else quoted(n) for n in rows.columns]
     source = predictor_sources(rows).get(retired[0], retired[0]) if len(retired) == 1 else None
     return rows.select(*kept, *(_marked(values, name, source or name) for name, values in made.items()))
 
 
 def replace_values(rows: DataFrame, changed: Mapping[str, Column]) -> DataFrame:
     """Change columns in place, keeping their roles."""
-    return rows.select(
-        *(changed[f.name].alias(f.name, metadata=f.metadata) if f.name in changed else column(f.name) for f in rows.schema)
-    )
+    renewed = {name: values.alias(name, metadata=rows.schema[name].metadata) for name, values in changed.items()}
+    return rows.select(*(renewed.get(name, quoted(name)) for name in rows.columns))
 
 
 def list_steps(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldwise.features.stages import FittedStage, Stage, chosen_predictors
 from foldwise.functions.columns import column, constant, linear_combination
@@ -212,7 +211,6 @@ class ElasticNet(Stage):
             standardized = elastic_net(moments, penalty, mixture) if moments.n else means * math.nan
             slopes = standardized * moments.inverse_sd[:-1]
             estimates = [center - float(means @ slopes), *slopes.tolist()]
-            models.append(
-                ElasticNetModel(self.outcome, predictors, {}, means.tolist(), estimates, [center, *standardized.tolist()])
-            )
+            penalized = [center, *standardized.tolist()]
+            models.append(ElasticNetModel(self.outcome, predictors, {}, means.tolist(), estimates, penalized))
         return models

@@ -100,9 +100,11 @@ def _best_cut(points: np.ndarray, scales: np.ndarray) -> tuple[int, float] | Non
     spread = np.nan_to_num((points - points[0]).std(axis=0) * scales)
     if not spread.any():
         return None
-    values = np.sort(points[:, spread.argmax()])
+    # Standardised columns are equally wide but for noise, which must not decide between them.
+    axis = int(np.argmax(spread >= spread.max() * (1 - 1e-9)))
+    values = np.sort(points[:, axis])
     below_top = values[np.searchsorted(values, values[-1]) - 1]
-    return int(spread.argmax()), min(values[(len(values) - 1) // 2], below_top)
+    return axis, min(values[(len(values) - 1) // 2], below_top)
 
 
 class Block:

@@ -24,7 +24,7 @@ from foldwise.functions.columns import column, constant, finite, quoted
 from foldwise.neighbors.boxes import Block
 from foldwise.neighbors.cells import divide_into_cells
 from foldwise.neighbors.distance import Metric, queries_by_formula
-from foldwise.runtime import materialize, shuffle_width, task_slots
+from foldwise.runtime import materialize, partitions_for, task_slots
 
 # The number of candidates that a cell aims at, and the most that one task may hold.
 CELL_ROWS = 50_000
@@ -115,7 +115,7 @@ class NeighborIndex:
 
         def tiled(rows: DataFrame, tile: Column) -> DataFrame:
             placed = rows.withColumns(bounds).filter("_end > _first").withColumn("_tile", tile).drop(*bounds)
-            return placed.repartitionById(max(1, min(int(tiles.sum()), 4 * shuffle_width(spark))), "_tile")
+            return placed.repartitionById(partitions_for(spark, int(tiles.sum())), "_tile")
 
         left = tiled(asked, F.expr("_first + pmod(hash(_query), _end - _first)"))
         right = tiled(self.candidates.withColumnRenamed("part", "_part"), F.expr("explode(sequence(_first, _end - 1))"))

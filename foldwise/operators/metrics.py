@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ CONFUSION_METRICS = {
     "recall": "sens",
     "f_meas": "try_divide(2 * ppv * sens, ppv + sens)",
 }
+RSQ_PART_SCHEMA = (
+    "n double, y double, p double, yy double, pp double, yp double, "
+    "y_min double, y_max double, p_min double, p_max double"
+)
 
 
 def _with_pair(rows: DataFrame, truth: str, estimate: str, counted: Column) -> DataFrame:
@@ -63,6 +68,12 @@ def holdout_report(scored_split: DataFrame, truth: str, estimate: str = "pred")
     return _with_pair(scored_split, truth, estimate, ~F.col("is_train")).agg(*part_sizes(), *_errors())
 
 
+def rsq_part(y: np.ndarray, p: np.ndarray) -> dict[str, float | np.ndarray]:
+    """The summary for `pooled_rsq` of some truths and, in each row of `p`, one model's estimates of them."""
+    sums = dict(n=float(len(y)), y=y.sum(), p=p.sum(axis=1), yy=y @ y, pp=(p * p).sum(axis=1), yp=p @ y)
+    return sums | dict(y_min=y.min(), y_max=y.max(), p_min=p.min(axis=1), p_max=p.max(axis=1))
+
+
 def pooled_rsq(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """`rsq` of each group, from summaries of its parts rather than from its rows.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.runtime import materialize, shuffle_width
+from foldwise.runtime import materialize, salt, task_slots
 
 SLICE = "_slice"
 
@@ -24,6 +24,7 @@ def running_totals(
     """
     # Range boundaries come from a sample, so fix them before reading the ranges twice.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranges = sliced.rdd.getNumPartitions()
     sliced = sliced.withColumn("_group", F.struct(F.lit(0), *by))
 
     subtotals = sliced.groupBy("_group", SLICE).agg(*(F.sum(name).alias(name) for name in counts))
@@ -43,7 +44,9 @@ def running_totals(
         before = F.sum(name).over(local) - F.col(name) + F.coalesce(f"_{name}_earlier", F.lit(0))
         total = F.coalesce(f"_{name}_all", F.sum(name).over(_whole(local)))
         added += [before.alias(f"{name}_before"), total.alias(f"{name}_total")]
-    return sliced.join(F.broadcast(spanning), ["_group", SLICE], "left").select(*rows.columns, SLICE, *added)
+    # One range per task; hashing the ranges would now and then pile up several.
+    evenly = sliced.repartitionById(max(ranges, task_slots(rows.sparkSession)), SLICE)
+    return evenly.join(F.broadcast(spanning), ["_group", SLICE], "left").select(*rows.columns, SLICE, *added)
 
 
 def _whole(window):
@@ -63,8 +66,7 @@ def top_n_per_group(rows: DataFrame, key: str, by: Sequence[str], score: str, n:
     Ranks are worked out on counts per score and then joined back under a salt, so neither a huge group
     nor a huge tie lands in one task.
     """
-    salt = F.pmod(F.xxhash64(key), F.lit(shuffle_width(rows.sparkSession)))
-    salted = rows.filter(F.isnotnull(score)).withColumns({"_group": F.struct(*by), "_salt": salt})
+    salted = rows.filter(F.isnotnull(score)).withColumns({"_group": F.struct(*by), "_salt": salt(rows, key)})
     best_first = Window.partitionBy("_group").orderBy(F.desc(score))
     counts = salted.groupBy("_group", score, "_salt").agg(F.count("*").alias("_rows"))
     leaders = counts.withColumn("_place", F.dense_rank().over(best_first)).filter(F.col("_place") <= n)

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from foldwise.functions.arrays import matrix_to_lists
 from foldwise.functions.columns import constant
 from foldwise.operators.splits import repeated_splits, seeded_digest
-from foldwise.runtime import shuffle_width
+from foldwise.runtime import partitions_for, shuffle_width
 
 # The most buckets whose offsets are broadcast, over all repetitions.
 MAX_RANK_BUCKETS = 2**21
@@ -62,7 +62,7 @@ def with_seeded_rank(rows: DataFrame, key: str, seed: int, reps: Sequence[int])
     )
     # The digest is computed anew after the shuffle, where it would outweigh the rest of the row.
     place = F.row_number().over(Window.partitionBy("_bucket", "rep").orderBy(digest, key))
-    placed = bucketed.repartition(shuffle_width(rows.sparkSession), "_bucket", "rep").withColumn("_place", place)
+    placed = bucketed.repartition("_bucket", "rep").withColumn("_place", place)
     ranked = placed.join(F.broadcast(offsets), ["_bucket", "rep"], "left")
     return ranked.select(*rows.columns, "rep", F.expr("_earlier + _place AS rank"))
 
@@ -108,7 +108,6 @@ def with_bootstrap_weights(rows: DataFrame, key: str, seed: int, times: int) ->
     draws from the seed alone, and then spreads that share over its own rows.
     """
     n = rows.count()
-    blocks = max(1, math.ceil(n / BOOTSTRAP_BLOCK_ROWS))
     ranked = with_seeded_rank(rows, key, seed, [0]).drop("rep")
     blocked = ranked.withColumn("_block", F.expr(f"int((rank - 1) div {BOOTSTRAP_BLOCK_ROWS})"))
 
@@ -117,7 +116,7 @@ def with_bootstrap_weights(rows: DataFrame, key: str, seed: int, times: int) ->
         return block.sort_by("rank").append_column("weights", matrix_to_lists(weights))
 
     schema = StructType([*blocked.schema, StructField("weights", ArrayType(IntegerType()))])
-    tasks = min(blocks, shuffle_width(rows.sparkSession))
+    tasks = partitions_for(rows.sparkSession, math.ceil(n / BOOTSTRAP_BLOCK_ROWS))
     drawn = blocked.repartitionById(tasks, "_block").groupBy("_block").applyInArrow(draw, schema)
     return drawn.select(*rows.columns, "weights")
 

@@ -34,6 +34,9 @@ GOVERNANCE_INDICATORS = ("pop21", "literacy", "hdi21", "logpcgdp", "gdpgrowth",
 WAGE_PREDICTORS = ("education", "age", "year")
 WAGE_MODEL_COLUMNS = (*WAGE_PREDICTORS, "wage")
 
+RESAMPLING_SEED = 1923
+BOOTSTRAPS = 100
+
 
 def load_areas(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """A table of areas, after making sure that `area_id` is never missing or repeated."""

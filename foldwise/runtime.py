@@ -15,7 +15,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +68,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partitions_for(spark: SparkSession, pieces: int) -> int:
+    """How many partitions to deal numbered pieces of work into: one each, within what suits the cluster."""
+    return max(task_slots(spark), min(pieces, 4 * shuffle_width(spark)))
+
+
+def salt(rows: DataFrame, key: str) -> Column:
+    """A number derived from the row key that spreads any one group over all shuffle partitions."""
+    return F.pmod(F.xxhash64(key), F.lit(4 * shuffle_width(rows.sparkSession)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a compact scan or checkpoint before costly work on each row."""
     slots = task_slots(rows.sparkSession)

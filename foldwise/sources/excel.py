@@ -14,7 +14,7 @@ from xml.etree.ElementTree import Element
 def read_workbook(content: bytes) -> tuple[Sequence[int], dict[str, list]]:
     """The sheet row numbers and each column's values, under the headers of row 1.
 
-    Numbers are floats and text is str. Blank, omitted and error cells are None; blank rows are left out.
+    Blank, omitted and error cells are None; blank rows are left out.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         rows = dict(_first_sheet_rows(archive))
@@ -71,7 +71,8 @@ def _filled_cells(row: Element, shared: Sequence[str]) -> Iterator[tuple[int, ob
 
 def _value(kind: str, text: str, shared: Sequence[str]) -> object:
     if kind == "n":
-        return int(text) if text.isdecimal() else float(text)
+        # Long ids would lose digits as floats.
+        return int(text) if text.isdecimal() and len(text) <= 19 else float(text)
     if kind == "s":
         return shared[int(text)]
     return text if kind in ("str", "d") else None

@@ -10,7 +10,7 @@ from foldwise.functions.columns import finite
 from foldwise.models.logistic import LogisticRegression
 from foldwise.operators.metrics import roc_auc
 from foldwise.operators.resampling import Resamples
-from foldwise.runtime import materialize, shuffle_width, small_table
+from foldwise.runtime import materialize, small_table, spread
 
 
 def cross_validate_logistic(resamples: Resamples, estimator: LogisticRegression) -> DataFrame:
@@ -19,10 +19,10 @@ def cross_validate_logistic(resamples: Resamples, estimator: LogisticRegression)
     The first level is the positive one. `roc_auc` is null where the resample has no fit.
     """
     spark = resamples.rows.sparkSession
-    rows = materialize(resamples.membership.repartition(shuffle_width(spark), resamples.key))
+    rows = materialize(resamples.membership)
     groups = [(rep, fold) for rep in range(1, resamples.repeats + 1) for fold in range(resamples.folds + 1)]
     fits_on = np.array([[r == rep and f != fold for r, f in groups] for rep, fold in resamples.ids])
-    models = estimator.fit_many(rows, F.expr(f"(rep - 1) * {resamples.folds + 1} + fold"), fits_on)
+    models = estimator.fit_many(spread(rows), F.expr(f"(rep - 1) * {resamples.folds + 1} + fold"), fits_on)
 
     fits = small_table(
         spark,

@@ -107,7 +107,8 @@ def test_odd_stata_values_and_reruns(spark, tmp_path):
         dict(row_no=3, happiness=7, country="x", generosity=-1),
     ]
     inputs, output = Tables(spark, tmp_path / "in"), tmp_path / "out"
-    for turn, (arrived, readable) in enumerate([(deliveries[:4], [0, 1]), (deliveries[4:], [0, 1, 6]), ([], [0, 1, 6])]):
+    runs = [(deliveries[:4], [0, 1]), (deliveries[4:], [0, 1, 6]), ([], [0, 1, 6])]
+    for turn, (arrived, readable) in enumerate(runs):
         write_table(inputs.folder / f"wellbeing_files.parquet/{turn}.parquet", "wellbeing_files", arrived)
         expected = expected_rows("wellbeing", *(row | dict(file_id=i) for i in readable for row in values))
         assert_same(inputs.run(ingest.ingest_stata_files, output), expected, rtol=0, atol=0)
@@ -129,7 +130,8 @@ def test_odd_workbook_cells(spark, tmp_path, inline):
     }
     content = workbook(sheet, inline)
     files = [content, workbook({1: ["AREA_ID"]}), content[:-30], ERROR_PAGE]
-    write_table(tmp_path / "governance_files.parquet", "governance_files", [delivery(i, 0, c) for i, c in enumerate(files)])
+    deliveries = [delivery(file_id, 0, file) for file_id, file in enumerate(files)]
+    write_table(tmp_path / "governance_files.parquet", "governance_files", deliveries)
     expected = expected_rows(
         "governance",
         dict(row_no=2, gini=30.5, area_id=9007199254740993, country=" A&b ", regime="Mixed Rule"),

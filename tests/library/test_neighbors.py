@@ -11,7 +11,10 @@ from foldwise.models.knn import KnnClassifier, KnnRegressor, neighbor_graph
 from foldwise.neighbors import search
 from foldwise.neighbors.boxes import Block
 from foldwise.neighbors.distance import Metric, queries_by_formula
+from foldwise.operators.resampling import vfold_cv
 from foldwise.plans import democracy_knn, democracy_logistic
+from foldwise.sources.store import Store
+from foldwise.tuning.knn import KnnGrid, tune_knn_regressor
 from tests.support.tables import assert_same
 
 
@@ -87,3 +90,9 @@ def test_an_even_vote_goes_to_the_first_level(spark):
     train = spark.range(4).selectExpr("id", "id AS x", "if(id < 2, 'a', 'b') AS class")
     model = KnnClassifier("class", ["b", "a"], "id", ["x"], neighbors=2, weight_func="rectangular").fit(train)
     assert model.transform(spark.sql("SELECT 1.4D AS x")).first().pred_class == "b"
+
+
+def test_tuning_scores_the_small_settings_when_rows_are_too_few_for_the_large(spark, tmp_path):
+    folds = vfold_cv(spark.range(12).selectExpr("id", "sqrt(id) AS x", "id AS y"), "id", seed=1, folds=2)
+    scores = tune_knn_regressor(folds, "y", ["x"], KnnGrid([5, 6], powers=[2]), Store(spark, tmp_path).table("s"))
+    assert [row.neighbors for row in scores.dropna().collect()] == [5, 5]

@@ -208,7 +208,8 @@ def workbook(rows: Mapping[int, Sequence], inline: bool = False) -> bytes:
 
 
 def delivery(file_id: int, hour: int, content: bytes) -> dict:
-    return dict(file_id=file_id, file_name=f"file{file_id}", delivered_at=START + timedelta(hours=hour), content=content)
+    delivered_at = START + timedelta(hours=hour)
+    return dict(file_id=file_id, file_name=f"file{file_id}", delivered_at=delivered_at, content=content)
 
 
 def wellbeing_files(random) -> list[dict]:
