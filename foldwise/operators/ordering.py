@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.runtime import materialize, salt, task_slots
+from foldwise.runtime import materialize, partitions_for, salt, small_table
 
 SLICE = "_slice"
 
@@ -26,31 +27,34 @@ def running_totals(
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
     ranges = sliced.rdd.getNumPartitions()
     sliced = sliced.withColumn("_group", F.struct(F.lit(0), *by))
-
-    subtotals = sliced.groupBy("_group", SLICE).agg(*(F.sum(name).alias(name) for name in counts))
-    group = Window.partitionBy("_group").orderBy(SLICE)
-    # Only the first and last group of a range can reach into another: at most two rows per range.
-    spanning = subtotals.select(
-        "_group",
-        SLICE,
-        F.count("*").over(_whole(group)).alias("_slices"),
-        *((F.sum(name).over(group) - F.col(name)).alias(f"_{name}_earlier") for name in counts),
-        *(F.sum(name).over(_whole(group)).alias(f"_{name}_all") for name in counts),
-    ).filter("_slices > 1")
+    stitches = _stitches(sliced if ranges > 1 else sliced.limit(0), counts)
 
     local = Window.partitionBy(*by, SLICE).orderBy(*order)
+    earlier = local.rowsBetween(Window.unboundedPreceding, -1)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = []
-    for name in counts:
-        before = F.sum(name).over(local) - F.col(name) + F.coalesce(f"_{name}_earlier", F.lit(0))
-        total = F.coalesce(f"_{name}_all", F.sum(name).over(_whole(local)))
+    for number, name in enumerate(counts):
+        before = F.coalesce(F.sum(name).over(earlier), F.lit(0)) + F.expr(f"nvl(_earlier[{number}], 0)")
+        total = F.coalesce(F.expr(f"_total[{number}]"), F.sum(name).over(whole))
         added += [before.alias(f"{name}_before"), total.alias(f"{name}_total")]
     # One range per task; hashing the ranges would now and then pile up several.
-    evenly = sliced.repartitionById(max(ranges, task_slots(rows.sparkSession)), SLICE)
-    return evenly.join(F.broadcast(spanning), ["_group", SLICE], "left").select(*rows.columns, SLICE, *added)
+    evenly = sliced.repartitionById(partitions_for(rows.sparkSession, ranges), SLICE)
+    return evenly.join(F.broadcast(stitches), ["_group", SLICE], "left").select(*rows.columns, SLICE, *added)
+
 
+def _stitches(sliced: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """For each range of a group that spans several: the group's counts in `_earlier` ranges, and in `_total`.
 
-def _whole(window):
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    Only the first and last group of a range can reach into another, so there are at most two rows per range.
+    """
+    subtotals = sliced.groupBy("_group", SLICE).agg(F.array(*map(F.sum, counts)).alias("sums"))
+    groups = subtotals.groupBy("_group").agg(F.sort_array(F.collect_list(F.struct(SLICE, "sums"))).alias("parts"))
+    stitches = []
+    for group in groups.filter("size(parts) > 1").toArrow().to_pylist():
+        *earlier, total = np.cumsum([[0] * len(counts), *(part["sums"] for part in group["parts"])], axis=0)
+        stitches += [(group["_group"], part[SLICE], sums, total) for part, sums in zip(group["parts"], earlier)]
+    schema = subtotals.selectExpr("_group", SLICE, "sums AS _earlier", "sums AS _total").schema
+    return small_table(sliced.sparkSession, stitches, schema)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

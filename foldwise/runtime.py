@@ -75,7 +75,7 @@ def partitions_for(spark: SparkSession, pieces: int) -> int:
 
 def salt(rows: DataFrame, key: str) -> Column:
     """A number derived from the row key that spreads any one group over all shuffle partitions."""
-    return F.pmod(F.xxhash64(key), F.lit(4 * shuffle_width(rows.sparkSession)))
+    return F.shiftrightunsigned(F.xxhash64(key), 63 - shuffle_width(rows.sparkSession).bit_length())
 
 
 def spread(rows: DataFrame) -> DataFrame:
