@@ -7,6 +7,7 @@ decide which distances need computing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from foldwise.functions.arrays import rows_by_code
 from foldwise.neighbors.distance import Queries
 
 SMALLEST_LEAF_LIMIT = 128
+# Queries meet a leaf this many at a time, which keeps their distances in the processor's cache.
+SCAN_ROWS = 400
 
 
 class Box(NamedTuple):
@@ -31,15 +34,17 @@ class BoxTree:
     """Halves the points until no leaf has more than `leaf_rows` different ones. Node 0 is the root."""
 
     def __init__(self, points: np.ndarray, scales: np.ndarray, leaf_rows: int):
-        members, cuts = [points], []
+        members, cuts, centers = [points], [], []
         while len(cuts) < len(members):
             inside, members[len(cuts)] = members[len(cuts)], None
             cut = _best_cut(inside, scales) if len(inside) > leaf_rows else None
             cuts.append((len(members), *cut) if cut else (0, 0, 0.0))
+            centers.append(inside.sum(axis=0) / max(len(inside), 1))
             if cut:
                 above = inside[:, cut[0]] > cut[1]
                 members += [inside[~above], inside[above]]
         self.first_child, self.axis, self.threshold = map(np.array, zip(*cuts))
+        self.center = np.array(centers)
         self.size = np.zeros(len(cuts), dtype=np.int64)
         self.common_tags = np.full(len(cuts), -1, dtype=np.int64)
         self.low = np.full((len(cuts), points.shape[1]), np.inf)
@@ -62,20 +67,23 @@ class BoxTree:
             nodes[rows] = self.first_child[nodes[rows]] + takes_second(rows, nodes[rows])
         return nodes
 
-    def _bounds(self, queries: Queries, nodes) -> np.ndarray:
-        return queries.lower_bounds(self.low[nodes], self.high[nodes], self.common_tags[nodes])
-
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each candidate belongs to."""
         return self._descend(len(points), lambda rows, at: points[rows, self.axis[at]] > self.threshold[at])
 
     def home_of(self, queries: Queries) -> np.ndarray:
-        """A promising first leaf for each query: at every cut, the nearer box, or else the fuller one."""
+        """A promising first leaf for each query.
+
+        It follows the cuts, but avoids a side that is barred to it. Where it lacks the column of a cut it takes
+        the side with the nearer centre, and where a cut sets incomplete rows apart, the fuller side.
+        """
 
         def takes_second(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            first, moving = self.first_child[nodes], queries.take(rows)
-            near, far = self._bounds(moving, first), self._bounds(moving, first + 1)
-            return np.where(near == far, self.size[first + 1] > self.size[first], far < near)
+            moving, first, second = queries.take(rows), self.first_child[nodes], self.first_child[nodes] + 1
+            a, b = (moving.lower_bounds(self.center[n], self.center[n], self.common_tags[n]) for n in (first, second))
+            value, threshold = queries.points[rows, self.axis[nodes]], self.threshold[nodes]
+            cases = [np.isinf(a + b), np.isinf(threshold), np.isnan(value)]
+            return np.select(cases, [b < a, self.size[second] > self.size[first], b < a], value > threshold)
 
         return self._descend(len(queries), takes_second)
 
@@ -84,7 +92,7 @@ class BoxTree:
         pending = [(0, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
-            bounds = self._bounds(queries.take(rows), node)
+            bounds = queries.take(rows).lower_bounds(self.low[node], self.high[node], self.common_tags[node])
             rows = rows[(bounds <= reach[rows]) & (bounds < np.inf)]
             if len(rows) and self.first_child[node]:
                 pending += [(self.first_child[node], rows), (self.first_child[node] + 1, rows)]
@@ -143,10 +151,10 @@ class Block:
             reach[rows] = radius[rows] / (1 + slack)
 
         homes = self.tree.home_of(queries)
-        for leaf, rows in rows_by_code(homes):
-            scan(leaf, rows)
-        for leaf, rows in self.tree.within_reach(queries, reach):
-            scan(leaf, rows[homes[rows] != leaf])
+        others = ((leaf, rows[homes[rows] != leaf]) for leaf, rows in self.tree.within_reach(queries, reach))
+        for leaf, rows in chain(rows_by_code(homes), others):
+            for start in range(0, len(rows), SCAN_ROWS):
+                scan(leaf, rows[start : start + SCAN_ROWS])
         distances[distances > radius[:, None]] = np.inf
         order = np.lexsort((numbers, distances))
         return np.take_along_axis(distances, order, 1), np.take_along_axis(numbers, order, 1)

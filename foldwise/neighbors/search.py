@@ -29,9 +29,10 @@ from foldwise.runtime import materialize, partitions_for, task_slots
 # The number of candidates that a cell aims at, and the most that one task may hold.
 CELL_ROWS = 50_000
 PART_ROWS = 1_000_000
-# A tile, the queries that meet one part in one call, returns at most about this many neighbours.
-TILE_NEIGHBORS = 2_000_000
+# A tile is the queries that meet one part in one call. These bound its queries and the neighbours it returns.
 SMALLEST_TILE = 250
+LARGEST_TILE = 40_000
+TILE_NEIGHBORS = 2_000_000
 # Tags are bits of a 64-bit integer.
 TAG_BITS = 63
 
@@ -109,7 +110,7 @@ class NeighborIndex:
         demand = np.zeros(1 if self.cells is None else self.cells.parts.sum())
         for part, count in asked.groupBy("_part").count().collect():
             demand[part] = count
-        tiles = _tiles_per_part(demand, TILE_NEIGHBORS / self.k, task_slots(spark))
+        tiles = _tiles_per_part(demand, min(LARGEST_TILE, TILE_NEIGHBORS / self.k), task_slots(spark))
         starts = constant(np.cumsum([0, *tiles]).tolist(), "array<int>")
         bounds = {"_first": starts[F.col("_part")], "_end": starts[F.col("_part") + 1]}
 
