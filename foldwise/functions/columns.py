@@ -27,7 +27,7 @@ def number_sql(value: float) -> str:
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, such as a lookup array or map. Catalyst folds it to one constant."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def present_sql(field: StructField) -> str:

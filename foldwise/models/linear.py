@@ -143,7 +143,7 @@ class LeastSquaresModel(LinearModel):
         return small_table(spark, [(*sizes, *figures.values())], schema)
 
 
-def with_indicators(groups: Mapping[tuple, Moments], categories: int, width: int) -> tuple[list[list], Moments]:
+def _with_indicators(groups: Mapping[tuple, Moments], categories: int, width: int) -> tuple[list[list], Moments]:
     """Pool the moments of each combination of levels, inserting indicator columns before the outcome.
 
     An indicator is constant within a combination, so the rows never have to carry it. Returns each
@@ -175,7 +175,7 @@ class LeastSquares(Stage):
         categories = [name for name in predictors if name in texts]
         numeric = [name for name in predictors if name not in texts]
         groups = moments_by(dataset, [*numeric, self.outcome], by=categories)
-        levels, moments = with_indicators(groups, len(categories), len(numeric) + 1)
+        levels, moments = _with_indicators(groups, len(categories), len(numeric) + 1)
         return LeastSquaresModel.from_moments(moments, self.outcome, numeric, dict(zip(categories, levels)))
 
 

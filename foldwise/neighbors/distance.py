@@ -17,9 +17,9 @@ _SAFETY = 1e-11
 class Metric:
     """How a query row measures distance, and which candidates it may not use.
 
-    Differences are multiplied by `scales` and combined by the Minkowski `power`. With `gower`, the result
-    is divided by the number of columns that both rows have (Gower, 1971). A candidate is ruled out if its
-    tags share a bit with `barred`.
+    Differences are multiplied by `scales` and combined by the Minkowski `power`; a column that either row
+    lacks adds nothing. With `gower`, the result is divided by the number of columns that both rows have
+    (Gower, 1971). A candidate is ruled out if its tags share a bit with `barred`.
     """
 
     scales: Sequence[float]

@@ -52,18 +52,18 @@ def moments_by(
     keys = selected.columns[: len(by)]
     schema = StructType([*selected.schema[: len(by)], StructField("moments", ArrayType(DoubleType()))])
     arrow_schema = to_arrow_schema(schema)
+    limit = MAX_MOMENT_VALUES // ((design_width or len(columns)) + 1) ** 2
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _batch_moments(batch, len(keys), design))
-        yield _pooled(parts, arrow_schema)
+        yield _pooled(parts, arrow_schema, limit)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partials = (list(row.values()) for batch in batches for row in batch.to_pylist())
-        yield _pooled(((tuple(row[:-1]), Moments.unpack(row[-1])) for row in partials), arrow_schema)
+        yield _pooled(((tuple(row[:-1]), Moments.unpack(row[-1])) for row in partials), arrow_schema, limit)
 
     partials = selected.mapInArrow(reduce_rows, schema)
     merged = partials.repartition(*(keys or [1])).mapInArrow(merge, schema)
-    limit = MAX_MOMENT_VALUES // ((design_width or len(columns)) + 1) ** 2
     return {
         tuple(row[:-1]): Moments.unpack(row[-1])
         for row in collect_bounded(merged, limit, f"combinations of {', '.join(by)}")
@@ -84,10 +84,13 @@ def _batch_moments(batch: pa.RecordBatch, keys: int, design: Design | None) -> I
         yield group, Moments.of(design(group, values) if design else values, weights)
 
 
-def _pooled(parts: Iterable[tuple[tuple, Moments]], schema: pa.Schema) -> pa.RecordBatch:
+def _pooled(parts: Iterable[tuple[tuple, Moments]], schema: pa.Schema, limit: int) -> pa.RecordBatch:
+    """Stops at one group over the limit, which is enough for the final check to fail."""
     totals: dict[tuple, Moments] = {}
     for group, moments in parts:
         totals[group] = totals[group] + moments if group in totals else moments
+        if len(totals) > limit:
+            break
     records = [dict(zip(schema.names, (*group, moments.pack()))) for group, moments in totals.items()]
     return pa.RecordBatch.from_pylist(records, schema)
 

@@ -58,7 +58,7 @@ def quantile_strata(rows: DataFrame, name: str, bins: int = 4) -> Strata:
 
 
 def class_strata(rows: DataFrame, name: str, pool_below: float = 0.0) -> Strata:
-    """One stratum per class. Stratum 1 pools the classes that hold under `pool_below` of the rows."""
+    """One stratum per class. Stratum 1 pools nulls and the classes that hold under `pool_below` of the rows."""
     counts = rows.groupBy(column(name).cast("string").alias("level")).count().filter("level IS NOT NULL")
     n = rows.count() if pool_below else 0
     common = counts.filter(F.col("count") >= math.ceil(Fraction(str(pool_below)) * n))
@@ -75,18 +75,24 @@ def split_rows(
 
     The rows are neither sorted nor shuffled: the flag compares a row's digest with its stratum's cut-off.
     """
-    return repeated_splits(rows, key, share, seed, [rep], strata).drop("rep")
+    return _flagged(rows, key, share, seed, [rep], strata).drop("_rep")
 
 
 def repeated_splits(
     rows: DataFrame, key: str, share: float, seed: int, reps: Sequence[int], strata: Strata | None = None
 ) -> DataFrame:
     """Every row once per repetition, with `rep` and that repetition's `is_train`."""
+    return _flagged(rows, key, share, seed, reps, strata).withColumnRenamed("_rep", "rep")
+
+
+def _flagged(
+    rows: DataFrame, key: str, share: float, seed: int, reps: Sequence[int], strata: Strata | None
+) -> DataFrame:
     if not 0 < share < 1:
         raise ValueError(f"The training share must lie between 0 and 1, not {share}.")
     strata = strata or single_stratum(rows)
-    repeated = rows.select("*", F.posexplode(constant(list(reps), "array<int>")).alias("_turn", "rep"))
-    ordered = repeated.withColumns({"_stratum": strata.number, "_digest": seeded_digest(key, seed, F.col("rep"))})
+    repeated = rows.select("*", F.posexplode(constant(list(reps), "array<int>")).alias("_turn", "_rep"))
+    ordered = repeated.withColumns({"_stratum": strata.number, "_digest": seeded_digest(key, seed, F.col("_rep"))})
     cutoffs = constant(_cutoffs(ordered, Fraction(str(share)), len(reps), strata.sizes), "array<array<string>>")
     is_train = F.col("_digest") < cutoffs[F.col("_turn")][F.col("_stratum") - 1]
     return ordered.withColumn("is_train", is_train).drop("_turn", "_stratum", "_digest")

@@ -34,12 +34,12 @@ boxes AS (
     SELECT variable, quantile_cont(value, 0.25) AS q1, median(value) AS q2, quantile_cont(value, 0.75) AS q3
     FROM long GROUP BY variable
 ),
-judged AS (
+marked AS (
     SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 AS low, value > q3 + 1.5 * (q3 - q1) + 1e-9 AS high
     FROM long JOIN boxes USING (variable)
 )
 SELECT variable, count(*) AS n, min(value) FILTER (NOT low) AS whisker_low, q1, q2, q3,
        max(value) FILTER (NOT high) AS whisker_high, count(*) FILTER (low) AS n_low,
        count(*) FILTER (high) AS n_high
-FROM judged GROUP BY variable, q1, q2, q3
+FROM marked GROUP BY variable, q1, q2, q3
 """

@@ -20,11 +20,11 @@ def publish_wage_table(spark: SparkSession, input_dir: str, output_dir: str | No
     The output folder can then serve as the input folder of the wage analyses.
     """
     store, raw = Store(spark, output_dir), load_table(spark, input_dir, "wages")
-    judged = raw.withColumn("reason", missing_reason(raw, WAGE_MODEL_COLUMNS))
+    marked = raw.withColumn("reason", missing_reason(raw, WAGE_MODEL_COLUMNS))
     store.write_all(
         {
             "wages": drop_incomplete(raw, WAGE_MODEL_COLUMNS).distinct(),
-            "quarantine": judged.dropna(subset="reason").distinct(),
+            "quarantine": marked.dropna(subset="reason").distinct(),
         }
     )
     return store.read("wages")

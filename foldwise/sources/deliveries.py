@@ -6,7 +6,8 @@ A table of deliveries has one file per row: `file_id`, `file_name`, `delivered_a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,20 +65,15 @@ def decode_files(deliveries: DataFrame, read_file: FileReader, schema: StructTyp
     arrow_schema, declared = to_arrow_schema(decoded), to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            for delivery in batch.to_pylist():
-                content = delivery.pop("content")
-                rows.extend(delivery | row for row in _file_rows(content, read_file, declared))
-                if len(rows) >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows = []
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        arrivals = (delivery for batch in batches for delivery in batch.to_pylist())
+        rows = (delivery | row for delivery in arrivals for row in _file_rows(delivery["content"], read_file, declared))
+        while chunk := list(islice(rows, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return spread(deliveries.select("file_id", "delivered_at", "content")).mapInArrow(decode, decoded)
 
 
-def _file_rows(content: bytes, read_file: FileReader, declared: pa.Schema) -> list[dict]:
+def _file_rows(content: bytes, read_file: FileReader, declared: pa.Schema) -> Iterable[dict]:
     if not content:
         return [{"reason": "unreadable file: it is empty"}]
     try:
@@ -90,7 +86,7 @@ def _file_rows(content: bytes, read_file: FileReader, declared: pa.Schema) -> li
     by_name = {name.lower(): values for name, values in reversed(columns.items())}
     typed = {field.name: _conform(by_name[field.name], field.type) for field in declared if field.name in by_name}
     typed["row_no"] = row_numbers
-    return [{"reason": None}, *(dict(zip(typed, row)) for row in zip(*typed.values()))]
+    return chain([{"reason": None}], (dict(zip(typed, row)) for row in zip(*typed.values())))
 
 
 def _conform(values: list, data_type: pa.DataType) -> list:
@@ -111,8 +107,8 @@ def accept_rows(decoded: DataFrame, required: Sequence[str] = ()) -> tuple[DataF
     """
     is_row = F.col("row_no").isNotNull()
     reason = F.when(is_row, missing_reason(decoded, required)).otherwise(F.col("reason"))
-    judged = decoded.withColumn("reason", reason)
-    return judged.filter(is_row & F.isnull("reason")).drop("reason"), judged.filter(F.isnotnull("reason"))
+    marked = decoded.withColumn("reason", reason)
+    return marked.filter(is_row & F.isnull("reason")).drop("reason"), marked.filter(F.isnotnull("reason"))
 
 
 def ingest_files(deliveries: DataFrame, read_file: FileReader, schema: StructType, store: Store) -> DataFrame:

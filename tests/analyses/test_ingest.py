@@ -19,6 +19,8 @@ from tests.support import brute
 from tests.support.made_up import RawCell, delivery, stata_file, workbook
 from tests.support.tables import Tables, assert_same, write_table
 
+pytestmark = pytest.mark.sample_data
+
 ERROR_PAGE = b"<html><body>503 Service Unavailable</body></html>"
 ERROR_CELL = RawCell('t="e"><v>#N/A</v>')
 X = list(HAPPINESS_PREDICTORS)

@@ -16,7 +16,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        chosen = metafunc.config.getoption("tables") or ["made_up", "sf0.001"]
+        samples = ["sf0.001"] if metafunc.definition.get_closest_marker("sample_data") else []
+        chosen = metafunc.config.getoption("tables") or ["made_up", *samples]
         metafunc.parametrize("tables", chosen, indirect=True, scope="session")
 
 

@@ -78,6 +78,12 @@ def test_a_likelihood_without_a_unique_finite_maximum_gives_nulls(spark, x, z, i
     assert model.transform(rows).filter("pred_yes IS NOT NULL OR pred_class IS NOT NULL").isEmpty()
 
 
+def test_two_tight_clusters_with_one_stray_each_still_have_a_maximum(spark):
+    rows = spark.range(600).selectExpr("double(id % 2) AS x", "if((id % 2 = 1) = (id >= 2), 'yes', 'no') AS class")
+    model = LogisticRegression("class", ["no", "yes"], ["x"]).fit(rows)
+    assert model.estimates == pytest.approx([-math.log(299), 2 * math.log(299)])
+
+
 def test_bases_of_a_worked_example(spark):
     rows = spark.range(1, 6).selectExpr("id", "id AS x")
     scaled = Standardize(["x"]).fit(rows).transform(rows)
