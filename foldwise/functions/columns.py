@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -22,7 +23,7 @@ def column(name: str) -> Column:
 
 def number_sql(value: float) -> str:
     """A double as SQL text, without loss of precision."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def constant(value: list | dict, data_type: str) -> Column:
