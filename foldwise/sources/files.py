@@ -26,3 +26,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(located):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(located)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and working folder that Spark would assume for it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()

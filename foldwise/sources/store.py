@@ -47,11 +47,11 @@ class StoredTable:
     def newest(self) -> Commit | None:
         return next(self.commits(), None)
 
-    def write(self, rows: DataFrame, label: str = FULL) -> DataFrame:
-        """Commit `rows`, and return them as read back from storage."""
+    def write(self, rows: DataFrame, label: str = FULL, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Commit `rows`, in a subfolder for each value of `partition_by`, and return them as read back."""
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         commit = Commit(number, label, f"{self.path}/{number:06d}-{label}")
-        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write.partitionBy(list(partition_by))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(commit.path)
         self.schema = rows.schema
         return self.read([commit])
