@@ -1,0 +1,58 @@
+"""Joins and running sums that stay even when one key holds much of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from foldwise.functions.columns import constant
+from foldwise.llm.tasks import unused_name
+from foldwise.runtime import materialize, salt
+
+# The most rows of a table of a few fixed-width columns that are broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a table with one row per key.
+
+    The rows of a key are dealt out by `spread_by`, and the table's row is copied only to where they went.
+    """
+    lane = unused_name(rows, "lane")
+    salted = rows.withColumn(lane, salt(rows, spread_by))
+    copies = salted.select(key, lane).distinct().join(table.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, lane], how).drop(lane)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a table of fixed-width columns, and mark it for broadcast if its row count allows."""
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table.hint("merge")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """`salted_join` to a table of fixed-width columns, which is broadcast instead if its row count allows."""
+    table = materialize(table)
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def hash_range(hashed: Column, ranges: int) -> Column:
+    """Which of so many equal, ascending ranges of the 64-bit integers holds a hash."""
+    return F.shiftright((F.shiftright(hashed, 32) + 2**31) * ranges, 32).cast("int")
+
+
+def block_starts(rows: DataFrame, block: Column, blocks: int, weight: Column) -> list[int]:
+    """The weight that lies before each of the numbered blocks, followed by the total."""
+    totals = dict(rows.groupBy(block).agg(F.sum(weight)).collect())
+    return [0, *accumulate(totals.get(number, 0) for number in range(blocks))]
+
+
+def sum_before(weight: Column, block: str, order: Sequence[Column | str], starts: Sequence[int]) -> Column:
+    """The weight of all rows that come earlier by block and then by `order`. No window exceeds a block."""
+    earlier = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return constant(list(starts), "array<bigint>")[F.col(block)] + F.sum(weight).over(earlier) - weight
