@@ -7,8 +7,7 @@ many symbols, with those left out, so such a pair always meets in some bucket.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -19,17 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import matrix_to_lists, to_vector
-from foldwise.llm.joins import lookup
-from foldwise.llm.tasks import flat_map, runs_of_about
-from foldwise.llm.text import expand, flat_bytes
-from foldwise.runtime import materialize, shuffle_width
+from foldwise.llm.joins import broadcast_if_small, lookup
+from foldwise.llm.tasks import flat_map
+from foldwise.llm.tiles import Pairs, compare_in_tiles
+from foldwise.runtime import materialize
 
 # The fullest buckets, as one signature in `SAMPLE_STEP` shows them, are spread over all tasks.
 SAMPLE_STEP = 64
 SPREAD_BUCKETS = 100_000
 TILE_SIDE = 512
-ROWS_PER_TASK = 100_000
-PAIRS_AT_ONCE = 50_000
+# The more buckets a signature shares, the fewer edits set it apart from the others of its kind.
+CENTRALITY = ("n_shared", "id")
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ class MultiIndex:
         return np.array([rest for chunk in chunks for rest in combinations(chunk, len(chunk) - self.chunk_errors)])
 
     def symbols(self, signatures: pa.Array) -> np.ndarray:
-        return np.frombuffer(flat_bytes(signatures)[0], np.uint8).reshape(-1, self.length)
+        return np.frombuffer(b"".join(to_vector(signatures)), np.uint8).reshape(-1, self.length)
 
     def buckets(self, symbols: np.ndarray) -> np.ndarray:
         """For each signature and probe, the probed symbols and the probe's number as one integer."""
@@ -93,56 +92,41 @@ def shared_buckets(signed: DataFrame, index: MultiIndex) -> DataFrame:
     return materialize(shared.select("bucket", "id", F.count("*").over(Window.partitionBy("id")).alias("n_shared")))
 
 
-def close_pairs(signed: DataFrame, members: DataFrame, index: MultiIndex, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Every wanted pair (a, b) of ids within `max_distance`, once.
+def close_pairs(members: DataFrame, signed: DataFrame, index: MultiIndex, settled_by: Sequence[str]) -> DataFrame:
+    """Every pair (a, b) of ids within `max_distance`, once, unless it agrees in one of the columns `settled_by`.
 
-    `members` has `bucket`, `id` and `outsider`, and `signed` has `id`, `signature`, `group`, `size` and `reach`.
-    A pair is not wanted if it is within one group, or if both have a reach and the size of one exceeds that of the
-    other. A bucket's members that are not outsiders must share a group; they are never compared with each other,
-    so a huge known group costs no more than its rows. Outsiders are compared with all, in tiles of about
-    `tile_side` by `tile_side`, and only close pairs leave a tile.
+    `members` is the result of `shared_buckets`, and `signed` has those columns beside `id` and `signature`. In
+    each bucket, the members that agree with its most central one in the column that fits most are not compared
+    with each other at all.
     """
-    grids = members.groupBy("bucket").agg(
-        F.ceil(F.count_if("outsider") / tile_side).alias("rows"), F.ceil(F.count("*") / tile_side).alias("columns")
-    )
-    placed = lookup(members, grids.filter("rows > 0"), "bucket", "id").withColumns(
-        {"row": F.expr("if(outsider, pmod(xxhash64(id), rows), -1)"), "column": F.expr("pmod(hash(id), columns)")}
-    )
-    # A member is sought in every tile of its column, and an outsider seeks in every tile of its row.
-    down = "transform(sequence(0, rows - 1), r -> struct(r AS r, column AS c))"
-    across = "transform(sequence(0, columns - 1), c -> struct(row AS r, c AS c))"
-    tiles = placed.select("*", F.inline(F.expr(f"if(outsider, array_union({down}, {across}), {down})")))
-    roles = "r = row AS seeks", "c = column AS sought"
-    tiles = materialize(tiles.selectExpr("xxhash64(bucket, r, c) AS tile", "bucket", "id", "outsider", *roles))
-    tasks = max(shuffle_width(signed.sparkSession), math.ceil(tiles.count() / ROWS_PER_TASK))
-    loaded = tiles.join(signed.select("id", "signature", "group", "size", "reach").hint("merge"), "id")
-    dealt = loaded.withColumn("task", F.pmod("tile", tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task").applyInArrow(lambda table: _compare_tiles(table, index), "a long, b long")
-
-
-def _compare_tiles(table: pa.Table, index: MultiIndex) -> pa.Table:
-    table = table.sort_by("tile")
-    symbols = index.symbols(table["signature"].combine_chunks())
-    ids, group, size, reach, outsider = (to_vector(table[n]) for n in ("id", "group", "size", "reach", "outsider"))
-    probe = to_vector(table["bucket"]) % len(index.probes)
-    found = [np.empty((2, 0), np.int64)]
-    for a, b in _tile_pairs(*(to_vector(table[name]) for name in ("tile", "seeks", "sought"))):
-        out_of_reach = np.minimum(reach[a] - size[b], reach[b] - size[a]) < 0
-        wanted = (group[a] != group[b]) & ~out_of_reach & (~outsider[b] | (ids[a] > ids[b]))
-        a, b = a[wanted], b[wanted]
-        differs = symbols[a] != symbols[b]
-        close = differs.sum(axis=1, dtype=np.uint16) <= index.max_distance
-        a, b = a[close], b[close]
-        # A pair meets in many buckets, and is reported by that of the first probe on which it agrees.
-        here = np.ascontiguousarray(differs[close].T)[index.probes].any(axis=1).argmin(axis=0) == probe[a]
-        found.append(ids[np.stack([a[here], b[here]])])
-    return pa.table(list(np.hstack(found)), ["a", "b"])
-
-
-def _tile_pairs(tile: np.ndarray, seeks: np.ndarray, sought: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of each seeker with each sought row of its tile, a bounded number at a time."""
-    seekers, targets = np.flatnonzero(seeks), np.flatnonzero(sought)
-    first, end = (np.searchsorted(tile[targets], tile[seekers], side) for side in ("left", "right"))
-    for part in runs_of_about(end - first, PAIRS_AT_ONCE):
-        seeker, step = expand(end[part] - first[part])
-        yield seekers[part][seeker], targets[first[part][seeker] + step]
+    members = members.join(broadcast_if_small(signed.select("id", *settled_by)), "id")
+    is_mixed = " AND ".join(f"min({name}) < max({name})" for name in settled_by)
+    leader = F.max_by(F.struct(*settled_by), F.struct(*CENTRALITY)).alias("leader")
+    leaders = members.groupBy("bucket").agg(leader, F.expr(is_mixed).alias("mixed")).filter("mixed")
+    apart = F.array(*(F.col(name) != F.col("leader")[name] for name in settled_by)).alias("apart")
+    members = materialize(lookup(members, leaders, "bucket", "id").select("bucket", "id", apart))
+
+    counts = F.array(*(F.count_if(F.col("apart")[number]) for number in range(len(settled_by))))
+    choices = members.groupBy("bucket").agg(F.array_position(counts, F.array_min(counts)).cast("int").alias("best"))
+    outsider = "element_at(apart, best) AS outsider"
+    members = lookup(members, choices, "bucket", "id").selectExpr("bucket", "id", outsider, f"{index.length} AS bytes")
+
+    def choose(table: pa.Table, pairs: Pairs) -> Pairs:
+        symbols, probe = index.symbols(table["signature"]), to_vector(table["bucket"]) % len(index.probes)
+        for a, b in within_distance(table, pairs, index, settled_by):
+            # A pair meets in many buckets, and is reported by that of the first probe on which it agrees.
+            differs = np.ascontiguousarray((symbols[a] != symbols[b]).T)
+            here = differs[index.probes].any(axis=1).argmin(axis=0) == probe[a]
+            yield a[here], b[here]
+
+    return compare_in_tiles(members, signed.select("id", "signature", *settled_by), TILE_SIDE * index.length, choose)
+
+
+def within_distance(table: pa.Table, pairs: Pairs, index: MultiIndex, settled_by: Sequence[str]) -> Pairs:
+    """The pairs of rows that differ in all the columns `settled_by`, and whose `signature` is close enough."""
+    symbols, labels = index.symbols(table["signature"]), [to_vector(table[name]) for name in settled_by]
+    for a, b in pairs:
+        unsettled = np.all([label[a] != label[b] for label in labels], axis=0)
+        a, b = a[unsettled], b[unsettled]
+        close = (symbols[a] != symbols[b]).sum(axis=1, dtype=np.uint16) <= index.max_distance
+        yield a[close], b[close]

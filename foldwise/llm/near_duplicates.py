@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +14,30 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import to_vector
 from foldwise.functions.columns import column
 from foldwise.llm.components import connected_components
-from foldwise.llm.hamming import MultiIndex, close_pairs, shared_buckets
+from foldwise.llm.hamming import CENTRALITY, MultiIndex, close_pairs, shared_buckets, within_distance
 from foldwise.llm.joins import broadcast_if_small, lookup, salted_join
-from foldwise.llm.tasks import annotate, flat_map, text_of, unused_name
+from foldwise.llm.tasks import Memo, annotate, text_of, unused_name
 from foldwise.llm.text import GOLDEN, TextBatch, Windows, mix, offsets_of
+from foldwise.llm.tiles import Pairs, compare_in_tiles
 from foldwise.runtime import materialize, union_all
 
-# From this many members, it pays to rule out texts of a bucket by their private shingles before comparing them.
-CROWD = 32
+# A text that meets no leader this often is its own home. Like the size of a tile, that affects only the cost.
+MEETINGS_WITH_HOME = 8
+TILE_TEXT_BYTES = 512 << 10
+
+
+@dataclass(frozen=True)
+class _Similarity:
+    shingle_words: int
+    min_percent: int
+
+    def shingles(self, text: bytes) -> set[bytes]:
+        words = text.lower().split()
+        return set(map(b" ".join, zip(*(words[step:] for step in range(self.shingle_words))))) or {b" ".join(words)}
+
+    def holds(self, a: set[bytes], b: set[bytes]) -> bool:
+        common = len(a & b)
+        return 100 * common >= self.min_percent * (len(a) + len(b) - common)
 
 
 def miss_probability(index: MultiIndex, similarity: float) -> float:
@@ -47,9 +65,9 @@ def near_duplicate_classes(
     `min_percent` of their union. Every link used is confirmed on the full sets. One exactly at the threshold is
     missed less than once in 30,000 times, and one two points above it about once in a million.
 
-    Equal texts go on as one. Each is first checked against one central text of its buckets, which settles even a
-    huge group in as many checks as it has members. The Hamming join finds all remaining pairs between the classes
-    so formed.
+    Equal texts go on as one. Each is first checked against its home, the central text that it meets in most
+    buckets, which settles even a huge group in as many checks as it has members. Texts that fail are compared
+    with the others of their home in tiles, and the Hamming join finds all pairs between homes.
 
     A null text or one without words has an empty set and no link. Rows without a key are left out. Rows with the
     same key are one document, which has the links of all its texts and the size of the largest set.
@@ -59,14 +77,14 @@ def near_duplicate_classes(
     # Links are found between the distinct pairs of key and text, each of which gets an id.
     texts = texts.withColumn("id", F.xxhash64("doc", "text"))
     signed = annotate(texts, lambda t: _sign(t, shingle_words, index), "size long, signature binary", F.col("text"))
-    signed = materialize(signed.withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text"))
+    signed = materialize(signed.selectExpr("*", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes").drop("text"))
 
     worded = signed.filter("size > 0")
-    originals = materialize(worded.groupBy("digest", "size", "signature").agg(F.min("id").alias("id")))
+    originals = materialize(worded.groupBy("digest", "bytes", "signature").agg(F.min("id").alias("id")))
     same_text = lookup(worded.select("digest", "id"), originals.selectExpr("digest", "id AS root"), "digest", "id")
     keys = signed.groupBy("doc").agg(F.min("id").alias("root"), F.max("id").alias("last")).filter("root < last")
     same_key = lookup(signed.select("doc", "id"), keys.drop("last"), "doc", "id")
-    similar = _similar_links(originals.drop("digest"), texts, index, shingle_words, min_percent)
+    similar = _similar_links(originals.drop("digest"), texts, index, _Similarity(shingle_words, min_percent))
     links = union_all([similar, same_text.drop("digest"), same_key.drop("doc")])
 
     placed = _with_group(signed.select("doc", "id", "size"), connected_components(links.filter("id != root")))
@@ -85,35 +103,22 @@ def drop_near_duplicates(
     return lookup(docs.withColumn(name, column(key)), surplus, name, text_of(text), "left_anti").drop(name)
 
 
-def _similar_links(signed: DataFrame, texts: DataFrame, index: MultiIndex, width: int, percent: int) -> DataFrame:
+def _similar_links(signed: DataFrame, texts: DataFrame, index: MultiIndex, measure: _Similarity) -> DataFrame:
     """Enough (id, root) links to connect every two signed texts that are similar."""
     members = shared_buckets(signed, index)
-    texts = materialize(_among(texts.select("id", "text"), members).distinct())
-    # The more buckets a text shares, the fewer edits set it apart from its group.
-    centrality = F.struct("n_shared", "id")
-    led = lookup(members, members.groupBy("bucket").agg(F.max_by("id", centrality).alias("leader")), "bucket", "id")
-    meetings = led.filter("id != leader").groupBy("id", "leader").count()
-    likeliest = meetings.groupBy("id").agg(F.max_by("leader", F.struct("count", "leader"))).toDF("a", "b")
-    classes = connected_components(_confirmed(materialize(likeliest), texts, width, percent))
-
-    signed = _with_group(signed, classes)
-    members = members.join(broadcast_if_small(signed.select("id", "group", "size")), "id")
-    buckets = members.groupBy("bucket").agg(
-        F.max_by("group", centrality).alias("leading"),
-        F.min("size").alias("smallest"),
-        (F.count("*") >= CROWD).alias("crowded"),
-        (F.min("group") < F.max("group")).alias("mixed"),
-    )
-    unsettled = materialize(lookup(members, buckets.filter("mixed"), "bucket", "id"))
-    reaches = broadcast_if_small(_reaches(_among(texts, unsettled.filter("crowded")), signed, width, percent))
-    viable = unsettled.join(reaches, "id", "left").filter("NOT crowded OR reach >= smallest")
-    viable = viable.selectExpr("bucket", "id", "group != leading AS outsider")
-    others = materialize(close_pairs(signed.join(reaches, "id", "left"), viable, index))
-    return classes.union(_confirmed(others, texts, width, percent))
-
-
-def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi")
+    texts = texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi")
+    texts = materialize(texts.select("id", F.col("text").cast("binary")).distinct())
+
+    leaders = members.groupBy("bucket").agg(F.max_by("id", F.struct(*CENTRALITY)).alias("leader"))
+    meetings = lookup(members, leaders, "bucket", "id").filter("id != leader").groupBy("id", "leader").count()
+    home = F.max_by("leader", F.struct("count", "leader")).alias("home")
+    homes = materialize(meetings.filter(F.col("count") >= MEETINGS_WITH_HOME).groupBy("id").agg(home))
+    classes = connected_components(_confirmed(homes.toDF("a", "b"), texts, measure))
+
+    signed = _with_group(signed, classes).join(homes.hint("merge"), "id", "left")
+    signed = materialize(signed.withColumn("home", F.coalesce("home", "id")))
+    across_homes = materialize(close_pairs(members, signed, index, settled_by=["group", "home"]))
+    return classes.union(_links_within_homes(signed, texts, index, measure)).union(_confirmed(across_homes, texts, measure))
 
 
 def _with_group(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -121,56 +126,51 @@ def _with_group(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "id")).drop("root")
 
 
-def _reaches(texts: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
-    """(id, reach): the size of the largest set among these texts to which each could be similar.
-
-    Shingles that no other of the texts has cannot be in an intersection. That rules out, without any comparison,
-    the texts that share just a passage with a crowd, or that stay just short of being one of its near copies.
-    """
-
-    def shingles(batch: pa.Array, ids: pa.Array) -> list:
-        hashes, owners = _shingles(batch, width)
-        return [hashes.view(np.int64), ids.take(owners)]
+def _confirmed(pairs: DataFrame, texts: DataFrame, measure: _Similarity) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
 
-    uses = flat_map(texts, shingles, "shingle long, id long", F.col("text"), F.col("id"))
-    alone = uses.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1")
-    private = alone.select("id", "n").union(texts.select("id", F.lit(0))).groupBy("id").agg(F.sum("n").alias("n"))
-    reach = f"(size - n) * {100 + percent} DIV {percent} - size AS reach"
-    return private.join(signed.hint("merge"), "id").selectExpr("id", reach)
+    def compare(*sides: pa.Array) -> list:
+        return [list(map(measure.holds, *(map(measure.shingles, to_vector(side)) for side in sides)))]
 
+    loaded = salted_join(salted_join(pairs, texts.toDF("a", "left"), "a", "b"), texts.toDF("b", "right"), "b", "a")
+    compared = annotate(loaded, compare, "similar boolean", F.col("left"), F.col("right"))
+    return compared.filter("similar").select("a", "b")
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[step:] for step in range(width)))) or {tuple(words)}
 
-    def is_similar(left: bytes, right: bytes) -> bool:
-        a, b = shingles(left), shingles(right)
-        common = len(a & b)
-        return 100 * common >= percent * (len(a) + len(b) - common)
+def _links_within_homes(signed: DataFrame, texts: DataFrame, index: MultiIndex, measure: _Similarity) -> DataFrame:
+    """Close pairs abound here, so they are confirmed where they are found, and only those that join classes leave."""
+    mixed = signed.groupBy("home").agg(F.expr("min(group) < max(group) AS mixed")).filter("mixed")
+    mixed = mixed.join(signed.selectExpr("id AS home", "group AS leading").hint("merge"), "home")
+    roles = "home AS bucket", "id", "group != leading AS outsider", f"bytes + {index.length} AS bytes"
+    members = lookup(signed, mixed, "home", "id").selectExpr(*roles)
 
-    def compare(left: pa.Array, right: pa.Array) -> list:
-        return [list(map(is_similar, to_vector(left), to_vector(right)))]
+    def choose(table: pa.Table, pairs: Pairs) -> Pairs:
+        group, joined_to = to_vector(table["group"]).tolist(), {}
 
-    as_bytes = texts.select("id", F.col("text").cast("binary"))
-    loaded = salted_join(salted_join(pairs, as_bytes.toDF("a", "left"), "a", "b"), as_bytes.toDF("b", "right"), "b", "a")
-    return annotate(loaded, compare, "similar boolean", F.col("left"), F.col("right")).filter("similar").select("a", "b")
+        def current(name: int) -> int:
+            while name in joined_to:
+                joined_to[name] = name = joined_to.get(joined_to[name], joined_to[name])
+            return name
 
+        tile = to_vector(table["tile"])
+        close = within_distance(table, pairs, index, ["group"])
+        for _, of_tile in groupby((pair for a, b in close for pair in zip(a.tolist(), b.tolist())), lambda p: tile[p[0]]):
+            sets = Memo(lambda row: measure.shingles(table["text"][row].as_py()), len(table))
+            for a, b in of_tile:
+                if current(group[a]) != current(group[b]) and measure.holds(sets[a], sets[b]):
+                    joined_to[current(group[a])] = current(group[b])
+                    yield [a], [b]
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each distinct shingle of each text, and the number of that text."""
-    windows = Windows(TextBatch.of(texts).lower_ascii().words(), width)
-    is_first = np.diff(np.maximum.accumulate(windows.codes()), prepend=-1) > 0
-    return windows.hashes()[is_first], windows.owners[is_first]
+    payload = signed.select("id", "group", "signature").join(texts.hint("merge"), "id")
+    return compare_in_tiles(members, payload, TILE_TEXT_BYTES, choose)
 
 
 def _sign(texts: pa.Array, width: int, index: MultiIndex) -> list:
     """The number of distinct shingles of each text, and its signature."""
-    hashes, owners = _shingles(texts, width)
-    sizes = np.bincount(owners, minlength=len(texts))
-    shingles = (hashes >> 32).astype(np.uint32) | 1
+    windows = Windows(TextBatch.of(texts).lower_ascii().words(), width)
+    is_first = np.diff(np.maximum.accumulate(windows.codes()), prepend=-1) > 0
+    sizes = np.bincount(windows.owners[is_first], minlength=len(texts))
+    shingles = (windows.hashes()[is_first] >> 32).astype(np.uint32) | 1
     starts = offsets_of(sizes)[:-1][sizes > 0]
     # The shingles' hashes are random, so multiplying by an odd number orders them anew.
     multipliers = (mix(GOLDEN * np.arange(1, index.length + 1, dtype=np.uint64)) >> 32).astype(np.uint32) | 1
