@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +45,20 @@ _MODULES = (
     deliveries,
     wage_feed,
 )
+_RANGE = dict(type=int, nargs=3, metavar=("START", "END", "STEP"))
+_OPTIONS = {
+    "files_per_batch": dict(type=int, help="most input files in one micro-batch"),
+    "slack": dict(type=float, help="how much farther than the true one a neighbour may be; 0 is exact"),
+    "ages": dict(_RANGE, help="ages of the grid, ends included"),
+    "years": dict(_RANGE, help="years of the grid, ends included"),
+}
 
 
-def analyses() -> dict[str, Callable[..., DataFrame]]:
+def analyses(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of a session and an input folder, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -58,23 +66,24 @@ def analyses() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldwise", description=__doc__)
     commands = parser.add_subparsers(title="analyses", metavar="ANALYSIS", required=True)
-    for name, analysis in analyses().items():
+    for name, analysis in available.items():
         text = inspect.getdoc(analysis)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
         command.add_argument("--output", dest="output_dir", required=True, help="folder for the results")
-        if "files_per_batch" in inspect.signature(analysis).parameters:
-            command.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
+        for option, parameter in inspect.signature(analysis).parameters.items():
+            if option in _OPTIONS:
+                command.add_argument(f"--{option.replace('_', '-')}", default=parameter.default, **_OPTIONS[option])
         command.set_defaults(analysis=analysis)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
     """Run one analysis and show its first rows. One that writes no tables itself is stored as `result`."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(available or analyses()).parse_args(arguments))
     analysis = options["analysis"]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)

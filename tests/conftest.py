@@ -55,6 +55,8 @@ def made_up(spark, tmp_path_factory) -> Tables:
 
 
 @pytest.fixture(scope="session")
-def tables(request, spark, made_up, data_dir) -> Tables:
+def tables(request, spark, made_up) -> Tables:
     """Each input folder on which the analyses are checked."""
-    return made_up if request.param == "made_up" else Tables(spark, data_dir / request.param)
+    if request.param == "made_up":
+        return made_up
+    return Tables(spark, request.getfixturevalue("data_dir") / request.param)
