@@ -8,8 +8,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -58,6 +59,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a while. Unlike `materialize`, this leaves nothing behind in a long stream."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
@@ -73,15 +83,18 @@ def partitions_for(spark: SparkSession, pieces: int) -> int:
     return max(task_slots(spark), min(pieces, 4 * shuffle_width(spark)))
 
 
-def salt(rows: DataFrame, key: str) -> Column:
+def salt(rows: DataFrame, key: Column | str) -> Column:
     """A number derived from the row key that spreads any one group over all shuffle partitions."""
     return F.shiftrightunsigned(F.xxhash64(key), 63 - shuffle_width(rows.sparkSession).bit_length())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a compact scan or checkpoint before costly work on each row."""
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a compact scan or checkpoint before costly work on each row.
+
+    Counting partitions would run any shuffle beneath `rows`, so for joined rows name the `scan` they come from.
+    """
     slots = task_slots(rows.sparkSession)
-    return rows if rows.rdd.getNumPartitions() >= slots else rows.repartition(slots)
+    return rows if (rows if scan is None else scan).rdd.getNumPartitions() >= slots else rows.repartition(slots)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
