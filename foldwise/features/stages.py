@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.param import Param
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from foldwise.functions.columns import column, quoted
@@ -16,10 +19,39 @@ from foldwise.runtime import small_table
 
 @dataclass(eq=False)
 class Stage(Estimator):
-    """An estimator whose settings are its dataclass fields."""
+    """An estimator whose settings are its dataclass fields.
+
+    Each is also the ML parameter `getParam(name)`, so parameter maps and `CrossValidator` can set it.
+    """
 
     def __post_init__(self):
         Estimator.__init__(self)
+        self._paramMap = {param: getattr(self, param.name) for param in self.params}
+
+    @property
+    def params(self) -> list[Param]:
+        return [self.getParam(field.name) for field in fields(self)]
+
+    def hasParam(self, paramName: str) -> bool:
+        return any(field.name == paramName for field in fields(self))
+
+    def getParam(self, paramName: str) -> Param:
+        if not self.hasParam(paramName):
+            raise ValueError(f"{type(self).__name__} has no setting {paramName}.")
+        return Param(self, paramName, f"setting of {type(self).__name__}")
+
+    def set(self, param: Param, value) -> None:
+        self._shouldOwn(param)
+        self._paramMap[param] = value
+        setattr(self, param.name, value)
+
+    def copy(self, extra: Mapping[Param, object] | None = None) -> Stage:
+        changed = copy.copy(self)
+        changed._paramMap = dict(self._paramMap)
+        for param, value in (extra or {}).items():
+            if param.parent == self.uid:
+                changed.set(param, value)
+        return changed
 
 
 @dataclass(eq=False)
@@ -35,6 +67,10 @@ class FittedStage(Model):
         """The numbers that were learned, as variable, item and value."""
         return []
 
+    def learned_by_level(self) -> DataFrame | None:
+        """The same three columns for the levels of the stage's `category`, of which there can be any number."""
+        return None
+
 
 @dataclass(eq=False)
 class Roles(FittedStage):
@@ -94,14 +130,18 @@ def replace_values(rows: DataFrame, changed: Mapping[str, Column]) -> DataFrame:
 
 def list_steps(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The stages of a fitted chain: `position`, `step` and the `variables` that it learned about."""
-    steps = [
-        (position, stage.step, list(dict.fromkeys(variable for variable, _, _ in stage.learned())))
-        for position, stage in enumerate(model.stages, start=1)
-    ]
+    steps = []
+    for position, stage in enumerate(model.stages, start=1):
+        variables = [*(variable for variable, _, _ in stage.learned()), getattr(stage, "category", None)]
+        steps.append((position, stage.step, list(dict.fromkeys(filter(None, variables)))))
     return small_table(spark, steps, "position int, step string, variables array<string>")
 
 
 def learned_state(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Every number that a fitted chain learned: `step`, `variable`, `item` and `value`."""
     state = [(stage.step, *number) for stage in model.stages for number in stage.learned()]
-    return small_table(spark, state, "step string, variable string, item string, value double")
+    table = small_table(spark, state, "step string, variable string, item string, value double")
+    for stage in model.stages:
+        if (by_level := stage.learned_by_level()) is not None:
+            table = table.union(by_level.toDF(*table.columns[1:]).select(F.lit(stage.step), "*"))
+    return table

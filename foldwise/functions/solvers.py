@@ -36,6 +36,12 @@ def orthonormalize(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return kept, basis[:, kept]
 
 
+def flat_directions(scatter: np.ndarray) -> np.ndarray:
+    """For each column that depends on earlier ones, a matrix column with a combination that is constant."""
+    kept, basis = orthonormalize(scatter)
+    return (np.eye(len(kept)) - basis @ basis.T @ scatter)[:, ~kept]
+
+
 @dataclass(frozen=True)
 class LeastSquaresFit:
     """Estimates and standard errors, intercept first; NaN for a term left out as collinear."""
@@ -67,10 +73,8 @@ def least_squares(moments: Moments) -> LeastSquaresFit:
 def determined_estimates(moments: Moments) -> np.ndarray:
     """Least-squares estimates, with NaN for every one that differs between equally good solutions."""
     scatter, means, sd = moments.scatter[:-1, :-1], moments.mean[:-1], moments.sd[:-1]
-    kept, basis = orthonormalize(scatter)
-    # Each column is a combination of predictors that is constant over the rows.
-    flat = (np.eye(len(kept)) - basis @ basis.T @ scatter)[:, ~kept]
-    negligible = math.sqrt(COLLINEAR) * sd[~kept]
+    flat = flat_directions(scatter)
+    negligible = math.sqrt(COLLINEAR) * sd[~orthonormalize(scatter)[0]]
     involved = np.vstack([np.abs(means @ flat), np.abs(flat) * sd[:, None]]) > negligible
     return np.where(involved.any(axis=1), np.nan, least_squares(moments).estimates)
 

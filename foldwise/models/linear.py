@@ -1,26 +1,34 @@
-"""Least squares and the elastic net. A fit is one pass over the rows, and scoring is one projection."""
+"""Least squares and the elastic net. A fit needs only aggregates, and scoring is one projection.
+
+A category gets no indicator columns. The slopes come from the scatter within its levels, and each level's line
+runs through that level's means (Frisch and Waugh, 1933), so its effects are a table of any length.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.features.stages import FittedStage, Stage, chosen_predictors
-from foldwise.functions.columns import column, constant, linear_combination
+from foldwise.functions.arrays import to_vector
+from foldwise.functions.columns import linear_combination
 from foldwise.functions.distributions import f_upper_tail, t_two_sided
 from foldwise.functions.moments import Moments
-from foldwise.functions.solvers import elastic_net, least_squares
-from foldwise.operators.aggregation import moments_by, moments_of
+from foldwise.functions.solvers import COLLINEAR, elastic_net, flat_directions, least_squares, orthonormalize
+from foldwise.operators.aggregation import moments_of, moments_within_levels
 from foldwise.operators.cleaning import columns_of_type
-from foldwise.runtime import TooManyGroupsError, small_table
+from foldwise.operators.joins import with_level_columns
+from foldwise.runtime import small_table
 
 INTERCEPT = "(Intercept)"
-# The normal equations are a square matrix of this side at most, the same limit as in MLlib.
-MAX_TERMS = 4096
+# A row lies off a flat direction if it differs there by more than this share of the columns' magnitude.
+OFF_FLAT = 1e-7
 
 
 def quotient(numerator: float, denominator: float) -> float:
@@ -32,69 +40,75 @@ def quotient(numerator: float, denominator: float) -> float:
 class LinearModel(FittedStage):
     """Adds `pred`, which is null for a row with a missing predictor or an unseen level.
 
-    `estimates` start with the intercept and `means` do not. The numeric predictors' terms come first, then
-    an indicator for each level of each category but its first. NaN marks a term left out of the fit.
+    `estimates` are the intercept and the slopes of the `numeric` predictors, whose training `means` are kept too.
+    `levels` gives each `level` of the `category` its `estimate` against the baseline. NaN or null marks a term
+    left out of the fit.
     """
 
     step = "linear"
     outcome: str
     numeric: list[str]
-    levels: dict[str, list[str]]
     means: list[float]
     estimates: list[float]
+    category: str | None = field(default=None, kw_only=True)
+    levels: DataFrame | None = field(default=None, kw_only=True)
+    mean_level_effect: float = field(default=0.0, kw_only=True)
 
     @property
     def terms(self) -> list[str]:
-        indicators = [f"{name}_{level}" for name, levels in self.levels.items() for level in levels[1:]]
-        return [INTERCEPT, *self.numeric, *indicators]
-
-    def _by_predictor(self, figures: Iterable[float]) -> dict[str, list[float]]:
-        widths = dict.fromkeys(self.numeric, 1) | {name: len(levels[1:]) for name, levels in self.levels.items()}
-        remaining = iter(figures)
-        return {name: [next(remaining) for _ in range(width)] for name, width in widths.items()}
-
-    def _sum_of_terms(self, predictors: Sequence[str], offset: float) -> Column:
-        slopes = self._by_predictor(np.nan_to_num(self.estimates[1:]).tolist())
-        total = linear_combination({name: slopes[name][0] for name in predictors if name in self.numeric}, offset)
-        for name, levels in self.levels.items():
-            if name in predictors:
-                total += constant(dict(zip(levels, [0.0, *slopes[name]])), "map<string,double>")[column(name)]
-        return total
+        return [INTERCEPT, *self.numeric]
+
+    def with_level_effect(self, dataset: DataFrame) -> DataFrame:
+        """Add the column `_effect`, which `effect` needs for the category."""
+        if self.category is None:
+            return dataset
+        effects = self.levels.selectExpr("level", "nvl(estimate, 0) AS _effect")
+        return with_level_columns(dataset, self.category, effects)
 
     def effect(self, predictors: Sequence[str]) -> Column:
         """What these predictors add to a row's prediction, beyond what they add on average in training."""
-        average = self._by_predictor(np.nan_to_num(self.estimates[1:]) * self.means)
-        return self._sum_of_terms(predictors, -sum(sum(average[name]) for name in predictors))
+        slopes = {name: slope for name, slope in self._slopes().items() if name in predictors}
+        total = linear_combination(slopes, centers=dict(zip(self.numeric, self.means)))
+        return total + F.col("_effect") - self.mean_level_effect if self.category in predictors else total
+
+    def _slopes(self) -> dict[str, float]:
+        return dict(zip(self.numeric, np.nan_to_num(self.estimates[1:])))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("pred", self._sum_of_terms([*self.numeric, *self.levels], self.estimates[0]))
+        line = linear_combination(self._slopes(), self.estimates[0])
+        if self.category is None:
+            return dataset.withColumn("pred", line)
+        return self.with_level_effect(dataset).withColumn("pred", line + F.col("_effect")).drop("_effect")
 
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, zip(self.terms, self.estimates), "term string, estimate double")
+    def _level_terms(self) -> DataFrame:
+        return self.levels.filter("NOT is_baseline").withColumn("term", F.concat(F.lit(f"{self.category}_"), "level"))
 
     def learned(self) -> list[tuple[str, str, float]]:
         return [(term, "estimate", estimate) for term, estimate in zip(self.terms, self.estimates)]
 
+    def learned_by_level(self) -> DataFrame | None:
+        return self.category and self._level_terms().select("term", F.lit("estimate"), "estimate")
+
 
 @dataclass(eq=False)
 class LeastSquaresModel(LinearModel):
+    """`flat` holds the combinations of the predictors that never varied within a level of the training rows."""
+
     step = "least_squares"
     std_errors: list[float]
     n: int
     rank: int
     sse: float
     sst: float
+    flat: list[list[float]]
 
     @classmethod
-    def from_moments(
-        cls, moments: Moments, outcome: str, numeric: Sequence[str], levels: Mapping[str, list[str]] | None = None
-    ) -> LeastSquaresModel:
-        """The fit for moments of the model's terms followed by the outcome."""
+    def from_moments(cls, moments: Moments, outcome: str, numeric: Sequence[str]) -> LeastSquaresModel:
+        """The fit for moments of numeric predictors followed by the outcome."""
         fit = least_squares(moments)
         return cls(
             outcome,
             list(numeric),
-            dict(levels or {}),
             means=moments.mean[:-1].tolist(),
             estimates=fit.estimates.tolist(),
             std_errors=fit.std_errors.tolist(),
@@ -102,6 +116,7 @@ class LeastSquaresModel(LinearModel):
             rank=fit.rank,
             sse=fit.sse,
             sst=fit.sst,
+            flat=flat_directions(moments.scatter[:-1, :-1]).T.tolist(),
         )
 
     @property
@@ -112,15 +127,37 @@ class LeastSquaresModel(LinearModel):
     def r_squared(self) -> float:
         return 1 - quotient(self.sse, self.sst)
 
+    def transform_determined(self, dataset: DataFrame) -> DataFrame:
+        """Like `transform`, but `pred` is null too where equally good fits would predict differently."""
+        scored = self.transform(dataset)
+        for direction in self.flat:
+            if self.category is None:
+                scored = scored.withColumn("_seen", F.lit(float(np.dot(direction, self.means))))
+            else:
+                seen = self.levels.select("level", _along(direction).alias("_seen"))
+                scored = with_level_columns(scored, self.category, seen)
+            gap = F.abs(linear_combination(dict(zip(self.numeric, direction))) - F.col("_seen"))
+            tolerance = OFF_FLAT * float(np.abs(direction) @ (1 + np.abs(self.means)))
+            scored = scored.withColumn("pred", F.when(gap <= tolerance, F.col("pred"))).drop("_seen")
+        return scored
+
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each `term` with its `estimate`, classical `std_error`, t `statistic` and two-sided `p_value`."""
-        statistics = list(map(quotient, self.estimates, self.std_errors))
-        p_values = [t_two_sided(statistic, self.df_residual) for statistic in statistics]
-        return small_table(
+        statistics, df = list(map(quotient, self.estimates, self.std_errors)), self.df_residual
+        table = small_table(
             spark,
-            zip(self.terms, self.estimates, self.std_errors, statistics, p_values),
+            zip(self.terms, self.estimates, self.std_errors, statistics, (t_two_sided(t, df) for t in statistics)),
             "term string, estimate double, std_error double, statistic double, p_value double",
         )
+        if self.category is None:
+            return table
+
+        @F.arrow_udf("double")
+        def p_values(statistics: pa.Array) -> pa.Array:
+            return pa.array(np.array([t_two_sided(t, df) for t in to_vector(statistics).tolist()]), from_pandas=True)
+
+        statistic = F.try_divide("estimate", "std_error")
+        return table.union(self._level_terms().select("term", "estimate", "std_error", statistic, p_values(statistic)))
 
     def fit_summary(self, spark: SparkSession) -> DataFrame:
         """One row on how well the model fits its training rows."""
@@ -143,29 +180,82 @@ class LeastSquaresModel(LinearModel):
         return small_table(spark, [(*sizes, *figures.values())], schema)
 
 
-def _with_indicators(groups: Mapping[tuple, Moments], categories: int, width: int) -> tuple[list[list], Moments]:
-    """Pool the moments of each combination of levels, inserting indicator columns before the outcome.
-
-    An indicator is constant within a combination, so the rows never have to carry it. Returns each
-    category's sorted levels too; the first has no indicator. Combinations with a null level are left out.
+def _along(weights: Sequence[float], origin: Sequence[float] | None = None) -> Column:
+    """A combination of the columns `mean_0`, `mean_1`, ... of a table of levels."""
+    names = [f"mean_{position}" for position in range(len(weights))]
+    return linear_combination(dict(zip(names, weights)), centers=None if origin is None else dict(zip(names, origin)))
+
+
+def _fit_with_category(dataset: DataFrame, outcome: str, numeric: list[str], category: str) -> LeastSquaresModel:
+    levels, groups = moments_within_levels(dataset, [*numeric, outcome], category)
+    overall, within = groups.get((), [Moments.empty(len(numeric) + 1)] * 2)
+    model = LeastSquaresModel.from_moments(overall, outcome, numeric)
+    if not overall.n:
+        none = levels.selectExpr("*", "true AS is_baseline", "0D AS estimate", "0D AS std_error")
+        return replace(model, category=category, levels=none, flat=[])
+
+    n_levels, first = levels.agg(F.count("*"), F.min(F.struct("*"))).first()
+    pooled, baseline, scatter = _pool_redundant_levels(levels, first, overall, within)
+    fit, (_, basis) = least_squares(Moments(overall.n, baseline.mean, scatter)), orthonormalize(scatter[:-1, :-1])
+    rank = fit.rank + n_levels - len(pooled)
+    variance = quotient(fit.sse, overall.n - rank - 1)
+    unscaled = np.append(1 / baseline.n + np.sum((baseline.mean[:-1] @ basis) ** 2), (basis**2).sum(axis=1))
+
+    residual = np.append(-np.nan_to_num(fit.estimates[1:]), 1)
+    leverage = sum((_along(direction, baseline.mean) ** 2 for direction in basis.T), 1 / F.col("n") + 1 / baseline.n)
+    has_term = ~F.col("level").isin(pooled)
+    figures = {
+        "is_baseline": F.col("level") == first.level,
+        "estimate": F.when(has_term, _along(residual, baseline.mean)),
+        "std_error": F.when(has_term, F.nanvl(F.sqrt(variance * leverage), F.lit(None))),
+    }
+    return replace(
+        model,
+        estimates=fit.estimates.tolist(),
+        std_errors=(np.sqrt(variance * unscaled) + 0 * fit.estimates).tolist(),
+        rank=rank,
+        sse=fit.sse,
+        flat=flat_directions(within.scatter[:-1, :-1]).T.tolist(),
+        category=category,
+        levels=levels.withColumns(figures),
+        mean_level_effect=float((overall.mean - baseline.mean) @ residual),
+    )
+
+
+def _pool_redundant_levels(
+    levels: DataFrame, first: Sequence, overall: Moments, within: Moments
+) -> tuple[list[str], Moments, np.ndarray]:
+    """The levels without a term of their own, their joint moments, and the scatter within levels after joining them.
+
+    Where a combination of the numeric predictors depends on the level alone, the last level that differs in it
+    from the baseline is a combination of earlier terms. Leaving its term out makes it part of the baseline.
     """
-    keys = sorted(key for key in groups if None not in key)
-    levels = [sorted({key[i] for key in keys}) for i in range(categories)]
-    indicators = [(i, level) for i in range(categories) for level in levels[i][1:]]
-    if width + len(indicators) > MAX_TERMS:
-        raise TooManyGroupsError(f"The model would have more than {MAX_TERMS} terms.")
-    if not keys:
-        return levels, Moments.empty(width)
-    centers = [np.insert(groups[key].mean, -1, [key[i] == level for i, level in indicators]) for key in keys]
-    pooled = Moments.of(np.array(centers), np.array([groups[key].n for key in keys]))
-    measured = [*range(width - 1), -1]
-    pooled.scatter[np.ix_(measured, measured)] += sum(groups[key].scatter for key in keys)
-    return levels, pooled
+
+    def point(level: Sequence) -> Moments:
+        return Moments(level[1], np.array(level[2:]), 0 * overall.scatter)
+
+    used = np.append(orthonormalize(overall.scatter[:-1, :-1])[0], True)
+    pooled, baseline = [first[0]], point(first)
+    while True:
+        scatter = (within.scatter + baseline.scatter) * np.outer(used, used)
+        differs = [
+            F.abs(_along(direction, baseline.mean)) > math.sqrt(COLLINEAR) * float(np.abs(direction) @ overall.sd[:-1])
+            for direction in flat_directions(scatter[:-1, :-1]).T
+            if direction[used[:-1]].any()
+        ]
+        last = differs and levels.filter(F.array_contains(F.array(differs), True)).agg(F.max(F.struct("*"))).first()[0]
+        if not last or last.level in pooled:
+            return pooled, baseline, scatter
+        pooled.append(last.level)
+        baseline += point(last)
 
 
 @dataclass(eq=False)
 class LeastSquares(Stage):
-    """Ordinary least squares with an intercept, on the complete rows. Text predictors are categories."""
+    """Ordinary least squares with an intercept, on the complete rows.
+
+    One text predictor can be a category, with any number of levels. Further ones need `DummyEncode` first.
+    """
 
     outcome: str
     predictors: Sequence[str] | None = None
@@ -174,9 +264,11 @@ class LeastSquares(Stage):
         predictors, texts = chosen_predictors(dataset, self.predictors), columns_of_type(dataset, "string")
         categories = [name for name in predictors if name in texts]
         numeric = [name for name in predictors if name not in texts]
-        groups = moments_by(dataset, [*numeric, self.outcome], by=categories)
-        levels, moments = _with_indicators(groups, len(categories), len(numeric) + 1)
-        return LeastSquaresModel.from_moments(moments, self.outcome, numeric, dict(zip(categories, levels)))
+        if len(categories) > 1:
+            raise ValueError(f"Use DummyEncode for all of {categories} but the one with the most levels.")
+        if categories:
+            return _fit_with_category(dataset, self.outcome, numeric, categories[0])
+        return LeastSquaresModel.from_moments(moments_of(dataset, [*numeric, self.outcome]), self.outcome, numeric)
 
 
 @dataclass(eq=False)
@@ -212,5 +304,5 @@ class ElasticNet(Stage):
             slopes = standardized * moments.inverse_sd[:-1]
             estimates = [center - float(means @ slopes), *slopes.tolist()]
             penalized = [center, *standardized.tolist()]
-            models.append(ElasticNetModel(self.outcome, predictors, {}, means.tolist(), estimates, penalized))
+            models.append(ElasticNetModel(self.outcome, predictors, means.tolist(), estimates, penalized))
         return models

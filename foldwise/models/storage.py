@@ -1,14 +1,16 @@
-"""Saving a fitted chain as one small table, so that it can score rows without its training data."""
+"""Saving a fitted chain so that it can score rows without its training table."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from dataclasses import fields
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from foldwise.features.bases import NaturalSplineModel, OrthogonalPolynomialModel
 from foldwise.features.dummies import DummyEncodeModel
+from foldwise.features.imputation import KnnImputeModel
 from foldwise.features.reduction import CorrelationFilterModel, PartialLeastSquaresModel
 from foldwise.features.scaling import StandardizeModel
 from foldwise.features.stages import Roles
@@ -17,13 +19,14 @@ from foldwise.models.logistic import LogisticRegressionModel
 from foldwise.runtime import small_table
 from foldwise.sources.store import StoredTable
 
-# Neighbour-based stages are absent: their state is the training table itself.
+# The nearest-neighbour models are absent: all their state is the training table itself.
 _STAGES = {
     stage.step: stage
     for stage in (
         Roles,
         StandardizeModel,
         DummyEncodeModel,
+        KnnImputeModel,
         OrthogonalPolynomialModel,
         NaturalSplineModel,
         PartialLeastSquaresModel,
@@ -36,14 +39,36 @@ _STAGES = {
 
 
 def save_model(model: PipelineModel, table: StoredTable) -> None:
-    """Write one row per stage: its `position`, its `step` name and its `state` as JSON."""
+    """Write one row per stage: its `position`, its `step` name and its `state` as JSON.
+
+    State that grows with the data, such as levels or donors, goes into tables of its own. They are written first,
+    and `tables` names their versions, so a stop midway leaves the last saved chain whole.
+    """
     unsupported = [type(stage).__name__ for stage in model.stages if type(stage) not in _STAGES.values()]
     if unsupported:
         raise TypeError(f"These stages cannot be saved: {unsupported}.")
-    stages = [(n, stage.step, json.dumps(asdict(stage))) for n, stage in enumerate(model.stages, start=1)]
-    table.write(small_table(table.spark, stages, "position int, step string, state string"))
+    stages = []
+    for position, stage in enumerate(model.stages, start=1):
+        state, versions = {field.name: getattr(stage, field.name) for field in fields(stage)}, {}
+        for name in [name for name, value in state.items() if isinstance(value, DataFrame)]:
+            part = _part(table, position, name)
+            part.write(state.pop(name))
+            versions[name] = part.newest().number
+        stages.append((position, stage.step, json.dumps(state), json.dumps(versions)))
+    table.write(small_table(table.spark, stages, "position int, step string, state string, tables string"))
 
 
 def load_model(table: StoredTable) -> PipelineModel:
     """The chain saved last."""
-    return PipelineModel([_STAGES[step](**json.loads(state)) for _, step, state in sorted(table.read().collect())])
+    stages = []
+    for position, step, state, versions in sorted(table.read().collect()):
+        settings = json.loads(state)
+        for name, number in json.loads(versions).items():
+            part = _part(table, position, name)
+            settings[name] = part.read([commit for commit in part.commits() if commit.number == number])
+        stages.append(_STAGES[step](**settings))
+    return PipelineModel(stages)
+
+
+def _part(table: StoredTable, position: int, name: str) -> StoredTable:
+    return StoredTable(table.spark, f"{table.path}/stage{position}_{name}")

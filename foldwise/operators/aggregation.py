@@ -12,19 +12,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from foldwise.functions.arrays import columns_to_matrix, lists_to_matrix, rows_by_code, to_vector
-from foldwise.functions.columns import quoted
+from foldwise.functions.columns import column, finite, quoted
 from foldwise.functions.moments import Moments
-from foldwise.runtime import collect_bounded
+from foldwise.functions.solvers import COLLINEAR
+from foldwise.runtime import collect_bounded, materialize
 
 # The most numbers that the moments of all groups may hold together.
 MAX_MOMENT_VALUES = 20_000_000
 
-Design = Callable[[tuple, np.ndarray], np.ndarray]
-
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of the rows that have all the columns."""
@@ -32,17 +32,11 @@ def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
 
 
 def moments_by(
-    rows: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    weight: str | None = None,
-    design: Design | None = None,
-    design_width: int | None = None,
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> dict[tuple, Moments]:
-    """The moments of each of a bounded number of groups, such as folds or levels, in one pass.
+    """The moments of each of a few groups that the caller sets up, such as folds, in one pass.
 
-    Rows with a missing value or no weight are skipped. `design(group, values)` can expand the columns to
-    at most `design_width` others first, for bases that differ between groups.
+    Rows with a missing value or no weight are skipped.
     """
     selected = rows.selectExpr(
         *(f"{quoted(name)} AS key_{i}" for i, name in enumerate(by)),
@@ -52,10 +46,10 @@ def moments_by(
     keys = selected.columns[: len(by)]
     schema = StructType([*selected.schema[: len(by)], StructField("moments", ArrayType(DoubleType()))])
     arrow_schema = to_arrow_schema(schema)
-    limit = MAX_MOMENT_VALUES // ((design_width or len(columns)) + 1) ** 2
+    limit = MAX_MOMENT_VALUES // (len(columns) + 1) ** 2
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _batch_moments(batch, len(keys), design))
+        parts = (part for batch in batches for part in _batch_moments(batch, len(keys)))
         yield _pooled(parts, arrow_schema, limit)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +64,29 @@ def moments_by(
     }
 
 
-def _batch_moments(batch: pa.RecordBatch, keys: int, design: Design | None) -> Iterator[tuple[tuple, Moments]]:
+def moments_within_levels(
+    rows: DataFrame, columns: Sequence[str], category: str, by: Sequence[str] = (), weight: str | None = None
+) -> tuple[DataFrame, dict[tuple, tuple[Moments, Moments]]]:
+    """A table of any number of levels, and each group's moments: overall, and with the scatter within levels only.
+
+    The table has the groups' columns, `level`, its weight `n`, and the means `mean_0`, `mean_1`, ...
+    """
+    means = [f"mean_{position}" for position in range(len(columns))]
+    chosen = rows.select(*by, column(category), F.col(weight) if weight else F.lit(1), *map(finite, columns))
+    chosen = chosen.toDF(*by, "level", "n", *means).filter(" AND ".join(f"{c} IS NOT NULL" for c in ["level", *means]))
+    figures = (F.expr(f"sum(n * {name}) / sum(n) AS {name}") for name in means)
+    levels = materialize(chosen.groupBy(*by, "level").agg(F.sum("n").alias("n"), *figures))
+    both = chosen.withColumn("pooled", F.lit(False)).union(levels.withColumn("pooled", F.lit(True)))
+    parts, groups = moments_by(both, means, ["pooled", *by], "n"), {}
+    for group in {key[1:] for key in parts}:
+        overall, between = parts[False, *group], parts[True, *group]
+        within = overall.scatter - between.scatter
+        varies = np.diag(within) > COLLINEAR * np.diag(overall.scatter)
+        groups[group] = overall, Moments(overall.n, overall.mean, within * np.outer(varies, varies))
+    return levels, groups
+
+
+def _batch_moments(batch: pa.RecordBatch, keys: int) -> Iterator[tuple[tuple, Moments]]:
     numbers = columns_to_matrix(batch.columns[keys:])
     usable = np.flatnonzero(np.isfinite(numbers).all(axis=1) & (numbers[:, -1] > 0))
     codes = np.zeros(len(batch), dtype=np.int64)
@@ -80,8 +96,7 @@ def _batch_moments(batch: pa.RecordBatch, keys: int, design: Design | None) -> I
     for _, members in rows_by_code(codes[usable]):
         chosen = usable[members]
         group = tuple(key[chosen[0]].as_py() for key in batch.columns[:keys])
-        values, weights = numbers[chosen, :-1], numbers[chosen, -1]
-        yield group, Moments.of(design(group, values) if design else values, weights)
+        yield group, Moments.of(numbers[chosen, :-1], numbers[chosen, -1])
 
 
 def _pooled(parts: Iterable[tuple[tuple, Moments]], schema: pa.Schema, limit: int) -> pa.RecordBatch:

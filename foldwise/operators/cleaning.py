@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import column, constant, finite, label_codes, present_sql, quoted
-from foldwise.runtime import collect_bounded
+from foldwise.functions.columns import column, finite, label_codes, present_sql, quoted
+from foldwise.operators.joins import with_level_columns
+from foldwise.operators.ordering import with_position
+from foldwise.runtime import materialize
 
-# A column with more levels than this is a key or free text rather than a category.
-MAX_LEVELS = 10_000
+
+class LabelMismatchWarning(UserWarning):
+    """A category has more or fewer levels than there are labels for it."""
 
 
 class RowKeyError(ValueError):
@@ -68,20 +72,22 @@ def columns_of_type(rows: DataFrame, *types: str) -> list[str]:
     return [name for name, data_type in rows.dtypes if data_type in types]
 
 
-def distinct_levels(rows: DataFrame, category: str) -> list:
-    """The values that a category takes, in ascending order; text goes by code points."""
-    seen = drop_incomplete(rows.select(column(category))).distinct()
-    return sorted(level for (level,) in collect_bounded(seen, MAX_LEVELS, f"levels of {category}"))
+def numbered_levels(rows: DataFrame, category: str) -> DataFrame:
+    """Each `level` that a category takes, with its `level_no` from 1 in ascending order; text goes by code points."""
+    seen = drop_incomplete(rows.select(column(category).alias("level", metadata={"role": "level"}))).distinct()
+    return materialize(with_position(seen, ["level"]).selectExpr("level", "position AS level_no"))
 
 
 def label_levels(rows: DataFrame, category: str, labels: Sequence[str]) -> DataFrame:
-    """Give the i-th smallest value of a column the i-th label, for codes that are not known beforehand."""
-    codes = distinct_levels(rows, category)
-    if len(codes) != len(labels):
-        raise ValueError(f"{category} has {len(codes)} levels, but {len(labels)} labels were given.")
-    listed = constant(codes, f"array<{rows.schema[category].dataType.simpleString()}>")
-    numbered = rows.withColumn(category, F.array_position(listed, column(category)).cast("int"))
-    return numbered.withColumn(category, label_codes(category, labels))
+    """Add `level_no`, which is i for the i-th smallest value of a column, and the i-th `label`.
+
+    Unless there are just as many values as labels, none is guessed: `label` is null, and a warning says so.
+    """
+    levels = numbered_levels(rows, category)
+    if (found := levels.count()) != len(labels):
+        warnings.warn(f"{category} has {found} levels, but {len(labels)} labels.", LabelMismatchWarning, stacklevel=2)
+    numbered = with_level_columns(rows, category, levels.withColumn("level_no", F.col("level_no").cast("int")))
+    return numbered.withColumn("label", F.when(F.lit(found == len(labels)), label_codes("level_no", labels)))
 
 
 def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

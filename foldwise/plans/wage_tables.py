@@ -54,7 +54,7 @@ def expand_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build a prediction grid of all observed ages, years and education levels, with the records behind each."""
     columns = ["age", "year", "education"]
     records = wage_records(load_table(spark, input_dir, "wages"), required=(), also=columns)
-    return combinations.expand_grid(records, columns).withColumnRenamed("n", "n_records")
+    return combinations.counted_grid(records, columns).withColumnRenamed("n", "n_records")
 
 
 def wage_outliers_by_area(spark: SparkSession, input_dir: str) -> DataFrame:

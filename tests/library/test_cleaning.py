@@ -1,7 +1,6 @@
 import pytest
 
 from foldwise.operators import cleaning
-from foldwise.runtime import TooManyGroupsError
 from tests.support.tables import assert_same
 
 
@@ -22,14 +21,10 @@ def test_null_nan_and_infinity_are_all_missing_but_empty_text_is_not(spark):
 def test_labels_follow_the_order_of_the_codes(spark):
     rows = spark.createDataFrame([(1, 30.0), (2, 4.0), (3, None), (4, float("nan"))], "id int, code double")
     labelled = cleaning.label_levels(rows, "code", ["low", "high"])
-    assert_same(labelled, [(1, "high"), (2, "low"), (3, None), (4, None)])
-    with pytest.raises(ValueError, match="2 levels"):
-        cleaning.label_levels(rows, "code", ["only"])
-
-
-def test_a_key_is_not_mistaken_for_a_category(spark):
-    with pytest.raises(TooManyGroupsError, match="levels of id"):
-        cleaning.distinct_levels(spark.range(cleaning.MAX_LEVELS + 1), "id")
+    assert_same(labelled.drop("code"), [(1, 2, "high"), (2, 1, "low"), (3, None, None), (4, None, None)])
+    with pytest.warns(cleaning.LabelMismatchWarning, match="2 levels"):
+        unlabelled = cleaning.label_levels(rows, "code", ["only"])
+    assert_same(unlabelled.drop("code"), [(1, 2, None), (2, 1, None), (3, None, None), (4, None, None)])
 
 
 def test_attached_columns_meet_their_rows_by_key(spark):
