@@ -6,7 +6,7 @@ decide which distances need computing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -30,27 +30,44 @@ class Box(NamedTuple):
     common_tags: int
 
 
+class Cut(NamedTuple):
+    """A node of a tree. Its children are `first_child` and the node after that; a leaf has 0 there."""
+
+    first_child: int
+    axis: int
+    threshold: float
+    center: np.ndarray
+
+
+def median_cuts(points: np.ndarray, scales: np.ndarray, leaf_rows: int) -> list[Cut]:
+    """Halve the points until no leaf has more than `leaf_rows` different ones. Node 0 is the root."""
+    members, cuts = [points], []
+    while len(cuts) < len(members):
+        inside, members[len(cuts)] = members[len(cuts)], None
+        cut = _best_cut(inside, scales) if len(inside) > leaf_rows else None
+        center = inside.sum(axis=0) / max(len(inside), 1)
+        cuts.append(Cut(len(members), *cut, center) if cut else Cut(0, 0, 0.0, center))
+        if cut:
+            above = inside[:, cut[0]] > cut[1]
+            members += [inside[~above], inside[above]]
+    return cuts
+
+
 class BoxTree:
-    """Halves the points until no leaf has more than `leaf_rows` different ones. Node 0 is the root."""
-
-    def __init__(self, points: np.ndarray, scales: np.ndarray, leaf_rows: int):
-        members, cuts, centers = [points], [], []
-        while len(cuts) < len(members):
-            inside, members[len(cuts)] = members[len(cuts)], None
-            cut = _best_cut(inside, scales) if len(inside) > leaf_rows else None
-            cuts.append((len(members), *cut) if cut else (0, 0, 0.0))
-            centers.append(inside.sum(axis=0) / max(len(inside), 1))
-            if cut:
-                above = inside[:, cut[0]] > cut[1]
-                members += [inside[~above], inside[above]]
-        self.first_child, self.axis, self.threshold = map(np.array, zip(*cuts))
-        self.center = np.array(centers)
+    """Cuts of space, and the box around the candidates below each."""
+
+    def __init__(self, cuts: Sequence[Cut]):
+        self.first_child, self.axis, self.threshold, self.center = map(np.array, zip(*cuts))
         self.size = np.zeros(len(cuts), dtype=np.int64)
         self.common_tags = np.full(len(cuts), -1, dtype=np.int64)
-        self.low = np.full((len(cuts), points.shape[1]), np.inf)
+        self.low = np.full(self.center.shape, np.inf)
         self.high = -self.low
 
-    def enclose(self, boxes: Iterable[Box]) -> None:
+    @property
+    def has_cuts(self) -> bool:
+        return len(self.size) > 1
+
+    def enclose(self, boxes: Iterable[Box]) -> BoxTree:
         """Record the leaves' boxes, and give each inner node the box around its two children."""
         for leaf, size, low, high, tags in boxes:
             self.size[leaf], self.low[leaf], self.high[leaf], self.common_tags[leaf] = size, low, high, tags
@@ -60,6 +77,7 @@ class BoxTree:
             self.low[node] = np.minimum(self.low[a], self.low[b])
             self.high[node] = np.maximum(self.high[a], self.high[b])
             self.common_tags[node] = self.common_tags[a] & self.common_tags[b]
+        return self
 
     def _descend(self, count: int, takes_second) -> np.ndarray:
         nodes, rows = np.zeros(count, dtype=np.int32), np.arange(count)
@@ -87,17 +105,18 @@ class BoxTree:
 
         return self._descend(len(queries), takes_second)
 
-    def within_reach(self, queries: Queries, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the queries that it is within reach of. The caller may shrink `reach` on the way."""
+    def within_reach(self, queries: Queries, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each leaf with the queries that reach its box, and how far that is. The caller may shrink `reach`."""
         pending = [(0, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
             bounds = queries.take(rows).lower_bounds(self.low[node], self.high[node], self.common_tags[node])
-            rows = rows[(bounds <= reach[rows]) & (bounds < np.inf)]
+            reached = (bounds <= reach[rows]) & (bounds < np.inf)
+            rows = rows[reached]
             if len(rows) and self.first_child[node]:
                 pending += [(self.first_child[node], rows), (self.first_child[node] + 1, rows)]
             elif len(rows):
-                yield node, rows
+                yield node, rows, bounds[reached]
 
 
 def _best_cut(points: np.ndarray, scales: np.ndarray) -> tuple[int, float] | None:
@@ -120,7 +139,7 @@ class Block:
 
     def __init__(self, points: np.ndarray, tags: np.ndarray, scales: np.ndarray, k: int):
         self.points, self.tags, self.k = points, tags, k
-        self.tree = BoxTree(points, scales, max(SMALLEST_LEAF_LIMIT, 3 * k))
+        self.tree = BoxTree(median_cuts(points, scales, max(SMALLEST_LEAF_LIMIT, 3 * k)))
         self.members = dict(rows_by_code(self.tree.leaf_of(points)))
         self.tree.enclose(
             Box(leaf, len(rows), points[rows].min(0), points[rows].max(0), np.bitwise_and.reduce(tags[rows]))
@@ -151,7 +170,7 @@ class Block:
             reach[rows] = radius[rows] / (1 + slack)
 
         homes = self.tree.home_of(queries)
-        others = ((leaf, rows[homes[rows] != leaf]) for leaf, rows in self.tree.within_reach(queries, reach))
+        others = ((leaf, rows[homes[rows] != leaf]) for leaf, rows, _ in self.tree.within_reach(queries, reach))
         for leaf, rows in chain(rows_by_code(homes), others):
             for start in range(0, len(rows), SCAN_ROWS):
                 scan(leaf, rows[start : start + SCAN_ROWS])

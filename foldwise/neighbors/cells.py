@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,84 +12,105 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import lists_to_matrix, split_into_lists, to_vector
 from foldwise.functions.columns import constant
-from foldwise.neighbors.boxes import Box, BoxTree
-from foldwise.neighbors.distance import Metric, queries_by_formula
+from foldwise.neighbors.boxes import Box, BoxTree, Cut, median_cuts
+from foldwise.neighbors.distance import Metric, Queries, queries_by_formula
 from foldwise.runtime import materialize
 
-# The cuts are learned from a sample of at most about the product of these two.
-MAX_CELLS = 2**15
+# An oversized cell is cut into at most about this many at a time, by a sample of this many rows for each.
+FAN_OUT = 1024
 SAMPLE_ROWS_PER_CELL = 64
 
 
-class Cells:
-    """The boxes of the cells, and the numbered parts in which their candidates are stored.
+def questions(
+    points: pa.Array, metric_lists: pa.Array, metrics: Sequence[Metric]
+) -> Iterator[tuple[np.ndarray, np.ndarray, Queries]]:
+    """Each row once per metric in its list, by formula: the places in the flattened lists, the rows, the queries."""
+    rows = np.repeat(np.arange(len(points)), to_vector(metric_lists.value_lengths()))
+    matrix = lists_to_matrix(points, len(metrics[0].scales)).T[rows]
+    for places, queries in queries_by_formula(matrix, to_vector(metric_lists.flatten()), metrics):
+        yield places, rows[places], queries
 
-    A cell is one part, unless it turns out to hold more than `part_rows` and is shared among several.
-    """
-
-    def __init__(self, tree: BoxTree, part_rows: int):
-        self.tree = tree
-        self.parts = np.where(tree.first_child == 0, np.ceil(tree.size / part_rows), 0).astype(np.int32)
-        self.first_part = np.cumsum(self.parts, dtype=np.int32) - self.parts
 
-    def _queries(self, points: pa.Array, metric_numbers: pa.Array, metrics: Sequence[Metric]):
-        matrix = lists_to_matrix(points, self.tree.low.shape[1]).T
-        return queries_by_formula(matrix, to_vector(metric_numbers), metrics)
+def home_cell(tree: BoxTree, metrics: Sequence[Metric], point: str, metric_list: str) -> Column:
+    """The cell in which a query row looks first."""
 
-    def home_part(self, point: str, metric_number: str, metrics: Sequence[Metric]) -> Column:
-        """The part in which a query row looks first."""
+    @F.arrow_udf("int")
+    def home_cell(points: pa.Array, metric_lists: pa.Array) -> pa.Array:
+        cells = np.zeros(len(points), dtype=np.int32)
+        for _, rows, queries in questions(points, metric_lists, metrics):
+            cells[rows] = tree.home_of(queries)
+        return pa.array(cells)
 
-        @F.arrow_udf("int")
-        def home_part(points: pa.Array, metric_numbers: pa.Array) -> pa.Array:
-            parts = np.zeros(len(points), dtype=np.int32)
-            for rows, queries in self._queries(points, metric_numbers, metrics):
-                parts[rows] = self.first_part[self.tree.home_of(queries)]
-            return pa.array(parts)
+    return home_cell(point, F.slice(metric_list, 1, 1)) if tree.has_cuts else F.lit(0)
 
-        return home_part(point, metric_number)
 
-    def parts_in_reach(self, point: str, metric_number: str, metrics: Sequence[Metric], reach: Column) -> Column:
-        """The parts whose box lies within `reach` of a query row."""
+def cells_in_reach(tree: BoxTree, metrics: Sequence[Metric], point: str, metric_list: str, reaches: Column) -> Column:
+    """The cells whose box lies within a query row's reach under any of its metrics, nearest first."""
 
-        @F.arrow_udf("array<int>")
-        def parts_in_reach(points: pa.Array, metric_numbers: pa.Array, reaches: pa.Array) -> pa.Array:
-            visits = [np.zeros((2, 0), dtype=np.int64)]
-            for rows, queries in self._queries(points, metric_numbers, metrics):
-                for leaf, near in self.tree.within_reach(queries, to_vector(reaches)[rows]):
-                    parts = self.first_part[leaf] + np.arange(self.parts[leaf])
-                    visits.append([np.repeat(rows[near], len(parts)), np.tile(parts, len(near))])
-            owners, parts = np.hstack(visits)
-            in_order = pa.array(parts[np.argsort(owners)], pa.int32())
-            return split_into_lists(in_order, np.bincount(owners, minlength=len(points)))
+    @F.arrow_udf("array<int>")
+    def cells_in_reach(points: pa.Array, metric_lists: pa.Array, reach_lists: pa.Array) -> pa.Array:
+        visits = [np.zeros((3, 0))]
+        for places, rows, queries in questions(points, metric_lists, metrics):
+            for cell, near, bounds in tree.within_reach(queries, to_vector(reach_lists.flatten())[places]):
+                visits.append([np.full(len(near), cell), bounds, rows[near]])
+        visits = np.hstack(visits)
+        in_order = pa.array(visits[0, np.lexsort(visits)].astype(np.int32))
+        return split_into_lists(in_order, np.bincount(visits[2].astype(int), minlength=len(points)))
 
-        return parts_in_reach(point, metric_number, reach)
+    return cells_in_reach(point, metric_list, reaches)
 
 
-def divide_into_cells(
-    candidates: DataFrame, n: int, scales: np.ndarray, cell_rows: int, part_rows: int
-) -> tuple[DataFrame, Cells]:
-    """Give each of `n` candidates (`key`, `point`, `tags`) its `part`.
+def divide_into_cells(candidates: DataFrame, scales: np.ndarray, cell_rows: int) -> tuple[DataFrame, BoxTree]:
+    """Give each candidate (`key`, `point`, `tags`) its `cell`, a leaf of the returned tree.
 
-    The sample only balances the cells. Their boxes are measured on all rows, so it cannot affect a result.
+    Starting from one cell, every cell with more than `cell_rows` is cut by space, on an executor, until none is
+    left but those that are mostly a single point. The driver gets one box per cell. Boxes are measured on all
+    rows, so the samples behind the cuts cannot affect an exact search, and they depend on the keys alone.
     """
-    width = len(scales)
-    sample_rows = min(math.ceil(n / cell_rows), MAX_CELLS) * SAMPLE_ROWS_PER_CELL
-    sample = candidates.filter(F.pmod(F.xxhash64("key"), F.lit(n)) < sample_rows).select("point").toArrow()
-    points = lists_to_matrix(sample["point"], width)
-    tree = BoxTree(points.T[np.lexsort(points)], scales, min(SAMPLE_ROWS_PER_CELL * 5 // 4, cell_rows))
-
-    @F.arrow_udf("int")
-    def cell_of(points: pa.Array) -> pa.Array:
-        return pa.array(tree.leaf_of(lists_to_matrix(points, width).T))
-
-    placed = materialize(candidates.withColumn("cell", cell_of("point")))
-
+    cuts, uncuttable = [Cut(0, 0, 0.0, np.zeros(len(scales)))], set()
+    placed = candidates.withColumn("cell", F.lit(0))
+    while True:
+        placed = materialize(placed)
+        boxes = _boxes(placed, len(scales))
+        oversized = {box.leaf: box.size for box in boxes if box.size > cell_rows and box.leaf not in uncuttable}
+        if not oversized:
+            return placed, BoxTree(cuts).enclose(boxes)
+        for cell, finer in _finer_cuts(placed, oversized, scales, cell_rows):
+            shift = len(cuts) - 1
+            cuts[cell], *added = (Cut(cut[0] and cut[0] + shift, *cut[1:]) for cut in finer)
+            cuts += added
+            uncuttable.add(cell)
+        placed = placed.withColumn("cell", _cell_of(BoxTree(cuts), len(scales)))
+
+
+def _boxes(placed: DataFrame, width: int) -> list[Box]:
     def limits(extreme: str) -> Column:
         each = (f"if(count(point[{i}]) = count(*), {extreme}(point[{i}]), double('NaN'))" for i in range(width))
         return F.expr(f"array({', '.join(each)})")
 
     boxes = placed.groupBy("cell").agg(F.count("*"), limits("min"), limits("max"), F.bit_and("tags"))
-    tree.enclose(Box(*box) for box in boxes.collect())
-    cells = Cells(tree, part_rows)
-    first, count = (constant(v.tolist(), "array<int>")[F.col("cell")] for v in (cells.first_part, cells.parts))
-    return placed.withColumn("part", first + F.pmod(F.hash("key"), count)).drop("cell"), cells
+    return [Box(*box) for box in boxes.collect()]
+
+
+def _finer_cuts(placed: DataFrame, sizes: dict[int, int], scales: np.ndarray, cell_rows: int) -> list[tuple[int, list]]:
+    def cut(sample: pa.Table) -> pa.Table:
+        points = lists_to_matrix(sample["point"], len(scales))
+        cuts = median_cuts(points.T[np.lexsort(points)], scales, min(SAMPLE_ROWS_PER_CELL * 5 // 4, cell_rows))
+        rows = [[*cut[:3], *cut.center] for cut in cuts]
+        return pa.table({"cell": sample["cell"][:1], "cuts": pa.array([rows], pa.list_(pa.list_(pa.float64())))})
+
+    shares = [0.0] * (max(sizes) + 1)
+    for cell, size in sizes.items():
+        shares[cell] = min(math.ceil(2 * size / cell_rows), FAN_OUT) * SAMPLE_ROWS_PER_CELL / size
+    draw = F.pmod(F.xxhash64("key", "cell"), 2**53) / 2**53
+    sample = placed.filter(draw < F.get(constant(shares, "array<double>"), "cell"))
+    found = sample.groupBy("cell").applyInArrow(cut, "cell int, cuts array<array<double>>").collect()
+    return [(cell, [(int(c[0]), int(c[1]), c[2], np.array(c[3:])) for c in cuts]) for cell, cuts in sorted(found)]
+
+
+def _cell_of(tree: BoxTree, width: int) -> Column:
+    @F.arrow_udf("int")
+    def cell_of(points: pa.Array) -> pa.Array:
+        return pa.array(tree.leaf_of(lists_to_matrix(points, width).T))
+
+    return cell_of("point")

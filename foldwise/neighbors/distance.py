@@ -19,13 +19,15 @@ class Metric:
 
     Differences are multiplied by `scales` and combined by the Minkowski `power`; a column that either row
     lacks adds nothing. With `gower`, the result is divided by the number of columns that both rows have
-    (Gower, 1971). A candidate is ruled out if its tags share a bit with `barred`.
+    (Gower, 1971). A candidate is ruled out if its tags share a bit with `barred`. The columns at the
+    `nominal` positions hold codes of categories, which are never more than 1 apart.
     """
 
     scales: Sequence[float]
     power: float = 2
     gower: bool = False
     barred: int = 0
+    nominal: tuple[int, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -37,20 +39,22 @@ class Queries:
     barred: np.ndarray
     power: float
     gower: bool
+    nominal: tuple[int, ...]
 
     def __len__(self) -> int:
         return len(self.points)
 
     def take(self, rows: np.ndarray) -> Queries:
-        return Queries(self.points[rows], self.scales[rows], self.barred[rows], self.power, self.gower)
+        return Queries(self.points[rows], self.scales[rows], self.barred[rows], self.power, self.gower, self.nominal)
 
     def distances(self, points: np.ndarray, tags: np.ndarray) -> np.ndarray:
         """By query and candidate; infinite for one that is barred or has no column in common."""
         total = np.zeros((len(self), len(points)))
-        for mine, scale, theirs in zip(self.points.T, self.scales.T, points.T.copy()):
+        for axis, (mine, scale, theirs) in enumerate(zip(self.points.T, self.scales.T, points.T.copy())):
             gaps = mine[:, None] - theirs
             gaps *= scale[:, None]
-            total += self._raised(np.fmax(np.abs(gaps, out=gaps), 0, out=gaps))
+            np.fmax(np.abs(gaps, out=gaps), 0, out=gaps)
+            total += self._raised(np.minimum(gaps, 1) if axis in self.nominal else gaps)
         total **= 1 / self.power
         if self.gower:
             shared = np.isfinite(self.points).astype(float) @ np.isfinite(points).T
@@ -61,6 +65,8 @@ class Queries:
     def lower_bounds(self, low: np.ndarray, high: np.ndarray, common_tags: np.ndarray) -> np.ndarray:
         """No candidate in the box is nearer than this. A column that some of them lack has NaN limits."""
         gaps = np.fmax(np.fmax(low - self.points, self.points - high), 0) * self.scales
+        for axis in self.nominal:
+            gaps[:, axis] = np.minimum(gaps[:, axis], 1)
         bounds = self._raised(gaps).sum(axis=1) ** (1 / self.power) * (1 - _SAFETY)
         if self.gower:
             present = np.isfinite(self.points).sum(axis=1)
@@ -79,7 +85,7 @@ def queries_by_formula(
     """Divide query rows by the formula of their metric, and give the positions of each part."""
     scales = np.array([metric.scales for metric in metrics], dtype=float)
     barred = np.array([metric.barred for metric in metrics], dtype=np.int64)
-    formulas = [(metric.power, metric.gower) for metric in metrics]
+    formulas = [(metric.power, metric.gower, metric.nominal) for metric in metrics]
     for formula in sorted(set(formulas)):
         rows = np.flatnonzero(np.array([other == formula for other in formulas])[metric_numbers])
         numbers = metric_numbers[rows]

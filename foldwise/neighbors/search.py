@@ -3,7 +3,7 @@
 1. Of candidates at one point, only the `k` with the lowest keys can ever be chosen, so only they are kept.
 2. The candidates are divided into cells of space that each fit in a task.
 3. Each query row meets its own cell. The k-th distance found there limits where it still has to look.
-4. It then visits only the other cells within that distance, and Spark merges what the visits find.
+4. It then visits the other cells within that distance in rounds, nearest first, and the distance shrinks each round.
 
 A cell that draws many queries is copied to several tasks, so no point or region is a hot spot.
 """
@@ -22,15 +22,16 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from foldwise.functions.arrays import lists_to_matrix, split_into_lists, to_vector
 from foldwise.functions.columns import column, constant, finite, quoted
 from foldwise.neighbors.boxes import Block
-from foldwise.neighbors.cells import divide_into_cells
-from foldwise.neighbors.distance import Metric, queries_by_formula
-from foldwise.runtime import materialize, partitions_for, task_slots
+from foldwise.neighbors.cells import cells_in_reach, divide_into_cells, home_cell, questions
+from foldwise.neighbors.distance import Metric
+from foldwise.runtime import materialize, partitions_for, task_slots, union_all
 
-# The number of candidates that a cell aims at, and the most that one task may hold.
+# A cell with more candidates than this is cut.
 CELL_ROWS = 50_000
-PART_ROWS = 1_000_000
-# A tile is the queries that meet one part in one call. These bound its queries and the neighbours it returns.
-SMALLEST_TILE = 250
+# A query visits this many other cells in the first round, and this many times more in each further one.
+VISITS = 4
+# A tile is the queries that meet one cell in one call. These bound its queries and the neighbours it returns.
+SMALLEST_TILE = 500
 LARGEST_TILE = 40_000
 TILE_NEIGHBORS = 2_000_000
 # Tags are bits of a 64-bit integer.
@@ -65,10 +66,8 @@ class NeighborIndex:
             "copy_no", F.row_number().over(Window.partitionBy(*axes, "tags").orderBy("key"))
         )
         point = F.array(*axes).alias("point")
-        kept = materialize(numbered.filter(f"copy_no <= {k}").select("key", point, "value", "tags"))
-        self.candidates, self.cells = kept.withColumn("part", F.lit(0)), None
-        if (n := kept.count()) > CELL_ROWS:
-            self.candidates, self.cells = divide_into_cells(kept, n, self.scales, CELL_ROWS, PART_ROWS)
+        kept = numbered.filter(f"copy_no <= {k}").select("key", point, "value", "tags")
+        self.candidates, self.cells = divide_into_cells(kept, self.scales, CELL_ROWS)
 
     def search(
         self, queries: DataFrame, metrics: Sequence[Metric], metric_number: Column | int = 0, slack: float = 0.0
@@ -78,48 +77,62 @@ class NeighborIndex:
         `metric_number` picks each row's metric. A `slack` above 0 makes the search approximate: it skips the
         boxes that could not bring the k-th neighbour nearer by the factor `1 + slack` (Arya and others, 1998).
         """
-        asked = queries.withColumns({"_point": point_of(self.columns), "_metric": F.lit(metric_number)})
-        home = F.lit(0) if self.cells is None else self.cells.home_part("_point", "_metric", metrics)
+        found = self.search_many(queries, metrics, F.array(F.lit(metric_number)), slack)
+        return found.withColumn("neighbors", F.col("neighbor_lists")[0]).drop("neighbor_lists")
+
+    def search_many(
+        self, queries: DataFrame, metrics: Sequence[Metric], metric_numbers: Column, slack: float = 0.0
+    ) -> DataFrame:
+        """Add `neighbor_lists`, the `neighbors` under each of a row's `metric_numbers`, in one trip of the row."""
+        asked = queries.withColumns({"_point": point_of(self.columns), "_metrics": metric_numbers})
+        bookkeeping = {
+            "_cell": home_cell(self.cells, metrics, "_point", "_metrics"),
+            "_radii": F.array_repeat(F.lit(math.inf), F.size("_metrics")),
+            "_query": F.monotonically_increasing_id(),
+        }
         # The checkpoint pins the query numbers, which would otherwise change when a task is retried.
-        bookkeeping = {"_part": home, "_radius": F.lit(math.inf), "_query": F.monotonically_increasing_id()}
-        found = self._meet_parts(materialize(asked.withColumns(bookkeeping)), metrics, slack)
-        if self.cells is not None:
-            found = self._visit_other_parts(found, metrics, slack)
-        return found.select(*map(quoted, queries.columns), "neighbors")
-
-    def _visit_other_parts(self, found: DataFrame, metrics: Sequence[Metric], slack: float) -> DataFrame:
-        radius = F.coalesce(F.get("neighbors", self.k - 1)["distance"], "_radius")
-        reached = self.cells.parts_in_reach("_point", "_metric", metrics, F.col("_radius") / (1 + slack))
-        first = found.withColumn("_radius", radius)
-        first = materialize(first.withColumn("_others", F.array_remove(reached, F.col("_part"))))
-
-        visits = first.select("_query", "_point", "_metric", "_radius", F.explode("_others").alias("_part"))
-        further = (
-            self._meet_parts(materialize(visits), metrics, slack)
-            .filter("size(neighbors) > 0")
-            .groupBy("_query")
-            .agg(F.flatten(F.collect_list("neighbors")).alias("_further"))
-        )
-        merged = F.coalesce(F.slice(F.sort_array(F.concat("neighbors", "_further")), 1, self.k), "neighbors")
-        revised = first.filter("size(_others) > 0").join(further, "_query", "left").withColumn("neighbors", merged)
-        return first.filter("size(_others) = 0").unionByName(revised.drop("_further"))
-
-    def _meet_parts(self, asked: DataFrame, metrics: Sequence[Metric], slack: float) -> DataFrame:
-        """Add the `neighbors` that each row has within `_radius` in its `_part`."""
-        spark = asked.sparkSession
-        demand = np.zeros(1 if self.cells is None else self.cells.parts.sum())
-        for part, count in asked.groupBy("_part").count().collect():
-            demand[part] = count
-        tiles = _tiles_per_part(demand, min(LARGEST_TILE, TILE_NEIGHBORS / self.k), task_slots(spark))
+        found = self._meet_cells(materialize(asked.withColumns(bookkeeping)), metrics, slack)
+        found, finished, visits = found.withColumn("_visited", F.array("_cell")), [], VISITS
+        while self.cells.has_cuts:
+            found = materialize(self._with_next_cells(found, metrics, slack, visits))
+            unfinished = found.filter("size(_next) > 0")
+            if unfinished.isEmpty():
+                found = found.drop("_next")
+                break
+            finished.append(found.filter("size(_next) = 0").drop("_next"))
+            found, visits = self._visit_next_cells(unfinished, metrics, slack), visits * VISITS
+        return union_all([*finished, found]).select(*map(quoted, queries.columns), "neighbor_lists")
+
+    def _with_next_cells(self, found: DataFrame, metrics: Sequence[Metric], slack: float, visits: int) -> DataFrame:
+        radii = F.expr(f"transform(neighbor_lists, near -> nvl(get(near, {self.k - 1}).distance, double('inf')))")
+        reaches = F.transform("_radii", lambda radius: radius / (1 + slack))
+        unvisited = F.array_except(cells_in_reach(self.cells, metrics, "_point", "_metrics", reaches), "_visited")
+        return found.withColumn("_radii", radii).withColumn("_next", F.slice(unvisited, 1, visits))
+
+    def _visit_next_cells(self, found: DataFrame, metrics: Sequence[Metric], slack: float) -> DataFrame:
+        visits = found.select("_query", "_point", "_metrics", "_radii", F.explode("_next").alias("_cell"))
+        fruitful = self._meet_cells(visits, metrics, slack).filter("size(flatten(neighbor_lists)) > 0")
+        further = fruitful.groupBy("_query").agg(F.collect_list("neighbor_lists").alias("_further"))
+        both = "concat(near, flatten(transform(_further, lists -> lists[i])))"
+        merged = f"transform(neighbor_lists, (near, i) -> nvl(slice(sort_array({both}), 1, {self.k}), near))"
+        revised = {"neighbor_lists": F.expr(merged), "_visited": F.concat("_visited", "_next")}
+        return found.join(further, "_query", "left").withColumns(revised).drop("_further", "_next")
+
+    def _meet_cells(self, asked: DataFrame, metrics: Sequence[Metric], slack: float) -> DataFrame:
+        """Add the `neighbor_lists` that each row has within its `_radii` in its `_cell`."""
+        spark, demand = asked.sparkSession, np.zeros(len(self.cells.size))
+        for cell, count in asked.groupBy("_cell").agg(F.sum(F.size("_metrics"))).collect():
+            demand[cell] = count
+        tiles = _tiles_per_cell(demand, min(LARGEST_TILE, TILE_NEIGHBORS / self.k), task_slots(spark))
         starts = constant(np.cumsum([0, *tiles]).tolist(), "array<int>")
-        bounds = {"_first": starts[F.col("_part")], "_end": starts[F.col("_part") + 1]}
+        bounds = {"_first": starts[F.col("_cell")], "_end": starts[F.col("_cell") + 1]}
 
         def tiled(rows: DataFrame, tile: Column) -> DataFrame:
             placed = rows.withColumns(bounds).filter("_end > _first").withColumn("_tile", tile).drop(*bounds)
             return placed.repartitionById(partitions_for(spark, int(tiles.sum())), "_tile")
 
         left = tiled(asked, F.expr("_first + pmod(hash(_query), _end - _first)"))
-        right = tiled(self.candidates.withColumnRenamed("part", "_part"), F.expr("explode(sequence(_first, _end - 1))"))
+        right = tiled(self.candidates.withColumnRenamed("cell", "_cell"), F.expr("explode(sequence(_first, _end - 1))"))
         carried = [StructField(name, right.schema[name].dataType) for name in ("key", "value")]
         neighbors = ArrayType(StructType([StructField("distance", DoubleType()), *carried]))
         scales, k = self.scales, self.k
@@ -128,12 +141,12 @@ class NeighborIndex:
             .cogroup(right.groupBy("_tile"))
             .applyInArrow(
                 lambda queries, candidates: _search_tile(queries, candidates, metrics, scales, k, slack),
-                StructType([*left.schema, StructField("neighbors", neighbors)]),
+                StructType([*left.schema, StructField("neighbor_lists", ArrayType(neighbors))]),
             )
         )
 
 
-def _tiles_per_part(demand: np.ndarray, largest: float, slots: int) -> np.ndarray:
+def _tiles_per_cell(demand: np.ndarray, largest: float, slots: int) -> np.ndarray:
     """Enough tiles that none exceeds `largest` queries, and then more until the last wave of tasks is full."""
     tiles = np.ceil(demand / largest).astype(int)
     for _ in range(-tiles.sum() % slots):
@@ -146,16 +159,18 @@ def _tiles_per_part(demand: np.ndarray, largest: float, slots: int) -> np.ndarra
 def _search_tile(
     asked: pa.Table, candidates: pa.Table, metrics: Sequence[Metric], scales: np.ndarray, k: int, slack: float
 ) -> pa.Table:
-    distances = np.full((len(asked), k), np.inf)
-    numbers = np.zeros((len(asked), k), dtype=np.int32)
+    targets, metric_lists, radii = (asked[name].combine_chunks() for name in ("_point", "_metrics", "_radii"))
+    radius = to_vector(radii.flatten())
+    distances = np.full((len(radius), k), np.inf)
+    numbers = np.zeros((len(radius), k), dtype=np.int32)
     candidates = candidates.sort_by("key")
     if len(asked) and len(candidates):
         points = np.ascontiguousarray(lists_to_matrix(candidates["point"], len(scales)).T)
         block = Block(points, to_vector(candidates["tags"]), scales, k)
-        targets, radius = lists_to_matrix(asked["_point"], len(scales)).T, to_vector(asked["_radius"])
-        for rows, queries in queries_by_formula(targets, to_vector(asked["_metric"]), metrics):
-            distances[rows], numbers[rows] = block.nearest(queries, radius[rows], slack)
+        for places, _, queries in questions(targets, metric_lists, metrics):
+            distances[places], numbers[places] = block.nearest(queries, radius[places], slack)
     found = distances < np.inf
     carried = [candidates[name].combine_chunks().take(numbers[found]) for name in ("key", "value")]
     neighbors = pa.StructArray.from_arrays([distances[found], *carried], ["distance", "key", "value"])
-    return asked.append_column("neighbors", split_into_lists(neighbors, found.sum(axis=1)))
+    lists = split_into_lists(split_into_lists(neighbors, found.sum(axis=1)), to_vector(radii.value_lengths()))
+    return asked.append_column("neighbor_lists", lists)

@@ -1,5 +1,7 @@
 """The neighbour join, with cells so small that a few hundred rows behave like a large table."""
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,19 +10,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foldwise.models.knn import KnnClassifier, KnnRegressor, neighbor_graph
-from foldwise.neighbors import search
+from foldwise.neighbors import cells, search
 from foldwise.neighbors.boxes import Block
 from foldwise.neighbors.distance import Metric, queries_by_formula
 from foldwise.operators.resampling import vfold_cv
-from foldwise.plans import democracy_knn, democracy_logistic
+from foldwise.plans import democracy_knn, democracy_logistic, distances, wage_features
 from foldwise.sources.store import Store
 from foldwise.tuning.knn import KnnGrid, tune_knn_regressor
 from tests.support.tables import assert_same
 
 
 def shrink_cells(monkeypatch):
-    for name, value in dict(CELL_ROWS=40, PART_ROWS=30, TILE_NEIGHBORS=4000, SMALLEST_TILE=10).items():
+    for name, value in dict(CELL_ROWS=40, TILE_NEIGHBORS=4000, SMALLEST_TILE=10).items():
         monkeypatch.setattr(search, name, value)
+    monkeypatch.setattr(cells, "FAN_OUT", 3)
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=60)
@@ -33,10 +36,10 @@ def test_pruning_inside_a_task_never_changes_the_answer(seed, n, width, kind):
     tags, scales, k = 1 << random.integers(0, 3, n), random.choice([0, 0.5, 2], width), int(random.integers(1, 30))
     metrics = [Metric(scales, 1 if kind == "gower" else kind, kind == "gower", barred) for barred in (0, 1, 6, 7)]
     ((_, queries),) = queries_by_formula(points[n:], np.arange(40) % 4, metrics)
-    distances, numbers = Block(points[:n], tags, scales, k).nearest(queries, np.full(40, np.inf), 0)
+    found, numbers = Block(points[:n], tags, scales, k).nearest(queries, np.full(40, np.inf), 0)
     for row, everything in enumerate(queries.distances(points[:n], tags)):
         expected = [number for number in np.argsort(everything, kind="stable")[:k] if everything[number] < np.inf]
-        assert numbers[row][distances[row] < np.inf].tolist() == expected
+        assert numbers[row][found[row] < np.inf].tolist() == expected
 
 
 def test_search_across_cells_is_exact_with_ties_copies_outliers_and_text_keys(spark, monkeypatch):
@@ -47,7 +50,8 @@ def test_search_across_cells_is_exact_with_ties_copies_outliers_and_text_keys(sp
     rows = pd.DataFrame(dict(name=[f"row {n:03d}" for n in range(900)], x=points[:, 0], y=points[:, 1]))
     table = spark.createDataFrame(rows.sample(frac=1, random_state=0))
     index = search.NeighborIndex(table, "name", ["x", "y"], [1, 1], k=35)
-    assert (index.cells.parts > 0).sum() > 8 and index.cells.parts.max() > 1
+    sizes = index.cells.size[index.cells.first_child == 0]
+    assert len(sizes) > 5 * cells.FAN_OUT and sizes.max() <= search.CELL_ROWS
     assert index.candidates.count() < 650
 
     found = dict(index.search(table, [Metric([1, 2], power=1)]).select("name", "neighbors.key").collect())
@@ -56,7 +60,13 @@ def test_search_across_cells_is_exact_with_ties_copies_outliers_and_text_keys(sp
 
 
 @pytest.mark.parametrize(
-    "analysis", [democracy_logistic.knn_impute, democracy_knn.knn_regress, democracy_knn.tune_knn_classify]
+    "analysis",
+    [
+        democracy_logistic.knn_impute,
+        wage_features.knn_impute_categories,
+        democracy_knn.knn_regress,
+        democracy_knn.tune_knn_classify,
+    ],
 )
 def test_results_do_not_depend_on_the_cells(made_up, monkeypatch, analysis):
     in_one_cell = made_up.run(analysis)
@@ -75,6 +85,16 @@ def test_approximate_search_across_cells_keeps_its_distance_guarantee(spark, mon
     assert np.mean(found <= true[:, -1:] + 1e-9) > 0.9
 
 
+def test_default_slack_finds_nine_in_ten_true_neighbors_on_ten_columns_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(search, "CELL_ROWS", 500)
+    points = pd.DataFrame(np.random.default_rng(3).normal(size=(4000, 10)), columns=list("abcdefghij"))
+    slack = inspect.signature(distances.approx_nearest_neighbors).parameters["slack"].default
+    graph = neighbor_graph(spark.createDataFrame(points.reset_index()), "index", list(points), k=21, slack=slack)
+    found, scaled = graph.toPandas(), (points / points.std()).to_numpy()
+    radii = np.array([np.sort(np.linalg.norm(scaled - point, axis=1))[21] for point in scaled])
+    assert len(found) == 21 * 4000 and np.mean(found.distance <= radii[found["index"]] + 1e-9) >= 0.9
+
+
 def test_incomplete_rows_and_too_few_training_rows_get_no_prediction(spark):
     train = spark.range(6).selectExpr("id", "id AS x", "id * 10 AS y", "if(id < 3, 'a', 'b') AS class")
     new = spark.createDataFrame([(4.9,), (None,), (float("inf"),)], "x double")
