@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from foldwise.features.bases import NaturalSpline, OrthogonalPolynomial
@@ -15,6 +17,7 @@ from foldwise.features.dummies import DummyEncode
 from foldwise.features.reduction import CorrelationFilter, PartialLeastSquares
 from foldwise.features.scaling import Standardize
 from foldwise.features.stages import Roles, learned_state
+from foldwise.models import logistic
 from foldwise.models.knn import KnnRegressor
 from foldwise.models.linear import ElasticNet, LeastSquares
 from foldwise.models.logistic import LogisticRegression
@@ -67,6 +70,7 @@ def test_logistic_regression_agrees_with_mllib(rows):
     [
         pytest.param("id", "id % 7", "id >= 20", id="separable"),
         pytest.param("int(id < 5)", "id % 7", "id < 5 OR id % 2 = 0", id="partly separable"),
+        pytest.param("id % 5 + int(id < 5)", "id % 5", "id < 5 OR id % 2 = 0", id="partly separable, aslant"),
         pytest.param("id", "3 - 2 * id", "id % 2 = 0", id="collinear"),
         pytest.param("id", "id % 7", "true", id="one class"),
     ],
@@ -84,6 +88,40 @@ def test_two_tight_clusters_with_one_stray_each_still_have_a_maximum(spark):
     assert model.estimates == pytest.approx([-math.log(299), 2 * math.log(299)])
 
 
+@pytest.mark.parametrize("extreme", [1e13, 1e24])
+def test_one_extreme_row_on_its_own_side_leaves_the_fit_of_the_others(rows, frame, extreme):
+    odd, others = frame[frame.y > 5].id.min(), frame.drop(frame[frame.y > 5].id.min())
+    moved = rows.withColumn("b", F.expr(f"if(id = {odd}, {extreme}, b)")).coalesce(1)
+    model = LogisticRegression("class", ["no", "yes"], X).fit(moved)
+    estimates, errors = brute.logistic(others[X], others.y > 5)
+    assert model.estimates == pytest.approx(estimates, rel=1e-6) and model.std_errors == pytest.approx(errors, rel=1e-6)
+
+
+def test_running_out_of_steps_is_an_error_rather_than_no_fit(rows, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_STEPS", 2)
+    with pytest.raises(logistic.ConvergenceError):
+        LogisticRegression("class", ["no", "yes"], X).fit(rows)
+
+
+def test_parameter_maps_and_the_stock_cross_validator_set_a_stage(rows):
+    net = ElasticNet("y")
+    workflow, penalty = Pipeline(stages=[Roles("y", X), net]), net.getParam("penalty")
+    assert workflow.fit(rows, {penalty: 100.0}).stages[-1].estimates[1:] == [0, 0, 0] and net.penalty == 0
+    grid = ParamGridBuilder().addGrid(penalty, [100.0, 0.01]).build()
+    evaluator = RegressionEvaluator(predictionCol="pred", labelCol="y")
+    tuned = CrossValidator(estimator=workflow, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2).fit(rows)
+    assert tuned.bestModel.stages[-1].estimates == pytest.approx(ElasticNet("y", X, 0.01).fit(rows).estimates)
+
+
+def test_a_level_that_earlier_terms_explain_has_no_term(spark, rows, frame):
+    by_kind = {"1. low": 1.0, "High": 4.0, "high": 2.0}
+    design = pd.DataFrame({"a": frame.a, "rank": frame.kind.map(by_kind), "kind_High": frame.kind == "High"})
+    ranked = spark.createDataFrame(frame.assign(rank=design["rank"]))
+    table = LeastSquares("y", ["a", "rank", "kind"]).fit(ranked).coefficients(spark).toPandas()
+    assert table.term[table.estimate.isna()].tolist() == ["kind_high"]
+    assert_same(table.dropna(), brute.coefficient_table(design, frame.y))
+
+
 def test_bases_of_a_worked_example(spark):
     rows = spark.range(1, 6).selectExpr("id", "id AS x")
     scaled = Standardize(["x"]).fit(rows).transform(rows)
