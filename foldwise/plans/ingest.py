@@ -16,7 +16,7 @@ from foldwise.sources.excel import read_workbook
 from foldwise.sources.keyed_table import KeyedTable
 from foldwise.sources.stata import read_stata
 from foldwise.sources.store import Store
-from foldwise.sources.tables import SCHEMAS
+from foldwise.sources.tables import SCHEMAS, table_fingerprint
 
 
 def ingest_stata_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,8 @@ def merge_governance_files(spark: SparkSession, input_dir: str, output_dir: str
     """Upsert the areas of delivered workbooks into a stored copy of the governance table.
 
     An area's latest delivery replaces its whole row. The result names that `file_id`, and says by `action`
-    whether the area was 'updated', 'inserted' or 'kept'.
+    whether the area was 'updated', 'inserted' or 'kept'. If the governance table has changed since the last
+    run, it is copied anew, under all the deliveries merged so far.
     """
     store, governance = Store(spark, output_dir), load_areas(spark, input_dir, "governance")
     deliveries = load_deliveries(spark, input_dir, "governance_files")
@@ -44,7 +45,8 @@ def merge_governance_files(spark: SparkSession, input_dir: str, output_dir: str
     store.write("quarantine", quarantine)
 
     areas = KeyedTable(store.table("current_areas"), "area_id", DELIVERY_ORDER)
-    areas.create_if_absent(nan_to_null(governance).unionByName(accepted.limit(0), allowMissingColumns=True))
+    base = nan_to_null(governance).unionByName(accepted.limit(0), allowMissingColumns=True)
+    areas.start_from(base, table_fingerprint(spark, input_dir, "governance"))
     areas.upsert(accepted)
     merged = areas.read().join(governance.selectExpr("area_id", "true AS existed"), "area_id", "left")
     action = F.when(F.isnull("file_id"), "kept").when(F.col("existed"), "updated").otherwise("inserted")

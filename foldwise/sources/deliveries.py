@@ -5,23 +5,26 @@ A table of deliveries has one file per row: `file_id`, `file_name`, `delivered_a
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from foldwise.functions.arrays import to_vector
 from foldwise.operators.cleaning import missing_reason
-from foldwise.runtime import spread
+from foldwise.operators.joins import broadcast_if_small
+from foldwise.runtime import materialize, spread
 from foldwise.sources import files
 from foldwise.sources.store import Store
 from foldwise.sources.tables import load_table
 
-FileReader = Callable[[bytes], tuple[Sequence[int], dict[str, list]]]
+# Gives a file's row numbers, and for each column one array per kind of value that it holds.
+FileReader = Callable[[bytes], tuple[Sequence[int], dict[str, list[pa.Array]]]]
 
 # Of several deliveries of one row, the last in this order counts.
 DELIVERY_ORDER = ("delivered_at", "file_id", "row_no")
@@ -61,43 +64,72 @@ def decode_files(deliveries: DataFrame, read_file: FileReader, schema: StructTyp
     The result holds the files' rows, and for each file a receipt: a row without `row_no` whose `reason`
     says why the file could not be read, if so. An unreadable file gives nothing but its receipt.
     """
+    return _decode(spread(deliveries), read_file, schema)
+
+
+def _decode(deliveries: DataFrame, read_file: FileReader, schema: StructType) -> DataFrame:
     decoded = _decoded_schema(schema)
     arrow_schema, declared = to_arrow_schema(decoded), to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrivals = (delivery for batch in batches for delivery in batch.to_pylist())
-        rows = (delivery | row for delivery in arrivals for row in _file_rows(delivery["content"], read_file, declared))
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        for batch in batches:
+            read, rows = [], 0
+            for end, content in enumerate(batch["content"], start=1):
+                read.append(_read(content.as_py(), read_file))
+                rows += len(read[-1][0]) + 1
+                if rows >= ROWS_PER_BATCH or end == len(batch):
+                    yield pa.record_batch(_columns(batch[end - len(read) : end], read, declared), arrow_schema)
+                    read, rows = [], 0
 
-    return spread(deliveries.select("file_id", "delivered_at", "content")).mapInArrow(decode, decoded)
+    return deliveries.select("file_id", "delivered_at", "content").mapInArrow(decode, decoded)
 
 
-def _file_rows(content: bytes, read_file: FileReader, declared: pa.Schema) -> Iterable[dict]:
+def _read(content: bytes, read_file: FileReader) -> tuple[Sequence[int], dict[str, list[pa.Array]], str | None]:
+    """A file's row numbers, its columns by lower-case name, and why it could not be read, if so."""
     if not content:
-        return [{"reason": "unreadable file: it is empty"}]
+        return [], {}, "unreadable file: it is empty"
     try:
         row_numbers, columns = read_file(content)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes can trip a parser in any way, and one bad file must not stop the others.
-        return [{"reason": f"unreadable file: {type(error).__name__}: {error}"}]
-    by_name = {name.lower(): values for name, values in reversed(columns.items())}
-    typed = {field.name: _conform(by_name[field.name], field.type) for field in declared if field.name in by_name}
-    typed["row_no"] = row_numbers
-    return chain([{"reason": None}], (dict(zip(typed, row)) for row in zip(*typed.values())))
+        return [], {}, f"unreadable file: {type(error).__name__}: {error}"
+    return row_numbers, {name.lower(): parts for name, parts in reversed(columns.items())}, None
+
+
+def _columns(deliveries: pa.RecordBatch, read: list[tuple], declared: pa.Schema) -> list[pa.Array]:
+    """The rows of some files, followed by their receipts."""
+    row_numbers, columns, reasons = zip(*read)
+    sizes, each_file = list(map(len, row_numbers)), np.arange(len(read))
+    origin = np.append(np.repeat(each_file, sizes), each_file)
+    parts = [[pa.array(numbers, pa.int64()) for numbers in row_numbers]]
+    parts += [[_conform(own.get(f.name, []), f.type, size) for own, size in zip(columns, sizes)] for f in declared]
+    return [
+        *(deliveries[name].take(origin) for name in DELIVERY_ORDER[:2]),
+        *(pa.concat_arrays([*by_file, pa.nulls(len(read), by_file[0].type)]) for by_file in parts),
+        pa.concat_arrays([pa.nulls(sum(sizes), pa.string()), pa.array(reasons, pa.string())]),
+    ]
+
+
+def _conform(parts: list[pa.Array], data_type: pa.DataType, size: int) -> pa.Array:
+    """The values that fit the declared type, and null for empty text, NaN and all others."""
+    if pa.types.is_string(data_type):
+        fitting = [pc.if_else(pc.equal(part, ""), None, part) for part in parts if pa.types.is_string(part.type)]
+    else:
+        numeric = (part for part in parts if pa.types.is_integer(part.type) or pa.types.is_floating(part.type))
+        fitting = [_as_numbers(part, data_type) for part in numeric]
+    return fitting[0] if len(fitting) == 1 else pc.coalesce(*fitting, pa.nulls(size, data_type))
 
 
-def _conform(values: list, data_type: pa.DataType) -> list:
-    """The values that fit the declared type, and None for empty text, NaN and all others."""
-    if pa.types.is_string(data_type):
-        return [value if isinstance(value, str) and value else None for value in values]
-    numbers = [value if isinstance(value, int | float) else math.nan for value in values]
-    if pa.types.is_floating(data_type):
-        return [None if math.isnan(number) else float(number) for number in numbers]
-    limit = 2 ** (data_type.bit_width - 1)
-    return [int(number) if -limit <= number < limit and number % 1 == 0 else None for number in numbers]
+def _as_numbers(part: pa.Array, data_type: pa.DataType) -> pa.Array:
+    if part.type == data_type == pa.int64():
+        return part
+    numbers = to_vector(part).astype(float, copy=False)
+    if pa.types.is_integer(data_type):
+        limit = 2.0 ** (data_type.bit_width - 1)
+        numbers = np.where((numbers >= -limit) & (numbers < limit) & (numbers == np.floor(numbers)), numbers, np.nan)
+    return pa.array(numbers, data_type, from_pandas=True, safe=False)
 
 
 def accept_rows(decoded: DataFrame, required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -117,9 +149,18 @@ def ingest_files(deliveries: DataFrame, read_file: FileReader, schema: StructTyp
     Rows and receipts share one commit, so a stop never leaves rows whose file still counts as unread.
     """
     table = store.table("decoded", _decoded_schema(schema))
-    unread = deliveries.join(table.read_all().filter("row_no IS NULL"), "file_id", "left_anti")
-    if not unread.isEmpty():
-        table.write(decode_files(unread, read_file, schema), "batch")
+    unread = _unread(deliveries, table.read_all().filter("row_no IS NULL")) if table.newest() else deliveries
+    if unread is not None:
+        table.write(_decode(spread(unread, scan=deliveries), read_file, schema), "batch")
     rows, quarantine = accept_rows(table.read_all())
     store.write("quarantine", quarantine.select("file_id", "reason"))
     return rows.select("file_id", "row_no", *schema.names)
+
+
+def _unread(deliveries: DataFrame, receipts: DataFrame) -> DataFrame | None:
+    """The deliveries without a receipt, if any. Only ids are compared, and only input files with new ones are read."""
+    input_file = deliveries.metadataColumn("_metadata")["file_path"]
+    new = materialize(deliveries.select("file_id", input_file.alias("path")).join(receipts, "file_id", "left_anti"))
+    if not (paths := [path for (path,) in new.select("path").distinct().collect()]):
+        return None
+    return deliveries.filter(input_file.isin(paths)).join(broadcast_if_small(new.drop("path")), "file_id", "left_semi")

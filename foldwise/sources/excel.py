@@ -10,21 +10,32 @@ from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+import pyarrow as pa
 
-def read_workbook(content: bytes) -> tuple[Sequence[int], dict[str, list]]:
-    """The sheet row numbers and each column's values, under the headers of row 1.
+_ARROW_TYPES = {int: pa.int64(), float: pa.float64(), str: pa.string()}
 
-    Blank, omitted and error cells are None; blank rows are left out.
+
+def read_workbook(content: bytes) -> tuple[Sequence[int], dict[str, list[pa.Array]]]:
+    """The sheet row numbers and each column's values, under the headers of row 1, as an array per kind of value.
+
+    Blank, omitted and error cells are null; blank rows are left out.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         rows = dict(_first_sheet_rows(archive))
     columns = {}
     for position, header in sorted(rows.pop(1, {}).items()):
         if isinstance(header, str):
-            columns.setdefault(header, [cells.get(position) for cells in rows.values()])
+            columns.setdefault(header, _by_kind([cells.get(position) for cells in rows.values()]))
     return list(rows), columns
 
 
+def _by_kind(values: list) -> list[pa.Array]:
+    kinds = _ARROW_TYPES.keys() & map(type, values)
+    if len(kinds) == 1:
+        return [pa.array(values, _ARROW_TYPES[kinds.pop()])]
+    return [pa.array([v if type(v) is kind else None for v in values], _ARROW_TYPES[kind]) for kind in kinds]
+
+
 def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
     workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
@@ -72,7 +83,7 @@ def _filled_cells(row: Element, shared: Sequence[str]) -> Iterator[tuple[int, ob
 def _value(kind: str, text: str, shared: Sequence[str]) -> object:
     if kind == "n":
         # Long ids would lose digits as floats.
-        return int(text) if text.isdecimal() and len(text) <= 19 else float(text)
+        return int(text) if text.isdecimal() and len(text) <= 19 and int(text) < 2**63 else float(text)
     if kind == "s":
         return shared[int(text)]
     return text if kind in ("str", "d") else None

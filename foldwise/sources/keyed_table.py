@@ -2,81 +2,119 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.cleaning import newest_per_key
-from foldwise.runtime import materialize
+from foldwise.runtime import cached, shuffle_width
+from foldwise.sources import files
 from foldwise.sources.store import FULL, Commit, StoredTable
 
 CHANGES = "changes"
+_BASE = f"{FULL}-base-"
+_BUCKET_FOLDER = re.compile(r"_bucket=(\d+)-of-(\d+)")
 
 
 class KeyedTable:
-    """Upserts whose writes are sized by the batch rather than by the table.
+    """Upserts that read and write only the key buckets which their batch touches.
 
-    A batch is committed as just the rows that beat the stored version of their key, and readers lay those
-    over the last full copy. After `compact_after` such commits, the next upsert writes a full copy again.
-    The highest `version` always wins, so batches can come in any order, in any grouping, or twice.
+    A batch is committed as just the rows that beat the stored version of their key, and readers lay those over
+    their bucket's last full copy. A bucket that has `compact_after` such commits is written in full again. The
+    highest `version` always wins, so batches can come in any order, in any grouping, or twice. The first write
+    fixes the number of `buckets`, by default at one per shuffle partition.
     """
 
-    def __init__(self, stored: StoredTable, key: str, version: Sequence[str], compact_after: int = 8):
+    def __init__(
+        self, stored: StoredTable, key: str, version: Sequence[str], compact_after: int = 8, buckets: int | None = None
+    ):
         self.stored = stored
         self.key = key
         self.version = list(version)
         self.compact_after = compact_after
+        existing = (int(folder[2]) for commit in stored.commits() for folder in self._folders(commit))
+        self.buckets = next(existing, buckets or shuffle_width(stored.spark))
 
-    def _live_commits(self) -> list[Commit]:
-        """The last full copy and the changes since, newest first."""
-        live = []
+    def _folders(self, commit: Commit) -> Iterator[re.Match]:
+        return filter(None, map(_BUCKET_FOLDER.fullmatch, files.child_names(self.stored.spark, commit.path)))
+
+    def _live_parts(self, buckets: Collection[int] | None) -> dict[int, list[Commit]]:
+        """For each of the buckets that has rows: its changes and then its last full copy, newest first."""
+        live: dict[int, list[Commit]] = {}
+        wanted = set(range(self.buckets) if buckets is None else buckets)
         for commit in self.stored.commits():
-            live.append(commit)
+            held = {int(folder[1]): folder[0] for folder in self._folders(commit) if int(folder[1]) in wanted}
+            for bucket, name in held.items():
+                live.setdefault(bucket, []).append(commit._replace(path=f"{commit.path}/{name}"))
             if commit.label == FULL:
+                wanted -= held.keys()
+            if not wanted or commit.label.startswith(_BASE):
                 break
         return live
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), self.buckets).cast("int")
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        dealt = rows.repartitionById(self.buckets, self._bucket())
+        named = dealt.withColumn("_bucket", F.concat(self._bucket().cast("string"), F.lit(f"-of-{self.buckets}")))
+        self.stored.write(named, label, partition_by=["_bucket"])
+        self.stored.schema = rows.schema
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self.key, "left_anti").unionByName(changes).select(*rows.columns)
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Store the first copy. The keys of `rows` must be unique."""
-        if self.stored.newest() is None:
-            self.stored.write(rows)
+    def start_from(self, base: DataFrame, fingerprint: str) -> None:
+        """Make `base`, whose keys are unique and whose versions are null, the rows that all upserts lie over.
+
+        It is stored anew only if its fingerprint is not that of the stored base. Earlier upserts are kept.
+        """
+        self.stored.schema = base.schema
+        label = f"{_BASE}{fingerprint}"
+        if label != next((commit.label for commit in self.stored.commits() if commit.label.startswith(_BASE)), None):
+            self._write(self._overlay(base, self.read().dropna(how="all", subset=self.version)), label)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the given `keys` only."""
+    def read(self, buckets: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of those in the given `buckets` and among the given `keys`."""
 
         def part(commits: Sequence[Commit]) -> DataFrame:
             rows = self.stored.read(commits)
             return rows if keys is None else rows.join(keys, self.key, "left_semi").select(*rows.columns)
 
-        live = self._live_commits()
-        if len(live) <= 1:
-            return part(live)
-        return self._overlay(part(live[-1:]), newest_per_key(part(live[:-1]), self.key, self.version))
+        live = self._live_parts(buckets).values()
+        oldest, later = part([parts[-1] for parts in live]), [commit for parts in live for commit in parts[:-1]]
+        return self._overlay(oldest, newest_per_key(part(later), self.key, self.version)) if later else oldest
 
-    def changes(self, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def changes(self, rows: DataFrame) -> Iterator[DataFrame]:
         """What upserting `rows` would do: structs `new`, a winning row, and `old`, the row it replaces."""
-        offered = materialize(newest_per_key(rows, self.key, self.version))
-        stored = self.read(offered.select(self.key)).select(self.key, F.struct(*rows.columns).alias("old"))
-        paired = offered.select(self.key, F.struct(*rows.columns).alias("new")).join(stored, self.key, "left")
-        new, old = (F.struct(*(F.col(side)[name] for name in self.version)) for side in ("new", "old"))
-        return materialize(paired.filter(F.col("old").isNull() | (new > old)).select("new", "old"))
+        with cached(newest_per_key(rows, self.key, self.version)) as offered:
+            stored = self.read(self._touched(offered), offered.select(self.key))
+            stored = stored.select(self.key, F.struct(*rows.columns).alias("old"))
+            paired = offered.select(self.key, F.struct(*rows.columns).alias("new")).join(stored, self.key, "left")
+            new, old = (F.struct(*(F.col(side)[name] for name in self.version)) for side in ("new", "old"))
+            with cached(paired.filter(F.col("old").isNull() | (new > old)).select("new", "old")) as changes:
+                yield changes
 
     def after(self, changes: DataFrame) -> DataFrame:
         """The table as it will be once the result of `changes` is applied."""
         return self._overlay(self.read(), changes.select("new.*"))
 
     def apply(self, changes: DataFrame) -> None:
-        """Commit the result of `changes`."""
-        if changes.isEmpty():
-            return
-        if 0 < len(self._live_commits()) <= self.compact_after:
-            self.stored.write(changes.select("new.*"), CHANGES)
-        else:
-            self.stored.write(self.after(changes))
+        """Commit the result of `changes`, and then compact the buckets that are due."""
+        winners = changes.select("new.*")
+        if touched := self._touched(winners):
+            self._write(winners.select(self.read(touched).columns), CHANGES if self.stored.newest() else FULL)
+            live = self._live_parts(touched)
+            if due := [bucket for bucket, parts in live.items() if len(parts) > self.compact_after]:
+                self._write(self.read(due), FULL)
 
     def upsert(self, rows: DataFrame) -> None:
-        self.apply(self.changes(rows))
+        with self.changes(rows) as changes:
+            self.apply(changes)

@@ -6,6 +6,7 @@ import io
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 
 # Releases from 117 on are tagged. Older ones end with value label tables, each led by its 4-byte length.
 OPENING_TAG, CLOSING_TAG = b"<stata_dta>", b"</stata_dta>"
@@ -31,12 +32,13 @@ class _WholeReads(io.BytesIO):
         return data
 
 
-def read_stata(content: bytes) -> tuple[Sequence[int], dict[str, list]]:
-    """The observation numbers and each variable's values. Missing codes are NaN; labels stay codes."""
+def read_stata(content: bytes) -> tuple[Sequence[int], dict[str, list[pa.Array]]]:
+    """The observation numbers and each variable's values. Missing codes are null; labels stay codes."""
     if content.startswith(OPENING_TAG) and not content.rstrip().endswith(CLOSING_TAG):
         raise EOFError("the file is cut short")
     options = dict(convert_categoricals=False, convert_dates=False, iterator=True)
     with pd.read_stata(_WholeReads(content), **options) as reader:
         frame = reader.read()
         reader.value_labels()
-    return range(1, len(frame) + 1), {name: values.tolist() for name, values in frame.items()}
+    columns = {name: [pa.array(values.to_numpy(), from_pandas=True)] for name, values in frame.items()}
+    return range(1, len(frame) + 1), columns

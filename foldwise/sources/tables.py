@@ -117,8 +117,13 @@ def table_fingerprint(spark: SparkSession, input_dir: str, name: str) -> str:
 def stream_table(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow an input table as a stream. The table is a folder that gains files, or a single file."""
+    """Follow an input table as a stream. The table is a folder that gains files, or a single file.
+
+    The files that are already there must match the declared schema.
+    """
     path = table_path(spark, input_dir, name)
+    if any(not child.startswith(("_", ".")) for child in files.child_names(spark, path)):
+        check_schema(name, spark.read.parquet(path).schema)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.plans.samples import HAPPINESS_MEASURES
-from foldwise.runtime import materialize
+from foldwise.runtime import cached
 from foldwise.sources.deliveries import DELIVERY_ORDER, accept_rows, decode_files, delivered_schema
 from foldwise.sources.keyed_table import KeyedTable
 from foldwise.sources.stata import read_stata
@@ -26,11 +26,12 @@ def stream_ingest_stata_files(
     quarantine = store.table("quarantine")
 
     def absorb(deliveries: DataFrame, batch_id: int) -> None:
-        accepted, rejected = accept_rows(materialize(decode_files(deliveries, read_stata, schema)), ["area_id"])
-        label, last = f"batch{batch_id}", quarantine.newest()
-        if last is None or last.label != label:
-            quarantine.write(rejected, label)
-        areas.upsert(accepted)
+        with cached(decode_files(deliveries, read_stata, schema)) as decoded:
+            accepted, rejected = accept_rows(decoded, ["area_id"])
+            label, last = f"batch{batch_id}", quarantine.newest()
+            if last is None or last.label != label:
+                quarantine.write(rejected, label)
+            areas.upsert(accepted)
 
     deliveries = stream_table(spark, input_dir, "wellbeing_files", files_per_batch)
     catch_up(deliveries.writeStream.foreachBatch(absorb), store)

@@ -46,12 +46,12 @@ class RunningFit:
         return moments_of(self.records.after(changes), self.columns)
 
     def update(self, versions: DataFrame, batch_id: int) -> None:
-        changes = self.records.changes(versions)
-        label, last = f"batch{batch_id}", self.state.newest()
-        if last is None or last.label != label:
-            packed = self._moments_after(changes).pack()
-            self.state.write(small_table(self.state.spark, [(packed,)], "moments array<double>"), label)
-        self.records.apply(changes)
+        with self.records.changes(versions) as changes:
+            label, last = f"batch{batch_id}", self.state.newest()
+            if last is None or last.label != label:
+                packed = self._moments_after(changes).pack()
+                self.state.write(small_table(self.state.spark, [(packed,)], "moments array<double>"), label)
+            self.records.apply(changes)
 
     def model(self) -> LeastSquaresModel:
         return LeastSquaresModel.from_moments(self._moments(), self.outcome, self.predictors)

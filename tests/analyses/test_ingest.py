@@ -1,7 +1,9 @@
 """Delivered files. All files built here, the deliberately damaged ones too, are made up for the tests."""
 
+import html
 import io
 import os
+import re
 import struct
 import zipfile
 
@@ -13,7 +15,7 @@ from foldwise.plans import ingest
 from foldwise.plans.samples import HAPPINESS_MEASURES, HAPPINESS_PREDICTORS
 from foldwise.sources.stata import read_stata
 from foldwise.sources.store import Store
-from foldwise.sources.tables import SCHEMAS
+from foldwise.sources.tables import SCHEMAS, TEXT
 from foldwise.streaming.deliveries import stream_ingest_stata_files
 from tests.support import brute
 from tests.support.made_up import RawCell, delivery, stata_file, workbook
@@ -76,13 +78,48 @@ def test_exactly_the_damaged_workbooks_are_quarantined(spark, tables, tmp_path):
     assert len(rows) and damaged.isdisjoint(rows.file_id) and not rows.duplicated(["file_id", "row_no"]).any()
 
 
+def workbook_rows(content):
+    """The first sheet's cells by row number and lower-case header, read with patterns instead of an XML parser."""
+    parts = zipfile.ZipFile(io.BytesIO(content))
+    text = {name: parts.read(name).decode() for name in parts.namelist()}
+    link = re.search(r'<sheet [^>]*:id="(.*?)"', text["xl/workbook.xml"])[1]
+    relation = re.search(rf'<Relationship [^>]*Id="{link}"[^>]*>', text["xl/_rels/workbook.xml.rels"])[0]
+    sheet = text["xl/" + re.search(r'Target="(?:/xl/)?(.*?)"', relation)[1]]
+
+    def plain(markup):
+        return html.unescape(re.sub("<[^>]*>", "", markup))
+
+    shared, rows = re.findall("(?s)<si>(.*?)</si>", text.get("xl/sharedStrings.xml", "")), {}
+    for letters, number, kind, body in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', sheet):
+        value = plain(shared[int(plain(body))] if 't="s"' in kind else body)
+        is_number = "t=" not in kind or 't="n"' in kind
+        rows.setdefault(
+            int(number), {}
+        )[letters] = None if 't="e"' in kind or not value else float(value) if is_number else value
+    headers = rows.pop(1, {})
+    return {number: {headers[at].lower(): value for at, value in cells.items()} for number, cells in rows.items()}
+
+
+def test_every_cell_of_the_workbooks_arrives(tables):
+    kinds = {field.name: str if field.dataType == TEXT else float for field in SCHEMAS["governance"]}
+    expected = [
+        dict(file_id=file.file_id, row_no=number) | {name: v for name, v in cells.items() if type(v) is kinds.get(name)}
+        for file in tables["governance_files"].itertuples()
+        if zipfile.is_zipfile(io.BytesIO(file.content))
+        for number, cells in workbook_rows(file.content).items()
+    ]
+    assert_same(
+        tables.run(ingest.ingest_excel_files), expected_rows("governance", *expected), ["file_id", "row_no"], 0, 0
+    )
+
+
 @pytest.mark.parametrize("version", [114, 118])
 def test_a_stata_file_cut_inside_its_data_or_labels_is_unreadable(version):
     rows = pd.DataFrame({"area_id": [1.0, 2.0], "continent": [1, 2]})
     content = stata_file(rows, version)
     # An old file cut exactly between its data and its labels is a whole file without labels.
     end_of_data = len(stata_file(rows.rename(columns={"continent": "unlabelled"}), version))
-    assert read_stata(content)[1]["continent"] == [1, 2]
+    assert read_stata(content)[1]["continent"][0].to_pylist() == [1, 2]
     for length in set(range(1, len(content))) - ({end_of_data} if version == 114 else set()):
         with pytest.raises((EOFError, ValueError, struct.error)):
             read_stata(content[:length])

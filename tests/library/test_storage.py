@@ -30,13 +30,31 @@ def test_upserts_in_any_order_and_across_compaction_keep_the_newest_versions(spa
     random = np.random.default_rng(1)
     rows = pd.DataFrame(dict(key=random.integers(0, 25, 120), version=random.permutation(120), x=random.random(120)))
     stored = Store(spark, tmp_path).table("rows", spark.createDataFrame(rows).schema)
-    table = KeyedTable(stored, "key", ["version"], compact_after=2)
+    table = KeyedTable(stored, "key", ["version"], compact_after=2, buckets=2)
     assert table.read().isEmpty()
     for end in range(24, 121, 24):
         table.upsert(spark.createDataFrame(rows.iloc[max(0, end - 40) : end]))
         assert_same(table.read(), rows.iloc[:end].sort_values("version").drop_duplicates("key", keep="last"))
     table.upsert(spark.createDataFrame(rows))
-    assert [commit.label for commit in stored.commits()] == ["changes", "full", "changes", "changes", "full"]
+    assert [commit.label for commit in stored.commits()] == ["full", "changes", "changes"] * 2 + ["full"]
+
+
+def test_an_upsert_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    base = spark.range(100).selectExpr("id AS key", "int(NULL) AS version")
+    KeyedTable(Store(spark, tmp_path).table("rows"), "key", ["version"], buckets=5).start_from(base, "input")
+    table = KeyedTable(Store(spark, tmp_path).table("rows", base.schema), "key", ["version"], compact_after=1)
+    own = spark.sql("SELECT pmod(xxhash64(7L), 5)").first()[0]
+    others = {path: path.read_bytes() for path in tmp_path.glob("rows/*/*/*.parquet") if f"={own}-of" not in str(path)}
+    for path in others:
+        path.write_bytes(b"damaged on purpose, so that reading it would fail")
+    for version in (1, 2):
+        table.upsert(spark.sql(f"SELECT 7L AS key, {version} AS version"))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 4 and [
+        path.name for path in tmp_path.glob("rows/*3-full/_bucket*")
+    ] == [f"_bucket={own}-of-5"]
+    assert_same(table.read(), [(key, 2 if key == 7 else None) for key in range(100)])
 
 
 def test_input_is_held_to_its_declared_schema(spark, made_up, tmp_path):
