@@ -131,11 +131,7 @@ def roc_auc(rows: DataFrame, is_positive: Column, score: str, by: Sequence[str]
 
     Ties count half. The pairs are counted from running totals over the distinct scores, never formed.
     """
-    counts = (
-        drop_incomplete(rows, [score])
-        .groupBy(*by, column(score).alias("score"))
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
-    )
+    counts = _counts_by_score(rows, is_positive, score, by)
     wins = "sum(positives * (negatives_before + negatives / 2))"
     return (
         running_totals(counts, by, ["score"], ["negatives"])
@@ -146,3 +142,23 @@ def roc_auc(rows: DataFrame, is_positive: Column, score: str, by: Sequence[str]
             F.expr(f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS roc_auc"),
         )
     )
+
+
+def roc_curve(rows: DataFrame, is_positive: Column, score: str) -> DataFrame:
+    """Every distinct score as a `threshold`, numbered downwards by `point_no`, with what calling the rows at or
+    above it positive gives: `tp`, `fp`, `sensitivity` and `specificity`.
+    """
+    counts = _counts_by_score(rows, is_positive, score).selectExpr("*", "-score AS descending", "1 AS points")
+    return running_totals(counts, [], ["descending"], ["points", "positives", "negatives"]).selectExpr(
+        "points_before + 1 AS point_no",
+        "score AS threshold",
+        "positives_before + positives AS tp",
+        "negatives_before + negatives AS fp",
+        "try_divide(tp, positives_total) AS sensitivity",
+        "1 - try_divide(fp, negatives_total) AS specificity",
+    )
+
+
+def _counts_by_score(rows: DataFrame, is_positive: Column, score: str, by: Sequence[str] = ()) -> DataFrame:
+    scored = drop_incomplete(rows, [score]).groupBy(*by, column(score).alias("score"))
+    return scored.agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))

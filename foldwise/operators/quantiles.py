@@ -21,7 +21,6 @@ from foldwise.functions.columns import finite
 from foldwise.operators.ordering import SLICE, with_position
 from foldwise.runtime import small_table
 
-QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 # At most 2 * 8192 ordered buckets, about 1% wide at any usual magnitude, so that the first histogram needs
 # no minimum or maximum. Repeated roots compress the scale like a logarithm, at a fraction of its cost.
 _BUCKET = "coalesce(bigint(signum(value) * 8192 / (1 + sqrt(sqrt(sqrt(sqrt(least(abs(value), 1e60))))))), 0)"

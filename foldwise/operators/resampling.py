@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,14 +36,15 @@ class Resamples:
     key: str
     repeats: int
     folds: int
+    stored_holdout: DataFrame | None = None
 
     @property
-    def ids(self) -> list[tuple[int, int]]:
-        return [(rep, fold) for rep in range(1, self.repeats + 1) for fold in range(1, self.folds + 1)]
+    def ids(self) -> Iterator[tuple[int, int]]:
+        return ((rep, fold) for rep in range(1, self.repeats + 1) for fold in range(1, self.folds + 1))
 
     @property
     def holdout(self) -> DataFrame:
-        return self.membership.filter("fold > 0")
+        return self.membership.filter("fold > 0") if self.stored_holdout is None else self.stored_holdout
 
 
 def with_seeded_rank(rows: DataFrame, key: str, seed: int, reps: Sequence[int]) -> DataFrame:
@@ -78,9 +79,9 @@ def vfold_cv(rows: DataFrame, key: str, seed: int, folds: int = 10, repeats: int
 
 def monte_carlo_cv(rows: DataFrame, key: str, seed: int, share: float, times: int) -> Resamples:
     """Independent splits without replacement, each fitting on exactly `floor(share * n)` rows."""
-    splits = repeated_splits(rows, key, share, seed, range(1, times + 1))
-    membership = splits.withColumn("fold", F.expr("int(NOT is_train)")).drop("is_train")
-    return Resamples(rows, membership, key, times, 1)
+    parts = repeated_splits(rows, key, share, seed, range(1, times + 1))
+    membership, holdout = (part.withColumn("fold", F.expr("int(NOT is_train)")).drop("is_train") for part in parts)
+    return Resamples(rows, membership, key, times, 1, holdout)
 
 
 def validation_split(rows: DataFrame, key: str, seed: int, share: float = 0.75) -> Resamples:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import column, constant
 from foldwise.operators.quantiles import column_statistics, equal_steps
-from foldwise.runtime import collect_bounded
+from foldwise.runtime import collect_bounded, materialize, small_table
 
 MAX_STRATA = 1000
 _DIGEST_LENGTH = 32
@@ -60,12 +60,12 @@ def quantile_strata(rows: DataFrame, name: str, bins: int = 4) -> Strata:
 def class_strata(rows: DataFrame, name: str, pool_below: float = 0.0) -> Strata:
     """One stratum per class. Stratum 1 pools nulls and the classes that hold under `pool_below` of the rows."""
     counts = rows.groupBy(column(name).cast("string").alias("level")).count().filter("level IS NOT NULL")
-    n = rows.count() if pool_below else 0
+    n = rows.count()
     common = counts.filter(F.col("count") >= math.ceil(Fraction(str(pool_below)) * n))
     sizes = dict(sorted(collect_bounded(common, MAX_STRATA, f"classes of {name}")))
     position = F.array_position(constant(list(sizes), "array<string>"), column(name).cast("string"))
     number = F.coalesce(position, F.lit(0)).cast("int") + 1
-    return Strata(number, [max(n - sum(sizes.values()), 0), *sizes.values()])
+    return Strata(number, [n - sum(sizes.values()), *sizes.values()])
 
 
 def split_rows(
@@ -75,27 +75,50 @@ def split_rows(
 
     The rows are neither sorted nor shuffled: the flag compares a row's digest with its stratum's cut-off.
     """
-    return _flagged(rows, key, share, seed, [rep], strata).drop("_rep")
+    _check_share(share)
+    strata = strata or single_stratum(rows)
+    ordered = _ordered(rows, key, seed, [rep], strata)
+    return _flagged(ordered, _cutoffs(ordered, Fraction(str(share)), 1, strata.sizes)).drop("_rep")
 
 
 def repeated_splits(
-    rows: DataFrame, key: str, share: float, seed: int, reps: Sequence[int], strata: Strata | None = None
-) -> DataFrame:
-    """Every row once per repetition, with `rep` and that repetition's `is_train`."""
-    return _flagged(rows, key, share, seed, reps, strata).withColumnRenamed("_rep", "rep")
+    rows: DataFrame, key: str, share: float, seed: int, reps: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Every row once per repetition with `rep` and `is_train`, and the test rows among them by themselves.
 
+    The rows are hashed once. Those from just below the share upwards are stored, and give the cut-offs as well as
+    the test rows.
+    """
+    _check_share(share)
+    strata, band = single_stratum(rows), _BAND
+    ordered, (n,) = _ordered(rows, key, seed, reps, strata), strata.sizes
+    while True:
+        tail = materialize(ordered.filter(F.col("_digest") >= _digest_below(share - band / math.sqrt(max(n, 1)))))
+        sizes = dict.fromkeys(range(len(reps)), 0) | dict(tail.groupBy("_turn").count().collect())
+        if all(n - size <= Fraction(str(share)) * n for size in sizes.values()):
+            break
+        band *= 2
+    skipped = [(turn, 1, _BEFORE_ALL, n - size) for turn, size in sizes.items()]
+    counted = small_table(rows.sparkSession, skipped, "_turn int, _stratum int, _digest string, _rows bigint")
+    cutoffs = _cutoffs(counted.union(tail.select(counted.columns)), Fraction(str(share)), len(reps), strata.sizes)
+    everything, stored = (_flagged(part, cutoffs).withColumnRenamed("_rep", "rep") for part in (ordered, tail))
+    return everything, stored.filter("NOT is_train")
 
-def _flagged(
-    rows: DataFrame, key: str, share: float, seed: int, reps: Sequence[int], strata: Strata | None
-) -> DataFrame:
+
+def _check_share(share: float) -> None:
     if not 0 < share < 1:
         raise ValueError(f"The training share must lie between 0 and 1, not {share}.")
-    strata = strata or single_stratum(rows)
+
+
+def _ordered(rows: DataFrame, key: str, seed: int, reps: Sequence[int], strata: Strata) -> DataFrame:
     repeated = rows.select("*", F.posexplode(constant(list(reps), "array<int>")).alias("_turn", "_rep"))
-    ordered = repeated.withColumns({"_stratum": strata.number, "_digest": seeded_digest(key, seed, F.col("_rep"))})
-    cutoffs = constant(_cutoffs(ordered, Fraction(str(share)), len(reps), strata.sizes), "array<array<string>>")
-    is_train = F.col("_digest") < cutoffs[F.col("_turn")][F.col("_stratum") - 1]
-    return ordered.withColumn("is_train", is_train).drop("_turn", "_stratum", "_digest")
+    digest = seeded_digest(key, seed, F.col("_rep"))
+    return repeated.withColumns({"_stratum": strata.number, "_digest": digest, "_rows": F.lit(1)})
+
+
+def _flagged(ordered: DataFrame, cutoffs: list[list[str]]) -> DataFrame:
+    cutoff = constant(cutoffs, "array<array<string>>")[F.col("_turn")][F.col("_stratum") - 1]
+    return ordered.withColumn("is_train", F.col("_digest") < cutoff).drop("_turn", "_stratum", "_digest", "_rows")
 
 
 def _cutoffs(ordered: DataFrame, share: Fraction, turns: int, expected: Sequence[float]) -> list[list[str]]:
@@ -113,7 +136,7 @@ def _cutoffs(ordered: DataFrame, share: Fraction, turns: int, expected: Sequence
         edges = [[_digest_below(share - margin), _digest_below(share + margin)] for margin in margins]
         edge = constant(edges, "array<array<string>>")[F.col("_stratum") - 1]
         cell = F.least(F.greatest("_digest", edge[0]), edge[1]).alias("cell")
-        counts = ordered.groupBy("_turn", "_stratum", cell).count()
+        counts = ordered.groupBy("_turn", "_stratum", cell).agg(F.sum("_rows").alias("count"))
         running = counts.withColumns({"through": F.sum("count").over(stratum), "size": F.sum("count").over(whole)})
         found = running.filter(f"{quota} BETWEEN through - count AND through - 1").collect()
         if any(row["_stratum"] is None for row in found):

@@ -2,11 +2,23 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from foldwise.operators.cleaning import newest_per_key
-from foldwise.plans import democracy_knn, democracy_logistic, distances, samples, splitting, wage_tables
+from foldwise.plans import (
+    democracy_knn,
+    democracy_logistic,
+    distances,
+    happiness_linear,
+    ingest,
+    samples,
+    screening,
+    splitting,
+    wage_tables,
+)
 from foldwise.sources.tables import load_table
+from tests.support.events import executed_plans, nodes
 
 
 @pytest.fixture
@@ -31,9 +43,36 @@ def plan_of(capsys):
         democracy_logistic.knn_impute,
     ],
 )
-def test_no_cross_join_single_partition_or_row_at_a_time_python(spark, made_up, plan_of, analysis):
-    plan = plan_of(analysis(spark, str(made_up.folder)))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+def test_no_step_has_a_cross_join_a_global_window_or_row_at_a_time_python(spark, made_up, plan_of, analysis):
+    with executed_plans(spark) as plans:
+        result = analysis(spark, str(made_up.folder))
+        result.collect()
+    assert "SinglePartition" not in plan_of(result)
+    for node in nodes(plans):
+        assert not re.match("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", node["nodeName"])
+        if node["nodeName"] == "Window":
+            assert "SinglePartition" not in next(nodes([node], "Exchange"))["simpleString"]
+
+
+@pytest.mark.parametrize(
+    ("job", "most"), [(screening.happiness_screening_job, 8), (happiness_linear.happiness_linear_job, 6)]
+)
+def test_outputs_of_one_job_share_their_scans(spark, made_up, job, most):
+    with executed_plans(spark) as plans:
+        made_up.run(job)
+    assert 2 <= sum("wellbeing" in scan["metadata"]["Location"] for scan in nodes(plans, "Scan parquet")) <= most
+
+
+def test_ingest_neither_reads_nor_shuffles_the_content_of_files_that_it_has_read(spark, made_up, tmp_path):
+    files, folder = made_up.arrow("wellbeing_files"), tmp_path / "wellbeing_files.parquet"
+    folder.mkdir()
+    pq.write_table(files.slice(1), folder / "old.parquet")
+    ingest.ingest_stata_files(spark, str(tmp_path), str(tmp_path / "out"))
+    pq.write_table(files.slice(0, 1), folder / "new.parquet")
+    with executed_plans(spark) as plans:
+        ingest.ingest_stata_files(spark, str(tmp_path), str(tmp_path / "out"))
+    with_content = [scan for scan in nodes(plans, "Scan parquet") if "content" in scan["metadata"]["ReadSchema"]]
+    assert sum(scan["rows"] for scan in with_content) == 1
 
 
 def test_a_split_is_a_projection_of_a_pruned_and_filtered_scan(spark, made_up, plan_of):
