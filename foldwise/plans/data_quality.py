@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators import profiling
-from foldwise.operators.cleaning import columns_of_type, key_violations
+from foldwise.operators.cleaning import columns_of_type, key_violations, label_levels
 from foldwise.operators.two_sample import ks_two_sample
-from foldwise.plans.samples import feed_messages, wage_records
+from foldwise.plans.samples import CONTINENTS, feed_messages, wage_records, with_continent_labels
 from foldwise.runtime import run_concurrently, union_all
 from foldwise.sources.tables import load_table
 
@@ -56,6 +56,25 @@ def skim_categorical(spark: SparkSession, input_dir: str) -> DataFrame:
     return _profile_tables(spark, input_dir, lambda rows: profiling.text_summary(rows, columns_of_type(rows, "string")))
 
 
+def top_category_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the four commonest values of every text column and of the labelled continents, with their counts."""
+
+    def profile(rows: DataFrame) -> DataFrame:
+        labelled = with_continent_labels(rows) if "continent" in rows.columns else rows
+        return profiling.top_counts(labelled, columns_of_type(labelled, "string"))
+
+    return _profile_tables(spark, input_dir, profile)
+
+
+def label_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Label the continents by the order of the codes that occur, whatever numbers they are.
+
+    Unless there are exactly five, no label is given and a warning reports the mismatch.
+    """
+    codes = load_table(spark, input_dir, "wellbeing").select("area_id", "continent")
+    return label_levels(codes, "continent", CONTINENTS).withColumnRenamed("continent", "code")
+
+
 def approx_quantile_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate all percentiles of every continuous column in a single pass."""
     return _profile_tables(

@@ -68,7 +68,7 @@ def happiness_tuning_split(wellbeing: DataFrame) -> DataFrame:
     return happiness_split(wellbeing, share=0.8, seed=10)
 
 
-def democracy_rows(governance: DataFrame) -> DataFrame:
+def democracy_rows(governance: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every area with its ten indicators and its class `democracy`, which is null without a regime."""
     derived = governance.withColumns(
         {
@@ -76,7 +76,7 @@ def democracy_rows(governance: DataFrame) -> DataFrame:
             "logpcgdp": log10_of_positive("gdppercap"),
         }
     )
-    return missing_to_null(derived.select("area_id", "democracy", *GOVERNANCE_INDICATORS), GOVERNANCE_INDICATORS)
+    return missing_to_null(derived.select("area_id", *also, "democracy", *GOVERNANCE_INDICATORS), GOVERNANCE_INDICATORS)
 
 
 def labelled_democracy_rows(governance: DataFrame) -> DataFrame:

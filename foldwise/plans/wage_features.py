@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from foldwise.features.bases import NaturalSpline, OrthogonalPolynomial
 from foldwise.features.dummies import DummyEncode
+from foldwise.features.imputation import KnnImpute
 from foldwise.features.scaling import Standardize
 from foldwise.features.stages import Roles, learned_state
 from foldwise.models.storage import load_model, save_model
 from foldwise.operators.splits import training
 from foldwise.plans.samples import WAGE_PREDICTORS, feed_messages, wage_records, wage_split
+from foldwise.runtime import materialize
 from foldwise.sources.store import Store
 from foldwise.sources.tables import load_table
 
@@ -45,6 +47,14 @@ def dummy_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     return coding.transform_long(messages).drop("education")
 
 
+def knn_impute_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each missing education and job class with its commonest value among the three most similar records."""
+    categories = ["education", "jobclass"]
+    columns = ["age", "year", "wage", *categories]
+    records = materialize(wage_records(load_table(spark, input_dir, "wages"), required=(), also=columns))
+    return KnnImpute("record_id", 3, columns, targets=categories).fit(records).fills(records)
+
+
 def polynomial_basis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Evaluate the wage table's orthonormal cubic polynomials of age for each new message."""
     known, new = _known_and_new_ages(spark, input_dir)

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -6,7 +7,7 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import data_quality, screening
-from foldwise.plans.samples import HAPPINESS_MEASURES, HAPPINESS_PREDICTORS
+from foldwise.plans.samples import CONTINENTS, HAPPINESS_MEASURES, HAPPINESS_PREDICTORS
 from foldwise.sources.store import Store
 from tests.support import brute
 from tests.support.tables import assert_same
@@ -106,3 +107,31 @@ def test_approximate_distinct_counts_are_within_five_percent(tables):
         values = tables[table][variable]
         assert n_present == values.count()
         assert abs(estimate - values.nunique()) <= max(2, 0.05 * values.nunique())
+
+
+def test_pairs_plot_densities(tables, complete):
+    curves = tables.run(screening.pairs_plot_densities).sort_values("point_no").groupby("variable")
+    assert list(curves.groups) == ["freedom", "generosity", "happiness"]
+    for name, curve in curves:
+        values = complete[name].to_numpy()
+        bandwidth = 0.9 * min(
+            values.std(ddof=1), np.ptp(np.quantile(values, [0.25, 0.75])) / 1.34
+        ) * len(values) ** -0.2
+        x = np.linspace(values.min(), values.max(), 512)
+        density = np.exp(
+            -(((x[:, None] - values) / bandwidth) ** 2) / 2
+        ).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+        np.testing.assert_allclose(curve[["x", "bandwidth"]].T, [x, np.full(512, bandwidth)], atol=1e-12)
+        np.testing.assert_allclose(curve.density, density, atol=1e-3 * density.max())
+
+
+def test_top_category_counts(tables):
+    expected = []
+    for table in data_quality.INPUT_TABLES:
+        rows = tables[table]
+        if table == "wellbeing":
+            rows["continent"] = rows.continent.map(dict(enumerate(CONTINENTS, start=1)))
+        for name, values in rows.select_dtypes("object").items():
+            ranked = sorted(Counter(values.dropna()).items(), key=lambda pair: (-pair[1], pair[0]))
+            expected += [(table, name, place, *pair) for place, pair in enumerate(ranked[:4], start=1)]
+    assert_same(tables.run(data_quality.top_category_counts), expected)
