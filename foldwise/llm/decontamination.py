@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import column
-from foldwise.llm.joins import salted_join
 from foldwise.llm.suffix_automaton import ROOT, SuffixAutomaton
-from foldwise.llm.tasks import annotate, share, text_of, unused_name
+from foldwise.llm.tasks import annotate, share, text_of
 from foldwise.llm.text import Spans, TextBatch, byte_class
+from foldwise.operators.joins import salted_join, unused_name
 from foldwise.runtime import materialize, union_all
 
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_vector
 from foldwise.functions.columns import column
-from foldwise.llm.joins import lookup, salted_join
-from foldwise.llm.tasks import annotate, flat_map, share, text_of, unused_name
+from foldwise.llm.tasks import annotate, flat_map, share, text_of
 from foldwise.llm.text import Spans, TextBatch, Windows, byte_class, mix
+from foldwise.operators.joins import lookup, salted_join, unused_name
 from foldwise.runtime import materialize
 
 REPEAT_WIDTH = 3

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import column, constant
-from foldwise.llm.joins import block_starts, hash_range
-from foldwise.llm.tasks import unused_name
+from foldwise.llm.tasks import hash_range
+from foldwise.operators.joins import unused_name
 from foldwise.runtime import materialize, shuffle_width
 from foldwise.sources.store import Store
 
@@ -57,7 +57,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
 
     lanes = max(math.ceil(largest / BYTES_PER_TASK), math.ceil(shuffle_width(docs.sparkSession) / shards))
     block_of_row = _position_among(F.col(group), last_hashes) * lanes + hash_range(F.col(draw), lanes)
-    starts = block_starts(sizes, block_of_row, shards * lanes, F.lit(1))
+    counts = dict(sizes.groupBy(block_of_row).count().collect())
+    starts = [0, *accumulate(counts.get(number, 0) for number in range(shards * lanes))]
     first_slots = [start - starts[number - number % lanes] for number, start in enumerate(starts)]
     place = F.row_number().over(Window.partitionBy(block).orderBy(draw)) - 1
     dealt = rows.withColumn(block, block_of_row).repartitionById(shards * lanes, block)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import column
+from foldwise.operators.joins import unused_name
 
 # How much text is worked on at once. The arrays derived from it take some tens of times as much memory.
 SLICE_BYTES = 1 << 20
@@ -26,13 +27,9 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
+def hash_range(hashed: Column, ranges: int) -> Column:
+    """Which of so many equal, ascending ranges of the 64-bit integers holds a hash."""
+    return F.shiftright((F.shiftright(hashed, 32) + 2**31) * ranges, 32).cast("int")
 
 
 def runs_of_about(weights: np.ndarray, limit: int) -> Iterator[slice]:
