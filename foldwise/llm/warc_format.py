@@ -65,7 +65,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
         if line[0] not in " \t":
             name, _, line = line.partition(":")
             name = name.lower()
-        fields[name] = f"{fields[name]} {line.strip()}" if name in fields else line.strip()
+        fields[name] = f"{fields[name]} {line.strip()}" if fields.get(name) else line.strip()
     return fields
 
 
