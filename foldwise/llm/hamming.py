@@ -14,11 +14,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import matrix_to_lists, to_vector
-from foldwise.llm.joins import broadcast_if_small, lookup
 from foldwise.llm.tasks import flat_map
 from foldwise.llm.tiles import Pairs, compare_in_tiles
 from foldwise.runtime import materialize
@@ -71,9 +70,10 @@ class MultiIndex:
 
 
 def shared_buckets(signed: DataFrame, index: MultiIndex) -> DataFrame:
-    """(bucket, id, n_shared) for the members of every bucket with more than one; `n_shared` counts an id's buckets.
+    """The members of every bucket with more than one: `bucket`, `id`, and the id's number `n_shared` of those.
 
-    `signed` has a unique `id` and a `signature`. The sample affects only how the work is spread.
+    `signed` has a unique `id` and a `signature`. The fullest buckets of a sample are marked `crowded`, which
+    affects only how the work is spread.
     """
 
     def filed(rows: DataFrame) -> DataFrame:
@@ -89,7 +89,21 @@ def shared_buckets(signed: DataFrame, index: MultiIndex) -> DataFrame:
     members = members.select("bucket", "id", F.when(F.isnotnull("count"), F.col("id")).alias("lane"))
     is_shared = F.isnotnull("lane") | (F.count("*").over(Window.partitionBy("bucket", "lane")) > 1)
     shared = members.withColumn("is_shared", is_shared).filter("is_shared")
-    return materialize(shared.select("bucket", "id", F.count("*").over(Window.partitionBy("id")).alias("n_shared")))
+    n_shared = F.count("*").over(Window.partitionBy("id")).alias("n_shared")
+    return materialize(shared.select("bucket", "id", F.isnotnull("lane").alias("crowded"), n_shared))
+
+
+def with_bucket_figures(members: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates of its bucket to each member, in one shuffle.
+
+    An ordinary bucket is one window. The crowded ones, of which there is a bounded number, are aggregated first
+    and broadcast, so their members stay apart.
+    """
+    figures = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items())).alias("figures")
+    joined = members.join(F.broadcast(members.filter("crowded").groupBy("bucket").agg(figures)), "bucket", "left")
+    bucket = Window.partitionBy("bucket", "lane")
+    own = {name: F.coalesce(F.col("figures")[name], aggregate.over(bucket)) for name, aggregate in aggregates.items()}
+    return joined.withColumn("lane", F.expr("if(crowded, id, NULL)")).withColumns(own).drop("figures", "lane")
 
 
 def close_pairs(members: DataFrame, signed: DataFrame, index: MultiIndex, settled_by: Sequence[str]) -> DataFrame:
@@ -99,17 +113,18 @@ def close_pairs(members: DataFrame, signed: DataFrame, index: MultiIndex, settle
     each bucket, the members that agree with its most central one in the column that fits most are not compared
     with each other at all.
     """
-    members = members.join(broadcast_if_small(signed.select("id", *settled_by)), "id")
-    is_mixed = " AND ".join(f"min({name}) < max({name})" for name in settled_by)
-    leader = F.max_by(F.struct(*settled_by), F.struct(*CENTRALITY)).alias("leader")
-    leaders = members.groupBy("bucket").agg(leader, F.expr(is_mixed).alias("mixed")).filter("mixed")
-    apart = F.array(*(F.col(name) != F.col("leader")[name] for name in settled_by)).alias("apart")
-    members = materialize(lookup(members, leaders, "bucket", "id").select("bucket", "id", apart))
-
-    counts = F.array(*(F.count_if(F.col("apart")[number]) for number in range(len(settled_by))))
-    choices = members.groupBy("bucket").agg(F.array_position(counts, F.array_min(counts)).cast("int").alias("best"))
-    outsider = "element_at(apart, best) AS outsider"
-    members = lookup(members, choices, "bucket", "id").selectExpr("bucket", "id", outsider, f"{index.length} AS bytes")
+    members = members.join(signed.select("id", *settled_by).hint("merge"), "id")
+    figures = {f"leading_{name}": F.max_by(name, F.struct(*CENTRALITY)) for name in settled_by}
+    figures |= {f"{end}_{name}": F.expr(f"{end}({name})") for name in settled_by for end in ("min", "max")}
+    mixed = with_bucket_figures(members, **figures).filter(" AND ".join(f"min_{n} < max_{n}" for n in settled_by))
+    apart = [f"{name} != leading_{name} AS {name}" for name in settled_by]
+    mixed = materialize(mixed.selectExpr("bucket", "id", "crowded", *apart))
+
+    counted = with_bucket_figures(mixed, n=F.count("*"), **{f"n_{name}": F.count_if(name) for name in settled_by})
+    choices = ", ".join(f"struct(n_{name} AS n, {number} AS number, {name} AS apart)" for number, name in enumerate(settled_by))
+    sizes = f"{index.length} AS bytes", "best.n * bytes AS outsider_bytes", "n * bytes AS bucket_bytes"
+    members = counted.withColumn("best", F.expr(f"array_min(array({choices}))"))
+    members = members.selectExpr("bucket", "id", "best.apart AS outsider", *sizes)
 
     def choose(table: pa.Table, pairs: Pairs) -> Pairs:
         symbols, probe = index.symbols(table["signature"]), to_vector(table["bucket"]) % len(index.probes)

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import to_vector
 from foldwise.functions.columns import column
 from foldwise.llm.components import connected_components
-from foldwise.llm.hamming import CENTRALITY, MultiIndex, close_pairs, shared_buckets, within_distance
-from foldwise.llm.joins import broadcast_if_small, lookup, salted_join
-from foldwise.llm.tasks import Memo, annotate, text_of, unused_name
+from foldwise.llm.hamming import (
+    CENTRALITY,
+    MultiIndex,
+    close_pairs,
+    shared_buckets,
+    with_bucket_figures,
+    within_distance,
+)
+from foldwise.llm.tasks import Memo, annotate, text_of
 from foldwise.llm.text import GOLDEN, TextBatch, Windows, mix, offsets_of
 from foldwise.llm.tiles import Pairs, compare_in_tiles
+from foldwise.operators.joins import broadcast_if_small, lookup, salted_join, unused_name
 from foldwise.runtime import materialize, union_all
 
 # A text that meets no leader this often is its own home. Like the size of a tile, that affects only the cost.
@@ -80,15 +87,17 @@ def near_duplicate_classes(
     signed = materialize(signed.selectExpr("*", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes").drop("text"))
 
     worded = signed.filter("size > 0")
-    originals = materialize(worded.groupBy("digest", "bytes", "signature").agg(F.min("id").alias("id")))
-    same_text = lookup(worded.select("digest", "id"), originals.selectExpr("digest", "id AS root"), "digest", "id")
+    originals = materialize(worded.groupBy("digest", "bytes", "signature").agg(F.min("id").alias("id"), F.count("*").alias("n")))
+    copied = originals.filter("n > 1").selectExpr("digest", "id AS root")
+    same_text = lookup(worded.select("digest", "id"), copied, "digest", "id")
     keys = signed.groupBy("doc").agg(F.min("id").alias("root"), F.max("id").alias("last")).filter("root < last")
     same_key = lookup(signed.select("doc", "id"), keys.drop("last"), "doc", "id")
-    similar = _similar_links(originals.drop("digest"), texts, index, _Similarity(shingle_words, min_percent))
+    similar = _similar_links(originals.drop("digest", "n"), texts, index, _Similarity(shingle_words, min_percent))
     links = union_all([similar, same_text.drop("digest"), same_key.drop("doc")])
 
     placed = _with_group(signed.select("doc", "id", "size"), connected_components(links.filter("id != root")))
-    named = lookup(placed, placed.groupBy("group").agg(F.min("doc").alias("component_id")), "group", "id")
+    names = placed.groupBy("group").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    named = lookup(placed, names, "group", "id", "left").withColumn("component_id", F.coalesce("first", "doc"))
     result = named.groupBy("doc", "component_id").agg(F.max("size").alias("n_shingles"))
     return result.select(F.col("doc").alias(key), "n_shingles", "component_id", F.expr("doc = component_id AS kept"))
 
@@ -106,19 +115,20 @@ def drop_near_duplicates(
 def _similar_links(signed: DataFrame, texts: DataFrame, index: MultiIndex, measure: _Similarity) -> DataFrame:
     """Enough (id, root) links to connect every two signed texts that are similar."""
     members = shared_buckets(signed, index)
-    texts = texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi")
+    involved = broadcast_if_small(members.select("id").distinct())
+    signed, texts = (rows.join(involved, "id", "left_semi") for rows in (signed, texts))
     texts = materialize(texts.select("id", F.col("text").cast("binary")).distinct())
 
-    leaders = members.groupBy("bucket").agg(F.max_by("id", F.struct(*CENTRALITY)).alias("leader"))
-    meetings = lookup(members, leaders, "bucket", "id").filter("id != leader").groupBy("id", "leader").count()
+    meetings = with_bucket_figures(members, leader=F.max_by("id", F.struct(*CENTRALITY))).groupBy("id", "leader").count()
     home = F.max_by("leader", F.struct("count", "leader")).alias("home")
-    homes = materialize(meetings.filter(F.col("count") >= MEETINGS_WITH_HOME).groupBy("id").agg(home))
+    homes = materialize(meetings.filter(F.col("count") >= MEETINGS_WITH_HOME).groupBy("id").agg(home).filter("id != home"))
     classes = connected_components(_confirmed(homes.toDF("a", "b"), texts, measure))
 
     signed = _with_group(signed, classes).join(homes.hint("merge"), "id", "left")
     signed = materialize(signed.withColumn("home", F.coalesce("home", "id")))
     across_homes = materialize(close_pairs(members, signed, index, settled_by=["group", "home"]))
-    return classes.union(_links_within_homes(signed, texts, index, measure)).union(_confirmed(across_homes, texts, measure))
+    within_homes = materialize(_links_within_homes(signed, texts, index, measure))
+    return classes.union(within_homes).union(_confirmed(across_homes, texts, measure))
 
 
 def _with_group(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -139,10 +149,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, measure: _Similarity) -> Data
 
 def _links_within_homes(signed: DataFrame, texts: DataFrame, index: MultiIndex, measure: _Similarity) -> DataFrame:
     """Close pairs abound here, so they are confirmed where they are found, and only those that join classes leave."""
-    mixed = signed.groupBy("home").agg(F.expr("min(group) < max(group) AS mixed")).filter("mixed")
-    mixed = mixed.join(signed.selectExpr("id AS home", "group AS leading").hint("merge"), "home")
-    roles = "home AS bucket", "id", "group != leading AS outsider", f"bytes + {index.length} AS bytes"
-    members = lookup(signed, mixed, "home", "id").selectExpr(*roles)
+    led = lookup(signed, signed.selectExpr("id AS home", "group AS leading"), "home", "id")
+    members = led.selectExpr("home AS bucket", "id", "group != leading AS outsider", f"bytes + {index.length} AS bytes")
+    sums = F.expr("sum(if(outsider, bytes, 0)) AS outsider_bytes"), F.expr("sum(bytes) AS bucket_bytes")
+    members = lookup(members, members.groupBy("bucket").agg(*sums).filter("outsider_bytes > 0"), "bucket", "id")
 
     def choose(table: pa.Table, pairs: Pairs) -> Pairs:
         group, joined_to = to_vector(table["group"]).tolist(), {}

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_vector
-from foldwise.llm.joins import lookup
 from foldwise.llm.tasks import runs_of_about
 from foldwise.llm.text import expand
 from foldwise.runtime import materialize, task_slots
@@ -27,17 +26,18 @@ def compare_in_tiles(
 ) -> DataFrame:
     """The pairs (a, b) of ids that `choose` picks from those of each bucket that involve an outsider.
 
-    `members` has `bucket`, `id`, `outsider` and the `bytes` of the id's row in `payload`. Members that are not
-    outsiders are never paired with each other, so a huge settled group costs no more than its rows. A bucket is
-    cut into tiles of about `side_bytes` of outsiders against as many of all members. `choose` gets the rows of
-    some tiles with their payload, and the pairs as row numbers, a bounded number at a time.
+    `members` has `bucket`, `id`, `outsider`, the `bytes` of the id's row in `payload`, and their sums
+    `outsider_bytes` and `bucket_bytes`. Members that are not outsiders are never paired with each other, so a
+    huge settled group costs no more than its rows. A bucket is cut into tiles of about `side_bytes` of outsiders
+    against as many of all members. `choose` gets the rows of some tiles with their payload, and the pairs as row
+    numbers, a bounded number at a time.
     """
-    grids = members.groupBy("bucket").agg(
-        F.expr(f"ceil(sum(if(outsider, bytes, 0)) / {side_bytes}) AS rows"),
-        F.expr(f"ceil(sum(bytes) / {side_bytes}) AS columns"),
-    )
-    placed = lookup(members, grids.filter("rows > 0"), "bucket", "id").withColumns(
-        {"row": F.expr("if(outsider, pmod(xxhash64(id), rows), -1)"), "column": F.expr("pmod(hash(id), columns)")}
+    placed = members.filter("outsider_bytes > 0").selectExpr(
+        "*",
+        f"ceil(outsider_bytes / {side_bytes}) AS rows",
+        f"ceil(bucket_bytes / {side_bytes}) AS columns",
+        "if(outsider, pmod(xxhash64(id), rows), -1) AS row",
+        "pmod(hash(id), columns) AS column",
     )
     # A member is sought in every tile of its column, and an outsider seeks in every tile of its row.
     down = "transform(sequence(0, rows - 1), r -> struct(r AS r, column AS c))"
