@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from foldwise.functions.arrays import to_vector
 from foldwise.functions.columns import column
-from foldwise.llm.joins import lookup, salted_join
 from foldwise.llm.storage import MANIFEST, create, folder_uri, new_run_name, open_file
 from foldwise.llm.tasks import SLICE_BYTES, text_of
 from foldwise.llm.warc_format import Record, WarcError, format_record, read_records, sha1_hex, sha1_label
+from foldwise.operators.joins import lookup, salted_join
 from foldwise.runtime import materialize, partitions_for
 from foldwise.sources.store import Store
 
@@ -176,18 +176,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     is_capture = F.col("record_type").isin(*_CAPTURE_TYPES)
     records = materialize(records.filter(is_capture | F.col("record_type").isin("request", "metadata")))
-    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    ties = named.union(named.select("other", "record_id"))
-
-    def beside(placed: DataFrame, wanted: DataFrame) -> DataFrame:
-        reached = salted_join(wanted, placed.toDF("other", "capture_id"), "other", "record_id")
-        return reached.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-
-    captures = records.filter(is_capture).select("record_id", F.col("record_id").alias("capture_id")).distinct()
-    direct = materialize(beside(captures, ties))
-    unplaced = salted_join(ties, direct.union(captures).select("record_id"), "record_id", "other", "left_anti")
-    placed = direct.union(beside(direct, materialize(unplaced)))
-
+    placed = _placed_companions(*(records.filter(side).select("record_id", "concurrent_to") for side in (is_capture, ~is_capture)))
     joined = records.join(placed.hint("merge"), "record_id", "left")
     capture_id = F.when(is_capture | F.isnull("capture_id"), F.col("record_id")).otherwise(F.col("capture_id"))
     whole = F.struct(*records.drop("concurrent_to").columns)
@@ -198,6 +187,23 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
+def _placed_companions(captures: DataFrame, companions: DataFrame) -> DataFrame:
+    """(record_id, capture_id) of the requests and metadata records that are one or two links from a capture."""
+
+    def step(placed: DataFrame, unplaced: DataFrame) -> DataFrame:
+        naming = unplaced.select("record_id", F.explode("concurrent_to").alias("other"))
+        targets = placed.selectExpr("record_id AS other", "capture_id").distinct()
+        named = placed.selectExpr("explode(array_remove(concurrent_to, capture_id)) AS record_id", "capture_id")
+        reached = salted_join(naming, targets, "other", "record_id").drop("other").unionByName(named)
+        nearest = reached.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+        return unplaced.join(nearest.hint("merge"), "record_id", "left")
+
+    distinct = companions.groupBy("record_id").agg(F.max("concurrent_to").alias("concurrent_to"))
+    first = materialize(step(captures.withColumn("capture_id", F.col("record_id")), distinct))
+    direct, rest = first.filter(F.isnotnull("capture_id")), first.filter(F.isnull("capture_id")).drop("capture_id")
+    return (direct if rest.isEmpty() else direct.unionByName(step(direct, rest))).drop("concurrent_to")
+
+
 def archived_pages(captures: DataFrame) -> DataFrame:
     """The pages of `write_archives` as their captures show them: `page_id`, `payload_bytes`, `payload_digest`,
     `record_type`, and for a revisit the page that it `refers_to`, whose stored payload gives size and digest.
