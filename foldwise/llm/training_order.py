@@ -8,8 +8,8 @@ little-endian ids of the `n`-th range of slots, so a slot's file and byte offset
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass, fields, replace
 from itertools import groupby
 from typing import Protocol
 
@@ -19,18 +19,25 @@ import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwise.functions.arrays import matrix_to_lists, to_vector
 from foldwise.functions.columns import column
 from foldwise.llm.bpe import REMEMBERED_WORDS, SPLIT_PATTERN, encode_by_words
-from foldwise.llm.joins import block_starts, broadcast_if_small, hash_range, sum_before
 from foldwise.llm.permutation import FeistelPermutation
 from foldwise.llm.storage import MANIFEST, create, folder_uri, new_run_name, open_file
-from foldwise.llm.tasks import SLICE_BYTES, Memo, flat_map, share, text_of
-from foldwise.llm.text import expand
-from foldwise.runtime import materialize, partitions_for, shuffle_width
+from foldwise.llm.tasks import SLICE_BYTES, Memo, hash_range, share, slices, text_of
+from foldwise.llm.text import expand, offsets_of
+from foldwise.runtime import partitions_for, shuffle_width
 from foldwise.sources.store import Store
 
+Batches = Iterator[pa.RecordBatch]
+
+_INT, _LONG = pa.int32(), pa.int64()
+_TOKENISED = pa.schema(dict(block=_INT, draw=_LONG, n=_LONG, tokens=pa.binary(), task_tokens=_LONG))
+_PIECES = pa.schema(dict(shard=_INT, position=_LONG, n=_LONG, tokens=pa.binary(), stream_tokens=_LONG))
+_SHARDS = pa.schema(dict(shard=_INT, file=pa.string(), bytes=_LONG, stream_tokens=_LONG))
+
 
 class Encoder(Protocol):
     """Gives ids below `size`, which is itself the end token."""
@@ -118,37 +125,25 @@ def write_training_order(
     """Tokenise all documents, write the shards, and return the manifest, which has a row per shard.
 
     Documents enter the stream by a hash of key and text, so the files depend on the rows and `order_key` alone.
-    Only the documents' lengths are ranked; their tokens travel compressed, straight to their shard. Every row is
+    Tokens are shuffled twice, compressed: into blocks of the stream, and from there into shards. Every row is
     written: a null or empty text is just its end token, a repeated row is repeated, and a long text runs through
     many sequences. The last sequence is filled up with end tokens. An empty table gives an empty manifest.
     """
-    spark, end_token = docs.sparkSession, encoder.size
-    shared = share(spark, encoder)
-
-    def tokenise(texts: pa.Array, draws: pa.Array) -> list:
-        ids = shared.value.encode(texts)
-        ends = to_vector(ids.offsets)[1:]
-        stream = np.insert(to_vector(ids.flatten()).astype(_token_type(end_token)), ends, end_token)
-        documents = np.split(stream, ends[:-1] + np.arange(1, len(ends)))
-        return [draws, np.diff(ends, prepend=0) + 1, _compress(documents)]
-
-    draw = F.xxhash64(column(key), text_of(text))
-    tokenised = flat_map(docs, tokenise, "draw long, n long, tokens binary", text_of(text), draw)
-    tokenised = materialize(tokenised.withColumn("row", F.monotonically_increasing_id()))
-
-    blocks = shuffle_width(spark)
-    lengths = tokenised.select("row", "draw", "n", hash_range(F.col("draw"), blocks).alias("block"))
-    starts = block_starts(lengths, F.col("block"), blocks, F.col("n"))
-    start = sum_before(F.col("n"), "block", ["draw", "row"], starts).alias("start")
-    located = tokenised.join(broadcast_if_small(lengths.repartitionById(blocks, "block").select("row", start)), "row")
-
-    layout = Layout(new_run_name(), order_key, starts[-1], sequence_length, sequences_per_shard, end_token)
-    schema = "shard int, position long, tokens binary"
-    pieces = flat_map(located, lambda *given: _pieces(layout, *given), schema, F.col("tokens"), F.col("start"))
-    ordered = pieces.repartitionById(partitions_for(spark, layout.shards), "shard").sortWithinPartitions("shard", "position")
-    folder = folder_uri(store)
-    written = ordered.mapInArrow(lambda batches: _write_shards(layout, folder, batches), "shard int, file string, bytes long")
-    return store.write(MANIFEST, written.withColumns({name: F.lit(v) for name, v in asdict(layout).items()}))
+    blocks, folder = shuffle_width(docs.sparkSession), folder_uri(store)
+    layout = Layout(new_run_name(), order_key, 0, sequence_length, sequences_per_shard, end_token=encoder.size)
+    rows = docs.select(text_of(text).alias("text"), F.xxhash64(column(key), text_of(text)).alias("draw"))
+    shared = share(docs.sparkSession, encoder)
+    packer = _Packer(encoder, [row[0] for row in rows.select(F.left("text", F.lit(2000))).take(500)])
+
+    tokenised = rows.withColumn("block", hash_range(F.col("draw"), blocks)).mapInArrow(
+        lambda batches: _tokenise(shared.value, packer, blocks, batches), from_arrow_schema(_TOKENISED)
+    )
+    stream = tokenised.repartitionById(blocks, "block").sortWithinPartitions(F.asc_nulls_first("draw"))
+    pieces = stream.mapInArrow(lambda batches: _cut(layout, packer, batches), from_arrow_schema(_PIECES))
+    ordered = pieces.repartitionById(blocks, "shard").sortWithinPartitions("shard", "position")
+    written = ordered.mapInArrow(lambda batches: _write(layout, packer, folder, batches), from_arrow_schema(_SHARDS))
+    settings = {name: F.lit(value) for name, value in asdict(layout).items() if name not in written.columns}
+    return store.write(MANIFEST, written.withColumns(settings))
 
 
 def read_training_order(store: Store, start_slot: int = 0) -> DataFrame:
@@ -178,34 +173,81 @@ def _token_type(end_token: int) -> np.dtype:
     return np.dtype("<u2" if end_token < 1 << 16 else "<u4")
 
 
-def _compress(runs: list[np.ndarray]) -> pa.Array:
-    compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array([compressor.compress(run.tobytes()) for run in runs], pa.binary())
+class _Packer:
+    """Compresses tokens for a shuffle. The 255 commonest of a sample take one byte, and the others follow in full.
 
+    The sample affects only how well that compresses.
+    """
+
+    def __init__(self, encoder: Encoder, sample: list[str]):
+        counts = np.bincount(to_vector(encoder.encode(pa.array(sample, pa.string())).flatten()), minlength=256)
+        self.token_type = _token_type(encoder.size)
+        self._tokens = np.argsort(-counts, kind="stable")[:256].astype(self.token_type)
+        self._codes = np.full(encoder.size + 1, 255, np.uint8)
+        self._codes[self._tokens] = np.arange(256)
+
+    def pack(self, runs: Iterable[np.ndarray]) -> list[bytes]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        coded = ((run, self._codes.take(run)) for run in runs)
+        return [compress(codes.tobytes() + run[codes == 255].tobytes()) for run, codes in coded]
 
-def _pieces(layout: Layout, compressed: pa.Array, starts: pa.Array) -> list:
-    """Cut documents where sequences end, and say at which token of which shard each piece belongs."""
-    decompress, token_type = zstandard.ZstdDecompressor().decompress, _token_type(layout.end_token)
-    documents = [np.frombuffer(decompress(data), token_type) for data in to_vector(compressed)]
-    starts, length = to_vector(starts), layout.sequence_length
-    ends = starts + [len(tokens) for tokens in documents]
-    document, step = expand((ends - 1) // length - starts // length + 1)
-    sequence = starts[document] // length + step
-    into_document = sequence * length - starts[document]
-    shard, row = np.divmod(layout.order.forward(sequence), layout.sequences_per_shard)
-    pieces = [documents[number][max(at, 0) : at + length] for number, at in zip(document, into_document.tolist())]
-    return [shard.astype(np.int32), row * length + np.maximum(-into_document, 0), _compress(pieces)]
+    def unpack(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for n, data in zip(to_vector(rows["n"]).tolist(), map(decompress, to_vector(rows["tokens"]))):
+            codes = np.frombuffer(data, np.uint8, n)
+            run = self._tokens.take(codes)
+            run[codes == 255] = np.frombuffer(data, self.token_type, offset=n)
+            yield run
 
 
-def _write_shards(layout: Layout, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    filler = np.array(layout.end_token, _token_type(layout.end_token)).tobytes()
-    rows = (row for batch in batches for row in zip(*(to_vector(values).tolist() for values in batch.columns)))
-    for shard, pieces in groupby(rows, key=lambda row: row[0]):
-        n_tokens, written = len(layout.slots_of(shard)) * layout.sequence_length, 0
+def _tokenise(encoder: Encoder, packer: _Packer, blocks: int, batches: Batches) -> Batches:
+    """A row per document, and at the end a tally for every block: this task's tokens in earlier blocks, and in all.
+
+    From its tallies a block knows its place in the stream, so no pass is needed for counting.
+    """
+    by_block = np.zeros(blocks, np.int64)
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        ids = encoder.encode(rows["text"])
+        ends = to_vector(ids.offsets)[1:]
+        tokens = np.insert(to_vector(ids.flatten()).astype(packer.token_type), ends, encoder.size)
+        lengths = np.diff(ends, prepend=0) + 1
+        np.add.at(by_block, to_vector(rows["block"]), lengths)
+        packed = packer.pack(np.split(tokens, np.cumsum(lengths[:-1])))
+        yield pa.record_batch([rows["block"], rows["draw"], lengths, packed, 0 * lengths], _TOKENISED)
+    starts, nothing = offsets_of(by_block), [None] * blocks
+    yield pa.record_batch([range(blocks), nothing, starts[:-1], nothing, np.full(blocks, starts[-1])], _TOKENISED)
+
+
+def _cut(layout: Layout, packer: _Packer, batches: Batches) -> Batches:
+    """Cut a block's documents where sequences end, and say at which token of which shard each piece belongs."""
+    length, reached = layout.sequence_length, 0
+    for batch in batches:
+        layout = replace(layout, stream_tokens=layout.stream_tokens + int(to_vector(batch["task_tokens"]).sum()))
+        offsets = reached + offsets_of(to_vector(batch["n"]))
+        tallies, reached = batch["draw"].null_count, offsets[-1]
+        documents, starts, ends = list(packer.unpack(batch[tallies:])), offsets[tallies:-1], offsets[tallies + 1 :]
+        document, step = expand((ends - 1) // length - starts // length + 1)
+        sequence = starts[document] // length + step
+        into_document = sequence * length - starts[document]
+        shard, row = np.divmod(layout.order.forward(sequence), layout.sequences_per_shard)
+        pieces = [documents[number][max(at, 0) : at + length] for number, at in zip(document, into_document.tolist())]
+        places = [shard.astype(np.int32), row * length + np.maximum(-into_document, 0)]
+        total = np.full(len(pieces), layout.stream_tokens)
+        yield pa.record_batch([*places, list(map(len, pieces)), packer.pack(pieces), total], _PIECES)
+
+
+def _write(layout: Layout, packer: _Packer, folder: str, batches: Batches) -> Batches:
+    filler = np.array(layout.end_token, packer.token_type).tobytes()
+    rows = (
+        row
+        for batch in batches
+        for row in zip(*(batch[name].to_pylist() for name in ("shard", "stream_tokens", "position")), packer.unpack(batch))
+    )
+    for (shard, total), pieces in groupby(rows, key=lambda row: row[:2]):
+        n_tokens, written = len(replace(layout, stream_tokens=total).slots_of(shard)) * layout.sequence_length, 0
         with create(f"{folder}/{layout.file_of(shard)}") as file:
-            for _, position, data in pieces:
-                written += file.write(filler * (position - written) + decompress(data)) // len(filler)
+            for _, _, position, tokens in pieces:
+                file.write(filler * (position - written) + tokens.tobytes())
+                written = position + len(tokens)
             file.write(filler * (n_tokens - written))
-        entry = [pa.array([shard], pa.int32()), [layout.file_of(shard)], [n_tokens * len(filler)]]
-        yield pa.record_batch(entry, ["shard", "file", "bytes"])
+        yield pa.record_batch([[shard], [layout.file_of(shard)], [n_tokens * len(filler)], [total]], _SHARDS)
