@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_vector
-from foldwise.llm.joins import salted_join
+from foldwise.operators.joins import salted_join
 from foldwise.runtime import materialize
 
 LINKS_PER_TASK = 1_000_000
