@@ -134,7 +134,7 @@ def decontaminate(
     prepared = docs.withColumn(earlier, no_hits)
     if passes > 1:
         keyed = prepared.withColumn(copy, F.sha2(text_of(text), 256))
-        found = (materialize(scan(keyed, number).filter("n_hit > 0").select(copy, "hits")) for number in range(1, passes))
+        found = (materialize(scan(keyed, n).filter("n_hit > 0").select(copy, "hits")) for n in range(1, passes))
         by_copy = union_all(found).groupBy(copy).agg(F.collect_set("hits").alias(earlier))
         prepared = salted_join(keyed.drop(earlier), by_copy, copy, column(key), "left").drop(copy)
     hit = F.col("n_hit")

@@ -121,7 +121,7 @@ def close_pairs(members: DataFrame, signed: DataFrame, index: MultiIndex, settle
     mixed = materialize(mixed.selectExpr("bucket", "id", "crowded", *apart))
 
     counted = with_bucket_figures(mixed, n=F.count("*"), **{f"n_{name}": F.count_if(name) for name in settled_by})
-    choices = ", ".join(f"struct(n_{name} AS n, {number} AS number, {name} AS apart)" for number, name in enumerate(settled_by))
+    choices = ", ".join(f"struct(n_{name} AS n, {i} AS place, {name} AS apart)" for i, name in enumerate(settled_by))
     sizes = f"{index.length} AS bytes", "best.n * bytes AS outsider_bytes", "n * bytes AS bucket_bytes"
     members = counted.withColumn("best", F.expr(f"array_min(array({choices}))"))
     members = members.selectExpr("bucket", "id", "best.apart AS outsider", *sizes)

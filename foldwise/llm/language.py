@@ -79,10 +79,10 @@ def learn_languages(
     there as in any other language, which keeps out quotations and wrongly labelled documents. Rows without a
     language are ignored. Only the finished filters reach the driver.
     """
-    rows = labelled.select(
-        column(language).cast("string").alias("label"), text_of(text).alias("text"), F.xxhash64(column(key)).alias("draw")
-    ).filter(F.isnotnull("label"))
-    sizes = sorted(collect_bounded(rows.groupBy("label").count(), MAX_LANGUAGES, "languages"), key=lambda r: (-r[1], r[0]))
+    rows = labelled.select(column(language).cast("string"), text_of(text), F.xxhash64(column(key)))
+    rows = rows.toDF("label", "text", "draw").filter(F.isnotnull("label"))
+    sizes = collect_bounded(rows.groupBy("label").count(), MAX_LANGUAGES, "languages")
+    sizes.sort(key=lambda row: (-row["count"], row["label"]))
     planes = np.zeros((-(-len(sizes) // 8), 1 << SLOT_BITS), np.uint8)
     if sizes:
         number = constant({label: n for n, (label, _) in enumerate(sizes)}, "map<string, int>")[F.col("label")]
@@ -90,7 +90,8 @@ def learn_languages(
         sample = rows.filter(F.pmod("draw", size) < documents_per_language)
         counts = flat_map(sample, _count_ngrams, "language int, ngram long, n long", F.col("text"), number)
         counts = materialize(counts.groupBy("language", "ngram").agg(F.sum("n").alias("n")))
-        plane, slot, bits = map(to_vector, _filled_slots(counts, len(sizes), min_frequency, min_ratio).toArrow().columns)
+        filled = _filled_slots(counts, len(sizes), min_frequency, min_ratio)
+        plane, slot, bits = map(to_vector, filled.toArrow().columns)
         planes[plane, slot] = bits
     return LanguageFilters(tuple(label for label, _ in sizes), planes)
 

@@ -84,10 +84,12 @@ def near_duplicate_classes(
     # Links are found between the distinct pairs of key and text, each of which gets an id.
     texts = texts.withColumn("id", F.xxhash64("doc", "text"))
     signed = annotate(texts, lambda t: _sign(t, shingle_words, index), "size long, signature binary", F.col("text"))
-    signed = materialize(signed.selectExpr("*", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes").drop("text"))
+    measures = "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes"
+    signed = materialize(signed.selectExpr("* EXCEPT (text)", *measures))
 
     worded = signed.filter("size > 0")
-    originals = materialize(worded.groupBy("digest", "bytes", "signature").agg(F.min("id").alias("id"), F.count("*").alias("n")))
+    copies = worded.groupBy("digest", "bytes", "signature")
+    originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("n")))
     copied = originals.filter("n > 1").selectExpr("digest", "id AS root")
     same_text = lookup(worded.select("digest", "id"), copied, "digest", "id")
     keys = signed.groupBy("doc").agg(F.min("id").alias("root"), F.max("id").alias("last")).filter("root < last")
@@ -119,9 +121,10 @@ def _similar_links(signed: DataFrame, texts: DataFrame, index: MultiIndex, measu
     signed, texts = (rows.join(involved, "id", "left_semi") for rows in (signed, texts))
     texts = materialize(texts.select("id", F.col("text").cast("binary")).distinct())
 
-    meetings = with_bucket_figures(members, leader=F.max_by("id", F.struct(*CENTRALITY))).groupBy("id", "leader").count()
+    led = with_bucket_figures(members, leader=F.max_by("id", F.struct(*CENTRALITY)))
+    meetings = led.groupBy("id", "leader").count().filter(F.col("count") >= MEETINGS_WITH_HOME)
     home = F.max_by("leader", F.struct("count", "leader")).alias("home")
-    homes = materialize(meetings.filter(F.col("count") >= MEETINGS_WITH_HOME).groupBy("id").agg(home).filter("id != home"))
+    homes = materialize(meetings.groupBy("id").agg(home).filter("id != home"))
     classes = connected_components(_confirmed(homes.toDF("a", "b"), texts, measure))
 
     signed = _with_group(signed, classes).join(homes.hint("merge"), "id", "left")
@@ -164,7 +167,8 @@ def _links_within_homes(signed: DataFrame, texts: DataFrame, index: MultiIndex,
 
         tile = to_vector(table["tile"])
         close = within_distance(table, pairs, index, ["group"])
-        for _, of_tile in groupby((pair for a, b in close for pair in zip(a.tolist(), b.tolist())), lambda p: tile[p[0]]):
+        close = (pair for a, b in close for pair in zip(a.tolist(), b.tolist()))
+        for _, of_tile in groupby(close, lambda pair: tile[pair[0]]):
             sets = Memo(lambda row: measure.shingles(table["text"][row].as_py()), len(table))
             for a, b in of_tile:
                 if current(group[a]) != current(group[b]) and measure.holds(sets[a], sets[b]):

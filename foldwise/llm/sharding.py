@@ -63,7 +63,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     place = F.row_number().over(Window.partitionBy(block).orderBy(draw)) - 1
     dealt = rows.withColumn(block, block_of_row).repartitionById(shards * lanes, block)
     slot = constant(first_slots, "array<bigint>")[F.col(block)] + place
-    return dealt.withColumns({"shard": F.floor(F.col(block) / lanes).cast("int"), "slot": slot}).drop(group, draw, block)
+    shard = F.floor(F.col(block) / lanes).cast("int")
+    return dealt.withColumns({"shard": shard, "slot": slot}).drop(group, draw, block)
 
 
 def write_shards(docs: DataFrame, shards: int, store: Store, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -92,7 +93,7 @@ def _minimax_cuts(sizes: DataFrame, shards: int) -> tuple[list[int], int]:
     stretches = _split(sizes, [Stretch(-(2**63), 2**63 - 1, 0)])
     while stretches:
         ends = list(accumulate(stretch.size for stretch in stretches))
-        capacity = bisect_left(range(ends[-1]), True, 1, key=lambda c: _walk(stretches, ends, c, shards)[-1] == ends[-1])
+        capacity = _smallest_capacity(stretches, ends, shards)
         cuts = _use_all_shards(stretches, ends, _walk(stretches, ends, capacity, shards), shards)
         reached = [bisect_left(ends, cut) for cut in cuts]
         unclear = sorted({stretches[at] for at, cut in zip(reached, cuts) if ends[at] != cut})
@@ -121,6 +122,13 @@ def _last_cut_within(stretches: list[Stretch], ends: list[int], start: int, capa
     return before if before > start else ends[at]
 
 
+def _smallest_capacity(stretches: list[Stretch], ends: list[int], shards: int) -> int:
+    def is_feasible(capacity: int) -> bool:
+        return _walk(stretches, ends, capacity, shards)[-1] == ends[-1]
+
+    return bisect_left(range(ends[-1]), True, lo=1, key=is_feasible)
+
+
 def _walk(stretches: list[Stretch], ends: list[int], capacity: int, shards: int) -> list[int]:
     cuts = [0]
     while len(cuts) <= shards and cuts[-1] < ends[-1]:

@@ -58,7 +58,8 @@ class SuffixAutomaton:
 
     def matches(self, symbols: Iterable[int], at_most: int | None = None) -> Iterator[tuple[int, int]]:
         """After each symbol: the state and length of the longest accepted stretch that ends there."""
-        link, length, first_edge, known, targets = self.link, self.length, self._first_edge, self._symbols, self._targets
+        link, length = self.link, self.length
+        first_edge, known, targets = self._first_edge, self._symbols, self._targets
         state, matched = ROOT, 0
         for symbol in symbols:
             while True:

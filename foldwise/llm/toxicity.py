@@ -67,7 +67,8 @@ def learn_toxicity(
 
     # A fixed order makes the trees the same however the input is partitioned.
     rated = _with_features(examples, lexicon, F.col("label")).drop("text")
-    rated = materialize(rated.repartitionById(1 + n // EXAMPLES_PER_TASK, "place").sortWithinPartitions("label", "place"))
+    tasks = 1 + n // EXAMPLES_PER_TASK
+    rated = materialize(rated.repartitionById(tasks, "place").sortWithinPartitions("label", "place"))
     calibrates = F.col("place") % CALIBRATION_STEP == 1
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=3, stepSize=0.2, seed=1)
     fitted = booster.setCheckpointInterval(-1).fit(rated.filter(~calibrates))

@@ -108,7 +108,8 @@ class Layout:
             with open_file(f"{folder_uri}/{self.file_of(shard)}") as file:
                 file.seek(skipped * stride)
                 while count := min(end - start, 1 + SLICE_BYTES // stride):
-                    yield start, np.frombuffer(file.read(count * stride), token_type).reshape(count, self.sequence_length)
+                    tokens = np.frombuffer(file.read(count * stride), token_type)
+                    yield start, tokens.reshape(count, self.sequence_length)
                     start += count
 
 
@@ -162,7 +163,8 @@ def read_training_order(store: Store, start_slot: int = 0) -> DataFrame:
                 slots = np.arange(first, first + len(block))
                 places = layout.order.backward(slots)
                 filled = np.minimum(layout.stream_tokens - places * layout.sequence_length, layout.sequence_length)
-                columns = [slots, np.full(len(slots), shard, np.int32), places, filled, matrix_to_lists(block.astype(np.int32))]
+                token_ids = matrix_to_lists(block.astype(np.int32))
+                columns = [slots, np.full(len(slots), shard, np.int32), places, filled, token_ids]
                 yield pa.record_batch(columns, ["slot", "shard", "sequence_id", "n_tokens", "token_ids"])
 
     tasks = partitions_for(store.spark, layout.shards)
@@ -238,11 +240,8 @@ def _cut(layout: Layout, packer: _Packer, batches: Batches) -> Batches:
 
 def _write(layout: Layout, packer: _Packer, folder: str, batches: Batches) -> Batches:
     filler = np.array(layout.end_token, packer.token_type).tobytes()
-    rows = (
-        row
-        for batch in batches
-        for row in zip(*(batch[name].to_pylist() for name in ("shard", "stream_tokens", "position")), packer.unpack(batch))
-    )
+    names = ("shard", "stream_tokens", "position")
+    rows = (row for batch in batches for row in zip(*(batch[n].to_pylist() for n in names), packer.unpack(batch)))
     for (shard, total), pieces in groupby(rows, key=lambda row: row[:2]):
         n_tokens, written = len(replace(layout, stream_tokens=total).slots_of(shard)) * layout.sequence_length, 0
         with create(f"{folder}/{layout.file_of(shard)}") as file:

@@ -63,7 +63,8 @@ def write_archives(
     large = rows.filter(F.length("payload") >= revisit_from_bytes).groupBy("digest")
     repeated = large.agg(F.count("*").alias("n"), F.max(F.struct("key", "capture")).alias("last")).filter("n > 1")
     rows = lookup(rows, repeated.select("digest", F.col("last.capture").alias("original")), "digest", "capture", "left")
-    rows = rows.selectExpr("capture", "nullif(original, capture) AS original", "string(key)", "url", "digest", "payload")
+    revisited = "nullif(original, capture) AS original"
+    rows = rows.selectExpr("capture", revisited, "string(key)", "url", "digest", "payload")
     folder, run = folder_uri(store), new_run_name()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +177,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     is_capture = F.col("record_type").isin(*_CAPTURE_TYPES)
     records = materialize(records.filter(is_capture | F.col("record_type").isin("request", "metadata")))
-    placed = _placed_companions(*(records.filter(side).select("record_id", "concurrent_to") for side in (is_capture, ~is_capture)))
+    links = records.select("record_id", "concurrent_to")
+    placed = _placed_companions(links.filter(is_capture), links.filter(~is_capture))
     joined = records.join(placed.hint("merge"), "record_id", "left")
     capture_id = F.when(is_capture | F.isnull("capture_id"), F.col("record_id")).otherwise(F.col("capture_id"))
     whole = F.struct(*records.drop("concurrent_to").columns)
@@ -209,12 +211,13 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     `record_type`, and for a revisit the page that it `refers_to`, whose stored payload gives size and digest.
     """
     stated = F.regexp_extract(F.get("metadata", 0)["payload"].cast("string"), r"page-id: (-?\d+)", 1)
-    described = ("record_type", "refers_to", "payload_bytes", "payload_digest")
-    pages = captures.select("capture_id", stated.try_cast("long").alias("page_id"), *(f"response.{n}" for n in described))
+    described = (f"response.{name}" for name in ("record_type", "refers_to", "payload_bytes", "payload_digest"))
+    pages = captures.select("capture_id", stated.try_cast("long").alias("page_id"), *described)
     pages = materialize(pages)
     responses = pages.filter("record_type = 'response'").drop("refers_to", "record_type")
     revisits = pages.filter("record_type = 'revisit'").select("page_id", F.col("refers_to").alias("capture_id"))
-    resolved = salted_join(revisits, responses.withColumnRenamed("page_id", "refers_to"), "capture_id", "page_id", "left")
+    originals = responses.withColumnRenamed("page_id", "refers_to")
+    resolved = salted_join(revisits, originals, "capture_id", "page_id", "left")
     both = responses.withColumn("record_type", F.lit("response")).unionByName(
         resolved.withColumn("record_type", F.lit("revisit")), allowMissingColumns=True
     )

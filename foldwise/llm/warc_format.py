@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_WRAPPER = 16 + zlib.MAX_WBITS
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
 _MAX_HEADER_LINE = 1 << 24
@@ -37,7 +38,8 @@ class Record(NamedTuple):
 
 def format_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
     head = "".join([f"{name}: {value}\r\n" for name, value in fields.items()])
-    return zlib.compress(b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block), level, 31)
+    record = b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block)
+    return zlib.compress(record, level, _GZIP_WRAPPER)
 
 
 def read_records(file: BinaryIO) -> Iterator[Record]:
