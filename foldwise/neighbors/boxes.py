@@ -7,7 +7,6 @@ decide which distances need computing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -169,15 +168,22 @@ class Block:
             radius[rows] = np.minimum(radius[rows], distances[rows, -1])
             reach[rows] = radius[rows] / (1 + slack)
 
-        homes = self.tree.home_of(queries)
-        others = ((leaf, rows[homes[rows] != leaf]) for leaf, rows, _ in self.tree.within_reach(queries, reach))
-        for leaf, rows in chain(rows_by_code(homes), others):
+        for leaf, rows in self._visits(queries, reach):
             for start in range(0, len(rows), SCAN_ROWS):
                 scan(leaf, rows[start : start + SCAN_ROWS])
         distances[distances > radius[:, None]] = np.inf
         order = np.lexsort((numbers, distances))
         return np.take_along_axis(distances, order, 1), np.take_along_axis(numbers, order, 1)
 
+    def _visits(self, queries: Queries, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Leaves with their queries: first at home, then within half the reach, and then within what is left of it."""
+        homes = self.tree.home_of(queries)
+        yield from rows_by_code(homes)
+        half = reach / 2
+        for beyond, within in ((np.full(len(queries), -np.inf), half), (half, reach)):
+            for leaf, rows, bounds in self.tree.within_reach(queries, within):
+                yield leaf, rows[(homes[rows] != leaf) & (bounds > beyond[rows]) & (bounds <= reach[rows])]
+
 
 def _smallest(distances: np.ndarray, numbers: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The `k` lowest pairs of distance and number in each row, unsorted but with the farthest last."""
