@@ -14,8 +14,13 @@ def to_vector(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def columns_to_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Numeric columns side by side, as doubles."""
-    return np.column_stack([to_vector(values).astype(float, copy=False) for values in columns])
+    """Numeric columns side by side, as doubles. A column of equally long lists gives one for each position."""
+
+    def numbers(values: pa.Array) -> np.ndarray:
+        is_list = pa.types.is_list(values.type)
+        return to_vector(values.flatten()).reshape(len(values), -1) if is_list else to_vector(values)
+
+    return np.column_stack([numbers(values).astype(float, copy=False) for values in columns])
 
 
 def lists_to_matrix(lists: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:

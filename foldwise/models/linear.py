@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from foldwise.features.stages import FittedStage, Stage, chosen_predictors
 from foldwise.functions.arrays import to_vector
-from foldwise.functions.columns import linear_combination
+from foldwise.functions.columns import column, finite, linear_combination
 from foldwise.functions.distributions import f_upper_tail, t_two_sided
 from foldwise.functions.moments import Moments
 from foldwise.functions.solvers import COLLINEAR, elastic_net, flat_directions, least_squares, orthonormalize
 from foldwise.operators.aggregation import moments_of, moments_within_levels
-from foldwise.operators.cleaning import columns_of_type
+from foldwise.operators.cleaning import columns_of_type, drop_incomplete
 from foldwise.operators.joins import with_level_columns
 from foldwise.runtime import small_table
 
@@ -187,8 +187,12 @@ def _along(weights: Sequence[float], origin: Sequence[float] | None = None) -> C
 
 
 def _fit_with_category(dataset: DataFrame, outcome: str, numeric: list[str], category: str) -> LeastSquaresModel:
-    levels, groups = moments_within_levels(dataset, [*numeric, outcome], category)
-    overall, within = groups.get((), [Moments.empty(len(numeric) + 1)] * 2)
+    columns = [*numeric, outcome]
+    complete = drop_incomplete(dataset, [category, *columns])
+    rows = complete.select(column(category), F.lit(1), F.array(*map(finite, columns)))
+    levels, groups = moments_within_levels(rows.toDF("level", "n", "numbers"), len(columns))
+    levels = levels.selectExpr("level", "n", *(f"numbers[{i}] AS mean_{i}" for i in range(len(columns))))
+    overall, within = groups.get((), [Moments.empty(len(columns))] * 2)
     model = LeastSquaresModel.from_moments(overall, outcome, numeric)
     if not overall.n:
         none = levels.selectExpr("*", "true AS is_baseline", "0D AS estimate", "0D AS std_error")

@@ -46,7 +46,8 @@ class NeighborIndex:
     """Candidate rows, laid out for searches of their `k` nearest. Ties go to the lower `key`.
 
     `value` is what a neighbour brings along, such as its outcome. `tags` are the bits by which a `Metric`
-    can bar it. `scales` should be close to those of the metrics; they affect speed only.
+    can bar it. `scales` should be close to those of the metrics; they affect speed only, as does the number of
+    `concurrent_searches` that will share the cluster.
     """
 
     def __init__(
@@ -58,7 +59,9 @@ class NeighborIndex:
         k: int,
         value: Column | int = 0,
         tags: Column | int = 0,
+        concurrent_searches: int = 1,
     ):
+        self.slots = math.ceil(task_slots(rows.sparkSession) / concurrent_searches)
         self.columns, self.scales, self.k = list(columns), np.asarray(scales, dtype=float), k
         axes = [f"x{position}" for position in range(len(columns))]
         chosen = rows.select(column(key), F.lit(value), F.lit(tags).cast("bigint"), *map(finite, columns))
@@ -123,13 +126,14 @@ class NeighborIndex:
         spark, demand = asked.sparkSession, np.zeros(len(self.cells.size))
         for cell, count in asked.groupBy("_cell").agg(F.sum(F.size("_metrics"))).collect():
             demand[cell] = count
-        tiles = _tiles_per_cell(demand, min(LARGEST_TILE, TILE_NEIGHBORS / self.k), task_slots(spark))
+        tiles = _tiles_per_cell(demand, min(LARGEST_TILE, TILE_NEIGHBORS / self.k), self.slots)
+        tasks = min(partitions_for(spark, int(tiles.sum())), max(self.slots, int(tiles.sum())))
         starts = constant(np.cumsum([0, *tiles]).tolist(), "array<int>")
         bounds = {"_first": starts[F.col("_cell")], "_end": starts[F.col("_cell") + 1]}
 
         def tiled(rows: DataFrame, tile: Column) -> DataFrame:
             placed = rows.withColumns(bounds).filter("_end > _first").withColumn("_tile", tile).drop(*bounds)
-            return placed.repartitionById(partitions_for(spark, int(tiles.sum())), "_tile")
+            return placed.repartitionById(tasks, "_tile")
 
         left = tiled(asked, F.expr("_first + pmod(hash(_query), _end - _first)"))
         right = tiled(self.candidates.withColumnRenamed("cell", "_cell"), F.expr("explode(sequence(_first, _end - 1))"))

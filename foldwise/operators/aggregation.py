@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from foldwise.functions.arrays import columns_to_matrix, lists_to_matrix, rows_by_code, to_vector
-from foldwise.functions.columns import column, finite, quoted
+from foldwise.functions.columns import quoted
 from foldwise.functions.moments import Moments
 from foldwise.functions.solvers import COLLINEAR
 from foldwise.runtime import collect_bounded, materialize
@@ -38,15 +38,21 @@ def moments_by(
 
     Rows with a missing value or no weight are skipped.
     """
+    return _moments_by(rows, [f"double({quoted(name)})" for name in columns], len(columns), by, weight)
+
+
+def _moments_by(
+    rows: DataFrame, values: Sequence[str], width: int, by: Sequence[str], weight: str | None
+) -> dict[tuple, Moments]:
     selected = rows.selectExpr(
         *(f"{quoted(name)} AS key_{i}" for i, name in enumerate(by)),
-        *(f"double({quoted(name)}) AS value_{i}" for i, name in enumerate(columns)),
+        *(f"{value} AS value_{i}" for i, value in enumerate(values)),
         f"double({quoted(weight) if weight else 1}) AS weight",
     )
     keys = selected.columns[: len(by)]
     schema = StructType([*selected.schema[: len(by)], StructField("moments", ArrayType(DoubleType()))])
     arrow_schema = to_arrow_schema(schema)
-    limit = MAX_MOMENT_VALUES // (len(columns) + 1) ** 2
+    limit = MAX_MOMENT_VALUES // (width + 1) ** 2
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _batch_moments(batch, len(keys)))
@@ -65,19 +71,20 @@ def moments_by(
 
 
 def moments_within_levels(
-    rows: DataFrame, columns: Sequence[str], category: str, by: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame, width: int, by: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[tuple, tuple[Moments, Moments]]]:
     """A table of any number of levels, and each group's moments: overall, and with the scatter within levels only.
 
-    The table has the groups' columns, `level`, its weight `n`, and the means `mean_0`, `mean_1`, ...
+    Beside the groups' columns, `rows` has a `level`, a weight `n` and `width` finite `numbers`. So has the table,
+    where they are each level's total weight and its means.
     """
-    means = [f"mean_{position}" for position in range(len(columns))]
-    chosen = rows.select(*by, column(category), F.col(weight) if weight else F.lit(1), *map(finite, columns))
-    chosen = chosen.toDF(*by, "level", "n", *means).filter(" AND ".join(f"{c} IS NOT NULL" for c in ["level", *means]))
-    figures = (F.expr(f"sum(n * {name}) / sum(n) AS {name}") for name in means)
-    levels = materialize(chosen.groupBy(*by, "level").agg(F.sum("n").alias("n"), *figures))
-    both = chosen.withColumn("pooled", F.lit(False)).union(levels.withColumn("pooled", F.lit(True)))
-    parts, groups = moments_by(both, means, ["pooled", *by], "n"), {}
+    rows = rows.select(*by, "level", "n", "numbers")
+    means = rows.select("*", F.posexplode_outer("numbers")).groupBy(*by, "level", "pos")
+    means = means.agg(F.expr("sum(n) AS n"), F.expr("sum(n * col) / sum(n) AS mean")).groupBy(*by, "level")
+    in_order = F.expr("sort_array(collect_list(struct(pos, mean))).mean AS numbers")
+    levels = materialize(means.agg(F.max("n").alias("n"), in_order))
+    both = rows.withColumn("pooled", F.lit(False)).union(levels.withColumn("pooled", F.lit(True)))
+    parts, groups = _moments_by(both, ["numbers"], width, ["pooled", *by], "n"), {}
     for group in {key[1:] for key in parts}:
         overall, between = parts[False, *group], parts[True, *group]
         within = overall.scatter - between.scatter
