@@ -42,7 +42,10 @@ def compare_in_tiles(
     # A member is sought in every tile of its column, and an outsider seeks in every tile of its row.
     down = "transform(sequence(0, rows - 1), r -> struct(r AS r, column AS c))"
     across = "transform(sequence(0, columns - 1), c -> struct(row AS r, c AS c))"
-    tiles = placed.select("*", F.inline(F.expr(f"if(outsider, array_union({down}, {across}), {down})")))
+    in_one_tile = F.expr("rows = 1 AND (columns = 1 OR NOT outsider)")
+    copies = F.inline(F.expr(f"if(outsider, array_union({down}, {across}), {down})"))
+    tiles = placed.filter(~in_one_tile).select("*", copies)
+    tiles = tiles.union(placed.filter(in_one_tile).selectExpr("*", "0 AS r", "column AS c"))
     roles = "xxhash64(bucket, r, c) AS tile", "r = row AS seeks", "c = column AS sought"
     tiles = materialize(tiles.selectExpr("bucket", "id", "outsider", "bytes", *roles))
 
