@@ -166,7 +166,7 @@ def _row(record: Record, payloads: bool) -> tuple:
     return record_id, kind, *links, field("warc-target-uri"), field("warc-date"), head, status, *stored
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFrame:
     """One row per capture: `capture_id`, the nested `response`, and the lists `requests` and `metadata`.
 
     Every response, revisit or resource record is a capture. A request or metadata record belongs to the capture
@@ -174,15 +174,21 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     concurrent to; among several, to the one with the smallest id. They may lie in different archives. One that
     reaches no capture is a row of its own with a null response. Repeats of a record count once, and records of
     other types, such as warcinfo, describe no capture and are left out.
+
+    `part` is 0, but for a capture with more than `records_per_row` in its lists. Those are dealt over further
+    parts, which have no response, so that no row grows without bound.
     """
     is_capture = F.col("record_type").isin(*_CAPTURE_TYPES)
     records = materialize(records.filter(is_capture | F.col("record_type").isin("request", "metadata")))
     links = records.select("record_id", "concurrent_to")
     placed = _placed_companions(links.filter(is_capture), links.filter(~is_capture))
+    parts = placed.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).cast("int").alias("parts"))
+    placed = lookup(placed, parts.filter("parts > 1"), "capture_id", "record_id", "left")
     joined = records.join(placed.hint("merge"), "record_id", "left")
+    part = F.when(is_capture, 0).otherwise(F.expr("pmod(hash(record_id), nvl(parts, 1))"))
     capture_id = F.when(is_capture | F.isnull("capture_id"), F.col("record_id")).otherwise(F.col("capture_id"))
     whole = F.struct(*records.drop("concurrent_to").columns)
-    return joined.groupBy(capture_id.alias("capture_id")).agg(
+    return joined.groupBy(capture_id.alias("capture_id"), part.alias("part")).agg(
         F.min(F.when(is_capture, whole)).alias("response"),
         F.sort_array(F.collect_set(F.when(F.col("record_type") == "request", whole))).alias("requests"),
         F.sort_array(F.collect_set(F.when(F.col("record_type") == "metadata", whole))).alias("metadata"),
