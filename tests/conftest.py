@@ -25,6 +25,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
