@@ -53,13 +53,14 @@ def annotate(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *in
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
-    def annotations(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct(fields))]
-        for part in slices(columns[0]):
-            found = compute(*(values[part] for values in columns))
-            arrays = [pa.array(values, field.type) for values, field in zip(found, fields, strict=True)]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+    def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0]):
+                found = compute(*(values[part] for values in columns))
+                arrays = [pa.array(values, field.type) for values, field in zip(found, fields, strict=True)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Without this mark, a filter on one of the new columns would have the function run a second time.
     once = F.arrow_udf(annotations, struct).asNondeterministic()
