@@ -31,7 +31,8 @@ from foldwise.llm.text import byte_class, flat_bytes, offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes with which no white-space character begins. A space before one of them always begins a piece.
 _BEGINS_NO_SPACE = np.frombuffer(byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]"), bool)
-REMEMBERED_WORDS = 600_000
+# A worker keeps so many results, at some 150 bytes each.
+REMEMBERED_WORDS = 150_000
 REMEMBERED_PAIRS = 300_000
 
 

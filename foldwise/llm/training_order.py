@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwise.functions.arrays import matrix_to_lists, to_vector
 from foldwise.functions.columns import column
-from foldwise.llm.bpe import REMEMBERED_WORDS, SPLIT_PATTERN, encode_by_words
+from foldwise.llm.bpe import SPLIT_PATTERN, encode_by_words
 from foldwise.llm.permutation import FeistelPermutation
 from foldwise.llm.storage import MANIFEST, create, folder_uri, new_run_name, open_file
 from foldwise.llm.tasks import SLICE_BYTES, Memo, hash_range, share, slices, text_of
@@ -33,6 +33,7 @@ from foldwise.sources.store import Store
 
 Batches = Iterator[pa.RecordBatch]
 
+REMEMBERED_WORDS = 600_000
 _INT, _LONG = pa.int32(), pa.int64()
 _TOKENISED = pa.schema(dict(block=_INT, draw=_LONG, n=_LONG, tokens=pa.binary(), task_tokens=_LONG))
 _PIECES = pa.schema(dict(shard=_INT, position=_LONG, n=_LONG, tokens=pa.binary(), stream_tokens=_LONG))
