@@ -18,17 +18,15 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import split_into_lists, to_vector
 from foldwise.functions.columns import column
+from foldwise.llm.split_pattern import piece_finder
 from foldwise.llm.tasks import Memo, annotate, share, text_of
 from foldwise.llm.text import byte_class, flat_bytes, offsets_of
 
-# Cuts a text into the pieces that are encoded separately. It belongs to the vocabularies and must not be changed.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes with which no white-space character begins. A space before one of them always begins a piece.
 _BEGINS_NO_SPACE = np.frombuffer(byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]"), bool)
 # A worker keeps so many results, at some 150 bytes each.
@@ -74,7 +72,7 @@ class BytePairCodec:
         self._merged: dict[int, int] = {}
         self._automaton = ahocorasick.Automaton()
         self._recover_merges()
-        self._pieces = regex.compile(SPLIT_PATTERN)
+        self._pieces = piece_finder()
         self._compatible = Memo(self._stay_apart, REMEMBERED_PAIRS)
         self._words = Memo(self._encode_word, REMEMBERED_WORDS)
 

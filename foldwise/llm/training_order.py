@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from foldwise.functions.arrays import matrix_to_lists, to_vector
 from foldwise.functions.columns import column
-from foldwise.llm.bpe import SPLIT_PATTERN, encode_by_words
+from foldwise.llm.bpe import encode_by_words
 from foldwise.llm.permutation import FeistelPermutation
+from foldwise.llm.split_pattern import SPLIT_PATTERN
 from foldwise.llm.storage import MANIFEST, create, folder_uri, new_run_name, open_file
 from foldwise.llm.tasks import SLICE_BYTES, Memo, hash_range, share, slices, text_of
 from foldwise.llm.text import expand, offsets_of

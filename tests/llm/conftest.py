@@ -7,6 +7,7 @@ import sentencepiece
 import tiktoken
 
 from foldwise.llm import bpe, jobs, quality
+from foldwise.llm.split_pattern import SPLIT_PATTERN
 from foldwise.operators import joins
 from tests.llm.corpus import write_made_up_corpus
 
@@ -36,7 +37,7 @@ def ranks() -> dict[bytes, int]:
 
 @pytest.fixture(scope="session")
 def library_bpe(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="session")
