@@ -8,7 +8,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import to_vector
@@ -26,11 +26,13 @@ from foldwise.llm.tasks import Memo, annotate, text_of
 from foldwise.llm.text import GOLDEN, TextBatch, Windows, mix, offsets_of
 from foldwise.llm.tiles import Pairs, compare_in_tiles
 from foldwise.operators.joins import broadcast_if_small, lookup, salted_join, unused_name
-from foldwise.runtime import materialize, union_all
+from foldwise.runtime import collect_bounded, materialize, union_all
 
 # A text that meets no leader this often is its own home. Like the size of a tile, that affects only the cost.
 MEETINGS_WITH_HOME = 8
 TILE_TEXT_BYTES = 512 << 10
+# Of n hashes, about n * n / 2 ** 65 clash: three among ten billion, and this many among six trillion.
+MAX_CLASHES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -82,10 +84,10 @@ def near_duplicate_classes(
     index = index_for(min_percent / 100)
     texts = docs.select(column(key).cast("long").alias("doc"), text_of(text).alias("text")).filter(F.isnotnull("doc"))
     # Links are found between the distinct pairs of key and text, each of which gets an id.
-    texts = texts.withColumn("id", F.xxhash64("doc", "text"))
+    texts = texts.withColumns({"id": _first_id(), "digest": F.unhex(F.sha2("text", 256))})
     signed = annotate(texts, lambda t: _sign(t, shingle_words, index), "size long, signature binary", F.col("text"))
-    measures = "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes"
-    signed = materialize(signed.selectExpr("* EXCEPT (text)", *measures))
+    signed = materialize(signed.selectExpr("* EXCEPT (text)", "octet_length(text) AS bytes"))
+    signed, texts = _with_unique_ids(signed, texts)
 
     worded = signed.filter("size > 0")
     copies = worded.groupBy("digest", "bytes", "signature")
@@ -114,6 +116,22 @@ def drop_near_duplicates(
     return lookup(docs.withColumn(name, column(key)), surplus, name, text_of(text), "left_anti").drop(name)
 
 
+def _first_id() -> Column:
+    return F.xxhash64("doc", "text")
+
+
+def _with_unique_ids(signed: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Draw again the ids that several pairs of key and text got by chance, which would link unrelated documents."""
+    redrawn = F.xxhash64("id", "digest", "doc")
+    while True:
+        draws = signed.groupBy("id").agg((F.min(redrawn) < F.max(redrawn)).alias("clashes"))
+        clashes = [row.id for row in collect_bounded(draws.filter("clashes"), MAX_CLASHES, "clashing hashes")]
+        if not clashes:
+            return signed, texts
+        revised = F.when(F.col("id").isin(clashes), redrawn).otherwise(F.col("id"))
+        signed, texts = signed.withColumn("id", revised), texts.withColumn("id", revised)
+
+
 def _similar_links(signed: DataFrame, texts: DataFrame, index: MultiIndex, measure: _Similarity) -> DataFrame:
     """Enough (id, root) links to connect every two signed texts that are similar."""
     members = shared_buckets(signed, index)
