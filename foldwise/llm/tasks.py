@@ -20,6 +20,8 @@ from foldwise.operators.joins import unused_name
 
 # How much text is worked on at once. The arrays derived from it take some tens of times as much memory.
 SLICE_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
 
 
 def text_of(name: str) -> Column:
@@ -45,11 +47,21 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return runs_of_about(measure(values).to_numpy(), SLICE_BYTES)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few slices, unless it has a limit of its own.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside the heap on its way to Python.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def annotate(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of `schema`, which `compute` gives for each slice of the inputs. The first input is the text.
 
     Only the inputs travel to Python, so Spark still prunes the other columns.
     """
+    _prefer_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -70,6 +82,7 @@ def annotate(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *in
 
 def flat_map(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
     """The rows, of any number, that `compute` gives for each slice of the inputs. The first input is the text."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def derived_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
