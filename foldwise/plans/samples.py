@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import label_codes, log10_of_positive, recode
 from foldwise.operators.cleaning import drop_incomplete, missing_to_null, require_key
 from foldwise.operators.resampling import Resamples, vfold_cv
 from foldwise.operators.splits import class_strata, quantile_strata, split_rows
-from foldwise.runtime import materialize
+from foldwise.runtime import materialize, task_slots
 from foldwise.sources.tables import load_table
 
 CONTINENTS = ("Africa", "Americas", "Asia", "Europe", "Oceania")
@@ -33,6 +34,8 @@ GOVERNANCE_INDICATORS = ("pop21", "literacy", "hdi21", "logpcgdp", "gdpgrowth",
 
 WAGE_PREDICTORS = ("education", "age", "year")
 WAGE_MODEL_COLUMNS = (*WAGE_PREDICTORS, "wage")
+# A task holds about this many wage records at most while it drops their copies.
+RECORDS_PER_TASK = 500_000
 
 RESAMPLING_SEED = 1923
 BOOTSTRAPS = 100
@@ -88,9 +91,28 @@ def split_by_class(rows: DataFrame, outcome: str, seed: int) -> DataFrame:
     return split_rows(rows, "area_id", 0.75, seed, class_strata(rows, outcome))
 
 
-def wage_records(wages: DataFrame, required: Sequence[str] = WAGE_MODEL_COLUMNS, also: Sequence[str] = ()) -> DataFrame:
-    """One row per record that has the `required` columns. Other columns are dropped before the shuffle."""
-    return drop_incomplete(wages, required).select("record_id", *required, *also).distinct()
+def wage_records(
+    wages: DataFrame, required: Sequence[str] = WAGE_MODEL_COLUMNS, also: Sequence[str] = (), by: str | None = None
+) -> DataFrame:
+    """One row per record that has the `required` columns. Other columns are dropped before the shuffle.
+
+    Copies are dropped after the shuffle, in as many partitions as keep each one small. Naming the column `by` which
+    the records will be grouped keeps all but its largest groups whole, so that each gives one partial aggregate.
+    """
+    records = drop_incomplete(wages, required).select("record_id", *required, *also)
+    tasks = max(task_slots(wages.sparkSession), math.ceil(wages.count() / RECORDS_PER_TASK))
+    if by is None:
+        return records.repartition(tasks, "record_id").distinct()
+    home = _group_or_record(records, by)
+    return records.withColumn("_home", home).repartition(tasks, "_home").distinct().drop("_home")
+
+
+def _group_or_record(records: DataFrame, by: str) -> Column:
+    """A hash of the group, or of the record where a sample shows that its group would fill a tenth of a task."""
+    group, record, stride = F.xxhash64(by), F.xxhash64("record_id"), math.ceil(RECORDS_PER_TASK / 1000)
+    sampled = records.filter(F.pmod(record, F.lit(stride)) == 0).groupBy(group).count()
+    large = [row[0] for row in sampled.filter(F.col("count") * stride * 10 > RECORDS_PER_TASK).collect()]
+    return F.when(group.isin(large), record).otherwise(group)
 
 
 def wage_split(wages: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -65,5 +65,6 @@ def wage_outliers_by_area(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ols_by_area(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit wage on age and year separately in every area that has at least ten records."""
-    records = wage_records(load_table(spark, input_dir, "wages"), required=["area_id", "age", "year", "wage"])
+    wages = load_table(spark, input_dir, "wages")
+    records = wage_records(wages, required=["area_id", "age", "year", "wage"], by="area_id")
     return least_squares_by_group(records, ["area_id"], "wage", ["age", "year"], min_rows=10)
