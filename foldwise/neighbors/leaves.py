@@ -2,6 +2,9 @@
 
 Small leaves spare most distances, but there are too many to loop over. So each step works on a whole batch of
 pairs of a query and a box, and arrays hold one row per column of the data.
+
+On many columns, small boxes rule out too little to pay for themselves. Manhattan and Gower searches then stop at
+blocks of many leaves, sieve those, and measure only the few candidates that pass.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import numpy as np
 
 from foldwise.functions.arrays import rows_by_code
 from foldwise.neighbors.distance import GOWER_DECIMALS, SAFETY, Queries
+from foldwise.neighbors.sieve import close_pairs
 
 LEAF_ROWS = 16
 # A query's first radius comes from at least this many rows around it.
@@ -21,6 +25,10 @@ QUERY_ROWS = 1024
 BOX_PAIRS = 8192
 LEAF_PAIRS = 2048
 UNSORTED_FINDS = 200_000
+# From this many columns on, blocks of so many leaves are sieved, for so many queries at a time.
+SIEVE_COLUMNS = 6
+SIEVE_LEAVES = 64
+SIEVE_QUERY_ROWS = 20_000
 
 
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
@@ -137,9 +145,11 @@ class Leaves:
         """
         distances = np.full((len(queries), k), np.inf)
         numbers = np.zeros((len(queries), k), dtype=np.int32)
-        for start in range(0, len(queries), QUERY_ROWS):
-            part = slice(start, start + QUERY_ROWS)
-            _Search(self, queries.take(part), radius[part].copy(), distances[part], numbers[part]).run()
+        sieved = queries.power == 1 and not queries.nominal and len(self.columns) >= SIEVE_COLUMNS
+        search, rows = (_SievedSearch, SIEVE_QUERY_ROWS) if sieved else (_Search, QUERY_ROWS)
+        for start in range(0, len(queries), rows):
+            part = slice(start, start + rows)
+            search(self, queries.take(part), radius[part].copy(), distances[part], numbers[part]).run()
         return distances, numbers
 
 
@@ -259,13 +269,15 @@ class _Search:
             close = np.flatnonzero(totals <= self.reach.most_totals(self.radius, rows, nodes))
             places = close // len(rows)
             pairs = close - places * len(rows)
-            rows, slots = rows[pairs], leaves[pairs] + self.leaves.end_leaf[0] * places
-            found = self._distances(totals.take(close), rows, slots)
-            kept = np.flatnonzero((found <= self.radius[rows]) & (found < np.inf))
-            self.finds.append((rows[kept].astype(np.uint16), found[kept], self.leaves.numbers[slots[kept]]))
-            self.unsorted += len(kept)
-            if self.unsorted > UNSORTED_FINDS:
-                self._sort_finds()
+            self._keep(totals.take(close), rows[pairs], leaves[pairs] + self.leaves.end_leaf[0] * places)
+
+    def _keep(self, totals: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> None:
+        found = self._distances(totals, rows, slots)
+        kept = np.flatnonzero((found <= self.radius[rows]) & (found < np.inf))
+        self.finds.append((rows[kept].astype(np.uint16), found[kept], self.leaves.numbers[slots[kept]]))
+        self.unsorted += len(kept)
+        if self.unsorted > UNSORTED_FINDS:
+            self._sort_finds()
 
     def _sort_finds(self) -> None:
         """Keep each query's nearest, and shrink its radius. Queries with about as many finds share a matrix."""
@@ -289,3 +301,50 @@ class _Search:
             chosen[tied] = np.lexsort((numbers[tied], distances[tied]))[:, : k + 1]
             self.distances[rows], self.numbers[rows] = nearest[:, :k], numbers.take(chosen[:, :k] + offsets[:, None])
         np.minimum(self.radius, self.distances[:, -1], out=self.radius)
+
+
+class _SievedSearch(_Search):
+    """For sums of absolute differences, which are the way to a box plus the way on from there."""
+
+    def run(self) -> None:
+        """A query without a radius gets a rough one, and tightens it on the blocks that it lies in."""
+        unlimited = np.isinf(self.radius)
+        if len(seeded := np.flatnonzero(unlimited)):
+            self._seed(seeded)
+            self._sieve_blocks(seeded, np.full(len(unlimited), -1), 0)
+        self._sieve_blocks(np.arange(len(unlimited)), np.where(unlimited, 0, -1), np.finfo(float).max)
+
+    def _sieve_blocks(self, rows: np.ndarray, beyond: np.ndarray, within: float) -> None:
+        """Search the blocks in reach whose least total is above a query's `beyond`, and at most `within`."""
+        leaves, pending = self.leaves, [(0, rows)]
+        while pending:
+            node, rows = pending.pop()
+            nodes = np.full(len(rows), node)
+            least, most = self.reach.least_totals(rows, nodes), self.reach.most_totals(self.radius, rows, nodes)
+            reached = least <= np.minimum(most, within)
+            if not self._is_block(node):
+                pending += [(leaves.boxes.first_child[node] + side, rows[reached]) for side in (0, 1) if reached.any()]
+            elif len(new := np.flatnonzero(reached & (least > beyond[rows]))):
+                self._sieve(node, rows[new], most[new] - least[new])
+        self._sort_finds()
+
+    def _is_block(self, node: int) -> bool:
+        """Rows that lack different columns pass a sieve too easily, so their blocks are smaller."""
+        leaves, boxes = self.leaves, self.leaves.boxes
+        mixed = np.bitwise_count(boxes.present[:, node]).sum() > np.isfinite(boxes.low[:, node]).sum()
+        return leaves.end_leaf[node] - leaves.first_leaf[node] <= (SIEVE_LEAVES // 4 if mixed else SIEVE_LEAVES)
+
+    def _sieve(self, node: int, asking: np.ndarray, limits: np.ndarray) -> None:
+        leaves, scales = self.leaves, self.reach.scales
+        first, end = leaves.first_leaf[node], leaves.end_leaf[node]
+        slots = (np.arange(first, end) + leaves.end_leaf[0] * np.arange(LEAF_ROWS)[:, None]).ravel()
+        block = leaves.columns[:, :, first:end].reshape(len(scales), -1)
+        points = self.reach.points.take(asking, 1, mode="wrap")
+        scales = scales[:, :1] if self.reach.same_scales else scales.take(asking, 1)
+        for askers, places in close_pairs(block, points, np.abs(scales).min(axis=1), limits):
+            totals, zeros = np.zeros((2, len(askers)))
+            for theirs, mine, scale in zip(block, points, scales):
+                gaps = theirs[places] - mine[askers]
+                gaps *= scale if self.reach.same_scales else scale[askers]
+                totals += np.fmax(np.abs(gaps, out=gaps), zeros, out=gaps)
+            self._keep(totals, asking[askers], slots[places])
